@@ -31,6 +31,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "starm
         {
             "spark.sql.shuffle.partitions": str(shuffle_partitions),
             "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "8g",
         }
     )
