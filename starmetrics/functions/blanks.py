@@ -30,3 +30,20 @@ def safe_divide(numerator: Column, denominator: Column, fallback=None) -> Column
         F.when(denominator.isNull() | (denominator == 0), fb)
         .otherwise(numerator.cast("double") / denominator.cast("double"))
     )
+
+
+def blank_minus_sql(left: str, right: str) -> str:
+    """SQL text of ``blank_minus`` over two SQL expressions."""
+    return (
+        f"(CASE WHEN ({left}) IS NOT NULL OR ({right}) IS NOT NULL "
+        f"THEN coalesce({left}, 0) - coalesce({right}, 0) END)"
+    )
+
+
+def safe_divide_sql(numerator: str, denominator: str, fallback=None) -> str:
+    """SQL text of ``safe_divide`` over two SQL expressions."""
+    fb = "CAST(NULL AS DOUBLE)" if fallback is None else f"CAST({float(fallback)!r} AS DOUBLE)"
+    return (
+        f"(CASE WHEN ({denominator}) IS NULL OR ({denominator}) = 0 THEN {fb} "
+        f"ELSE CAST({numerator} AS DOUBLE) / CAST({denominator} AS DOUBLE) END)"
+    )

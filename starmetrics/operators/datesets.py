@@ -3,12 +3,14 @@
 A *cell* is a group of the output, identified by calendar attributes (a month,
 a day, a year, or one cell for the whole query).  Its *visible days* are the
 calendar days of the cell that pass the query's date filters; its *anchor* is
-the last visible day.  Each transform maps a relation ``(cell..., Date)`` to
-another such relation and keeps only days that lie in the calendar.  Every
-relation here is derived from the calendar alone, so its size is bounded by
-the calendar's, whatever the size of the facts.
+the last visible day.
 
-Transforms follow the time-intelligence rules of the sales model:
+Each cell becomes one row holding its visible days as a sorted array, and
+every date set is an array expression over that row (Spark's higher-order
+functions, evaluated in the JVM).  All sets of all cells are therefore
+computed in one pass over a calendar-sized relation; an array never holds more
+than the calendar's days.  The sets follow the time-intelligence rules of the
+sales model:
 
 * period to date: from the start of the anchor's month, quarter or year through
   the anchor, whatever the date filters;
@@ -18,7 +20,11 @@ Transforms follow the time-intelligence rules of the sales model:
   single day 2021-02-28 does not;
 * trailing window: the ``n`` days ending on the anchor.
 
-Transforms compose: prior-year month-to-date is ``to_date(prior_year(V), "month")``.
+Transforms compose: prior-year month-to-date is ``to_date(prior_year(v), "month")``.
+Sets may hold days outside the calendar; the join with the calendar that maps
+days to keys keeps only calendar days.  Anchoring a set that reaches before
+the calendar's start on its last day is exact for a gap-free calendar, which
+the date-table check requires.
 """
 
 from __future__ import annotations
@@ -26,53 +32,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ANCHOR = "__anchor"
+VISIBLE = "__visible"
 
 
 class DateSets:
-    """Date-set transforms over one calendar and one choice of cell columns."""
+    """Array transforms of a cell's days; ``v`` is an array-of-dates column."""
 
-    def __init__(self, calendar: DataFrame, date_column: str, cells: list[str]):
-        self.calendar = calendar
-        self.date_column = date_column
-        self.cells = list(cells)
-        self.days = calendar.select(F.col(date_column).alias("Date")).distinct()
+    def cells(self, visible: DataFrame, cells: list[str]) -> DataFrame:
+        """One row per cell: cell columns and its visible days, sorted."""
+        return visible.groupBy(*cells).agg(F.array_sort(F.collect_list("Date")).alias(VISIBLE))
 
-    def visible(self, date_filter: Column | None = None) -> DataFrame:
-        """The cells' visible days: calendar days passing ``date_filter``."""
-        cal = self.calendar if date_filter is None else self.calendar.where(date_filter)
-        return cal.select(*self.cells, F.col(self.date_column).alias("Date"))
+    @staticmethod
+    def visible() -> Column:
+        return F.col(VISIBLE)
 
-    def in_calendar(self, days: DataFrame) -> DataFrame:
-        return days.join(self.days, "Date", "left_semi")
+    @staticmethod
+    def _span(start: Column, end: Column) -> Column:
+        return F.when(end.isNull(), F.array().cast("array<date>")).otherwise(F.sequence(start, end))
 
-    def anchors(self, visible: DataFrame) -> DataFrame:
-        return visible.groupBy(*self.cells).agg(F.max("Date").alias(ANCHOR))
-
-    def to_date(self, visible: DataFrame, unit: str) -> DataFrame:
+    def to_date(self, v: Column, unit: str) -> Column:
         """Days from the start of the anchor's ``unit`` (month, quarter, year) to the anchor."""
-        a = self.anchors(visible)
-        days = a.select(
-            *self.cells, F.explode(F.sequence(F.trunc(F.col(ANCHOR), unit), F.col(ANCHOR))).alias("Date")
-        )
-        return self.in_calendar(days)
+        a = F.array_max(v)
+        return self._span(F.trunc(a, unit), a)
 
-    def trailing(self, visible: DataFrame, days: int) -> DataFrame:
-        """The ``days`` calendar days ending on the anchor (fewer at the calendar's start)."""
-        a = self.anchors(visible)
-        out = a.select(
-            *self.cells,
-            F.explode(F.sequence(F.date_sub(F.col(ANCHOR), days - 1), F.col(ANCHOR))).alias("Date"),
-        )
-        return self.in_calendar(out)
+    def trailing(self, v: Column, days: int) -> Column:
+        """The ``days`` days ending on the anchor."""
+        a = F.array_max(v)
+        return self._span(F.date_sub(a, days - 1), a)
 
-    def prior_year(self, visible: DataFrame) -> DataFrame:
+    def prior_year(self, v: Column) -> Column:
         """Visible days moved back one year, with the month-end rule."""
-        shifted = visible.select(*self.cells, F.add_months("Date", -12).alias("Date"))
-        month_ends = visible.where(F.col("Date") == F.last_day("Date"))
-        day_after = visible.select(*self.cells, F.date_add("Date", 1).alias("Date"))
-        both_last_days = month_ends.join(day_after, self.cells + ["Date"], "left_semi")
-        extended = both_last_days.select(
-            *self.cells, F.last_day(F.add_months("Date", -12)).alias("Date")
-        )
-        return self.in_calendar(shifted.unionByName(extended).distinct())
+        shifted = F.transform(v, lambda d: F.add_months(d, -12))
+        month_ends = F.filter(v, lambda d: (d == F.last_day(d)) & F.array_contains(v, F.date_sub(d, 1)))
+        extended = F.transform(month_ends, lambda d: F.last_day(F.add_months(d, -12)))
+        return F.array_distinct(F.concat(shifted, extended))

@@ -27,7 +27,7 @@ from typing import Union
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmetrics.functions.blanks import blank_minus, safe_divide
+from starmetrics.functions.blanks import blank_minus_sql, safe_divide_sql
 
 
 @dataclass(frozen=True)
@@ -209,33 +209,39 @@ def partial_aggregate(leaf: Leaf) -> Column:
     raise MeasureError("distinct counts have no partial step")
 
 
-def final_aggregate(leaf: Leaf, condition: Column | None = None, suffix: str = "") -> Column:
-    """Second step over partials; ``condition`` keeps only some partial rows.
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def final_aggregate(leaf: Leaf, condition: str | None = None, suffix: str = "") -> Column:
+    """Second step over partials; ``condition`` (SQL text) keeps only some rows.
 
     Over no (kept) rows the count and the sums are null, as a blank measure.
+    The aggregate is built as one SQL expression.
     """
-    def kept(c: Column) -> Column:
-        return c if condition is None else F.when(condition, c)
-
-    name = leaf_name(leaf) + suffix
-    if isinstance(leaf, DistinctCount):
-        return F.count_distinct(kept(F.col(leaf.column))).alias(name)
-    return F.sum(kept(F.col(leaf_name(leaf)))).alias(name)
+    source = quoted(leaf.column) if isinstance(leaf, DistinctCount) else quoted(leaf_name(leaf))
+    kept = source if condition is None else f"CASE WHEN {condition} THEN {source} END"
+    func = "count(DISTINCT {})" if isinstance(leaf, DistinctCount) else "sum({})"
+    return F.expr(func.format(kept)).alias(leaf_name(leaf) + suffix)
 
 
-def to_column(node: Node, suffix: str = "") -> Column:
-    """The measure as a column over the aggregated base columns."""
+def to_sql(node: Node, suffix: str = "") -> str:
+    """The measure as SQL text over the aggregated base columns."""
     if isinstance(node, (CountRows, SumOf, DistinctCount)):
-        return F.col(leaf_name(node) + suffix)
+        return quoted(leaf_name(node) + suffix)
     if isinstance(node, Minus):
-        return blank_minus(to_column(node.left, suffix), to_column(node.right, suffix))
+        return blank_minus_sql(to_sql(node.left, suffix), to_sql(node.right, suffix))
     if isinstance(node, Divide):
-        return safe_divide(
-            to_column(node.numerator, suffix), to_column(node.denominator, suffix), node.fallback
-        )
+        return safe_divide_sql(to_sql(node.numerator, suffix), to_sql(node.denominator, suffix), node.fallback)
     raise MeasureError(f"unresolved reference in {node!r}")
 
 
+def to_column(node: Node, suffix: str = "") -> Column:
+    """The measure as a column over the aggregated base columns."""
+    return F.expr(to_sql(node, suffix))
+
+
 @dataclass(frozen=True)
 class Measure:
     """A declared measure and its annotations."""

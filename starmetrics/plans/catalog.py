@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from starmetrics.functions.dates import calendar_columns, date_from_key, iso_week_start, week_start_monday, week_start_sunday
 from starmetrics.operators.audit import (
@@ -428,9 +429,9 @@ def load_star(spark: SparkSession, root: str) -> DataFrame:
     frames = []
     for r in declarations["model_tables"]:
         try:
-            df = read_table(spark, root, r["stored_name"])
-        except Exception:
-            df = read_table(spark, root, r["stored_name"].lower())
+            df = read_table(spark, root, r["stored_name"], verify=True)
+        except AnalysisException:
+            df = read_table(spark, root, r["stored_name"].lower(), verify=True)
         frames.append(df.agg(
             F.lit(r["model_name"]).alias("model_name"), F.lit(r["stored_name"]).alias("stored_name"),
             F.count(F.lit(1)).alias("row_count"), F.lit(len(df.columns)).alias("column_count"),

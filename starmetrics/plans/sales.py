@@ -12,11 +12,15 @@ Python for stars stored without declaration tables.
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmetrics.operators.measures import Measure, MeasureSet
 from starmetrics.plans.model import ColumnSetting, Relationship, StarModel, TableInfo
-from starmetrics.sources.star import DATA_TABLES, DEFAULT_TEMPLATE, read_table
+from starmetrics.sources.star import DATA_TABLES, DECLARATION_TABLES, DEFAULT_TEMPLATE, STAR_SCHEMAS, read_table
 
 # The sample model's measures: name, expression, format, display folder.
 SAMPLE_MEASURES = [
@@ -64,10 +68,24 @@ ALL_MEASURES = list(MEASURE_COLUMNS.items())
 
 
 def read_declarations(spark: SparkSession, root: str, path_template: str = DEFAULT_TEMPLATE) -> dict:
-    """The declaration tables as lists of row dicts (model configuration)."""
-    out = {}
-    for name in ["model_tables", "model_columns", "model_measures", "model_relationships"]:
-        out[name] = [r.asDict() for r in read_table(spark, root, name, path_template=path_template).collect()]
+    """The declaration tables as lists of row dicts (model configuration).
+
+    All four tables are fetched by one job, each row as a JSON document; row
+    order within a table is its stored order, which is declaration order.
+    """
+    frames = [
+        read_table(spark, root, name, path_template=path_template).select(
+            F.lit(name).alias("t"), F.lit(i).alias("i"), F.to_json(F.struct("*")).alias("j")
+        )
+        for i, name in enumerate(DECLARATION_TABLES)
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b), frames).collect()
+    out: dict[str, list] = {name: [] for name in DECLARATION_TABLES}
+    for r in rows:
+        record = json.loads(r["j"])
+        for f in STAR_SCHEMAS[r["t"]].fields:
+            record.setdefault(f.name, None)
+        out[r["t"]].append(record)
     return out
 
 

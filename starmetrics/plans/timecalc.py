@@ -7,14 +7,15 @@ Evaluation runs the facts once:
 
 1. facts are filtered by the non-date filters and pre-aggregated to
    ``(day key, other grouping attributes)``;
-2. a *bridge* ``(cell, item, day key)`` is built from the calendar -- the union
-   of every needed date set -- and joined to that day-level table;
+2. a *bridge* ``(cell, item, day key)`` is built from the calendar -- every
+   needed date set of every cell, as array expressions over one row per cell
+   -- and joined to that day-level table;
 3. one aggregation per cell sums each base aggregate conditionally per item;
 4. measures are derived per item, then the combining items.
 
 Both inputs of the join are bounded by the calendar (times the other
 attributes' cardinality), so the work after step 1 does not grow with the fact
-table.  The bridge is broadcast when its row count is checked to be small.
+table; adaptive execution picks the join strategy from their actual sizes.
 Facts whose day key is null or not in the calendar belong to no date set;
 with ``include_orphans`` they form a null cell whose Current value is theirs.
 """
@@ -27,10 +28,9 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmetrics.functions.blanks import blank_minus, safe_divide
+from starmetrics.functions.blanks import blank_minus_sql, safe_divide_sql
 from starmetrics.operators.datesets import DateSets
-from starmetrics.operators.joins import broadcast_if_small
-from starmetrics.operators.measures import final_aggregate, leaves, to_column
+from starmetrics.operators.measures import final_aggregate, leaves, quoted, to_column
 from starmetrics.plans.model import StarModel
 
 ITEM = "__item"
@@ -38,12 +38,17 @@ ITEM = "__item"
 
 @dataclass(frozen=True)
 class TimeItem:
-    """A calculation item: a date set, or a combination of other items."""
+    """A calculation item: a date set, or a combination of other items.
+
+    ``dates`` maps the array of a cell's visible days to the array of days the
+    item reads.  ``combine`` builds SQL text from the SQL text of other items'
+    values (``get(name)``), for the same measure.
+    """
 
     name: str
     ordinal: int
-    dates: Callable[[DateSets, DataFrame], DataFrame] | None = None
-    combine: Callable[[Callable[[str], Column]], Column] | None = None
+    dates: Callable[[DateSets, Column], Column] | None = None
+    combine: Callable[[Callable[[str], str]], str] | None = None
     needs: tuple[str, ...] = ()
 
 
@@ -56,8 +61,8 @@ TIME_ITEMS = [
     TimeItem("PY", 5, dates=lambda s, v: s.prior_year(v)),
     TimeItem("PY MTD", 6, dates=lambda s, v: s.to_date(s.prior_year(v), "month")),
     TimeItem("PY QTD", 7, dates=lambda s, v: s.to_date(s.prior_year(v), "quarter")),
-    TimeItem("YOY", 8, combine=lambda get: blank_minus(get("Current"), get("PY")), needs=("Current", "PY")),
-    TimeItem("YOY%", 9, combine=lambda get: safe_divide(get("YOY"), get("PY")), needs=("YOY", "PY")),
+    TimeItem("YOY", 8, combine=lambda get: blank_minus_sql(get("Current"), get("PY")), needs=("Current", "PY")),
+    TimeItem("YOY%", 9, combine=lambda get: safe_divide_sql(get("YOY"), get("PY")), needs=("YOY", "PY")),
 ]
 
 ITEMS_BY_NAME = {i.name.lower(): i for i in TIME_ITEMS}
@@ -118,74 +123,72 @@ def evaluate_time(
     calendar = model.tables[date_table]
 
     cell_cols = [f"__c{i}" for i in range(len(cells))] if cells else ["__cell"]
+    cell_select = [F.col(c).alias(f"__c{i}") for i, c in enumerate(cells)] or [F.lit(0).alias("__cell")]
     visible_cal = calendar if date_filter is None else calendar.where(date_filter)
-    cal = calendar.select(
-        *[F.col(c).alias(f"__c{i}") for i, c in enumerate(cells)],
-        *([] if cells else [F.lit(0).alias("__cell")]),
-        F.col(model.date_column).alias("Date"),
-    )
-    sets = DateSets(cal, "Date", cell_cols)
-    visible = visible_cal.select(
-        *[F.col(c).alias(f"__c{i}") for i, c in enumerate(cells)],
-        *([] if cells else [F.lit(0).alias("__cell")]),
-        F.col(model.date_column).alias("Date"),
+    visible = visible_cal.select(*cell_select, F.col(model.date_column).alias("Date"))
+    sets = DateSets()
+    per_cell = sets.cells(visible, cell_cols)
+    v = sets.visible()
+    entries = [F.struct(F.lit(it.name).alias(ITEM), it.dates(sets, v).alias("__days")) for it in set_items]
+    exploded = per_cell.select(*cell_cols, F.inline(F.array(*entries))).select(
+        *cell_cols, ITEM, F.explode("__days").alias("Date")
     )
     day_keys = calendar.select(F.col(model.date_column).alias("Date"), F.col(key).alias("__day"))
-    parts = [
-        it.dates(sets, visible).select(*cell_cols, F.lit(it.name).alias(ITEM), "Date") for it in set_items
-    ]
-    bridge = parts[0]
-    for p in parts[1:]:
-        bridge = bridge.unionByName(p)
-    bridge = broadcast_if_small(bridge.join(day_keys, "Date").drop("Date"))
+    bridge = exploded.join(day_keys, "Date").drop("Date")
 
     daily = model.prepared(leafs, attrs, where, fact_keys=[fk])
     attr_cols = [f"__a{i}" for i in range(len(attrs))]
-    joined = daily.join(bridge, daily[fk] == bridge["__day"])
+    current = next((it.name for it in set_items if it.name == "Current"), None)
+    if include_orphans and date_filter is None:
+        # Without date filters every calendar day is in its own cell's Current
+        # set, so the day-level rows that meet no date set are exactly the
+        # facts without a calendar day: they form the null cell's Current.
+        joined = daily.join(bridge, daily[fk] == bridge["__day"], "left")
+    else:
+        joined = daily.join(bridge, daily[fk] == bridge["__day"])
+
+    def condition(name: str) -> str:
+        hit = f"{ITEM} = '{name}'"
+        return f"({hit} OR {ITEM} IS NULL)" if name == current else hit
+
     aggs = [
-        final_aggregate(leaf, condition=F.col(ITEM) == it.name, suffix=f"|{it.name}")
+        final_aggregate(leaf, condition=condition(it.name), suffix=f"|{it.name}")
         for it in set_items
         for leaf in leafs
     ]
     wide = joined.groupBy(*cell_cols, *attr_cols).agg(*aggs)
 
-    if include_orphans:
-        in_calendar = calendar.select(F.col(key).alias("__day"))
-        orphans = daily.join(in_calendar, daily[fk] == in_calendar["__day"], "left_anti")
-        orphan_cells = orphans.groupBy(*attr_cols).agg(
-            *[final_aggregate(leaf, suffix="|Current") for leaf in leafs]
+    keys = [F.col(f"__c{i}").alias(c) for i, c in enumerate(cells or [])]
+    keys += [F.col(c).alias(a.alias) for c, a in zip(attr_cols, attrs)]
+    key_names = list(cells or []) + [a.alias for a in attrs]
+    values = wide.select(
+        *keys,
+        *[
+            to_column(node, suffix=f"|{it.name}").alias(f"{name}|{it.name}")
+            for name, node in nodes.items()
+            for it in set_items
+        ],
+    )
+    for it in needed:
+        if it.combine is None:
+            continue
+        values = values.withColumns(
+            {
+                f"{name}|{it.name}": F.expr(it.combine(lambda n, _m=name: quoted(f"{_m}|{known[n.lower()].name}")))
+                for name in nodes
+            }
         )
-        for c in cell_cols:
-            orphan_cells = orphan_cells.withColumn(c, F.lit(None).cast(wide.schema[c].dataType))
-        wide = wide.unionByName(orphan_cells, allowMissingColumns=True)
-
-    out = [F.col(f"__c{i}").alias(c) for i, c in enumerate(cells or [])]
-    out += [F.col(c).alias(a.alias) for c, a in zip(attr_cols, attrs)]
-    for name, node in nodes.items():
-        values: dict[str, Column] = {}
-
-        def get(item_name: str, _node=node, _values=values) -> Column:
-            it = known[item_name.lower()]
-            if it.name not in _values:
-                if it.dates is not None:
-                    _values[it.name] = to_column(_node, suffix=f"|{it.name}")
-                else:
-                    _values[it.name] = it.combine(get)
-            return _values[it.name]
-
-        for it in needed:
-            out.append(get(it.name).alias(f"{name}|{it.name}"))
-    return wide.select(*out)
+    return values.select(*key_names, *[f"`{name}|{it.name}`" for name in nodes for it in needed])
 
 
 def to_long(wide: DataFrame, keys: list[str], measures: list[str], items: list, cast: str | None = "double") -> DataFrame:
     """One row per (keys, item) with ``item``, ``ordinal`` and one column per measure."""
     its = [item(i) if isinstance(i, str) else i for i in items]
-    entries = []
+    structs = []
     for it in its:
-        fields = [F.lit(it.name).alias("item"), F.lit(it.ordinal).alias("ordinal")]
+        fields = [f"'{it.name}' AS item", f"{it.ordinal} AS ordinal"]
         for m in measures:
-            c = F.col(f"`{m}|{it.name}`")
-            fields.append((c.cast(cast) if cast else c).alias(m))
-        entries.append(F.struct(*fields))
-    return wide.select(*keys, F.inline(F.array(*entries)))
+            value = quoted(f"{m}|{it.name}")
+            fields.append(f"CAST({value} AS {cast}) AS {quoted(m)}" if cast else f"{value} AS {quoted(m)}")
+        structs.append("struct(" + ", ".join(fields) + ")")
+    return wide.select(*[quoted(k) for k in keys], F.expr("inline(array(" + ", ".join(structs) + "))"))
