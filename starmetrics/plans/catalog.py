@@ -486,3 +486,109 @@ def create_model(spark: SparkSession, root: str, already_created: bool = False)
         T.StructField("ordinal", T.IntegerType()),
     ])
     return spark.createDataFrame(rows, schema)
+
+
+# ------------------------------------------------------------ SQL checks
+_DIMENSIONS_SQL = [
+    ("date", "DateID", "calendar_days", "DateID"),
+    ("geo", "GeoID", "geo_areas", "GeoID"),
+    ("product", "ProductCategoryID", "product_categories", "ProductCategoryID"),
+]
+_FACTS_SQL = "f AS (SELECT DISTINCT id, ProductCategoryID, GeoID, DateID, Sales, Costs FROM order_facts)"
+
+UNKNOWN_MEMBER_SQL = f"WITH {_FACTS_SQL}\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{label}' AS dimension,
+       CASE WHEN f.{fk} IS NULL THEN 'null_key' WHEN d.{key} IS NULL THEN 'unmatched_key' ELSE 'matched' END AS member,
+       count(*)::BIGINT AS Orders, sum(f.Sales)::BIGINT AS Sales
+FROM f LEFT JOIN (SELECT DISTINCT {key} FROM {dim} WHERE {key} IS NOT NULL) d ON f.{fk} = d.{key}
+GROUP BY 1, 2"""
+    for label, fk, dim, key in _DIMENSIONS_SQL
+)
+
+RELATIONSHIP_AUDIT_SQL = f"WITH {_FACTS_SQL}\n" + "\nUNION ALL\n".join(
+    f"""SELECT 'order_facts' AS from_table, '{fk}' AS from_column, '{dim}' AS to_table, '{key}' AS to_column,
+       (SELECT count(*) FROM (SELECT {key} FROM {dim} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))::BIGINT AS duplicate_keys,
+       (SELECT count(*) FROM {dim} WHERE {key} IS NULL)::BIGINT AS null_dimension_keys,
+       (SELECT count(*) FROM f WHERE {fk} IS NULL)::BIGINT AS null_fact_keys,
+       (SELECT count(*) FROM f WHERE {fk} IS NOT NULL AND {fk} NOT IN (SELECT {key} FROM {dim} WHERE {key} IS NOT NULL))::BIGINT AS orphan_facts,
+       (SELECT count(DISTINCT {fk}) FROM f WHERE {fk} IS NOT NULL AND {fk} NOT IN (SELECT {key} FROM {dim} WHERE {key} IS NOT NULL))::BIGINT AS orphan_keys,
+       (SELECT count(*) FROM (SELECT {key} FROM {dim} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) = 0
+         AND (SELECT count(*) FROM {dim} WHERE {key} IS NULL) = 0 AS is_valid"""
+    for _, fk, dim, key in _DIMENSIONS_SQL
+)
+
+FACT_QUALITY_REPORT_SQL = """
+WITH r AS (SELECT id, ProductCategoryID, GeoID, DateID, Sales, Costs, loaded_at, count(*) AS copies
+           FROM order_facts GROUP BY ALL),
+x AS (SELECT r.*, CASE WHEN DateID BETWEEN 10000101 AND 99991231
+                       THEN try_strptime(DateID::VARCHAR, '%Y%m%d')::DATE END AS day,
+             DateID IN (SELECT DateID FROM calendar_days) AS in_cal,
+             GeoID IN (SELECT GeoID FROM geo_areas) AS in_geo,
+             ProductCategoryID IN (SELECT ProductCategoryID FROM product_categories) AS in_prod
+      FROM r),
+t AS (SELECT
+  count(*) FILTER (WHERE ProductCategoryID IS NULL) AS null_ProductCategoryID,
+  count(*) FILTER (WHERE GeoID IS NULL) AS null_GeoID,
+  count(*) FILTER (WHERE DateID IS NULL) AS null_DateID,
+  count(*) FILTER (WHERE Sales IS NULL) AS null_Sales,
+  count(*) FILTER (WHERE Costs IS NULL) AS null_Costs,
+  (sum(copies) - count(*))::BIGINT AS repeated_rows,
+  count(*) FILTER (WHERE DateID IS NOT NULL AND NOT in_cal) AS unmatched_date,
+  count(*) FILTER (WHERE GeoID IS NOT NULL AND NOT in_geo) AS unmatched_geo,
+  count(*) FILTER (WHERE ProductCategoryID IS NOT NULL AND NOT in_prod) AS unmatched_product,
+  count(*) FILTER (WHERE DateID IS NOT NULL AND day IS NULL) AS malformed_date,
+  count(*) FILTER (WHERE Sales < 0) AS negative_sales,
+  count(*) FILTER (WHERE Sales = 0) AS zero_sales,
+  count(*) FILTER (WHERE Sales > 1000) AS sales_over_1000,
+  count(*) FILTER (WHERE day IS NOT NULL AND loaded_at > day + INTERVAL 7 DAY) AS late_rows
+  FROM x)
+SELECT "check", rows::BIGINT AS rows FROM (UNPIVOT t ON COLUMNS(*) INTO NAME "check" VALUE rows)
+"""
+
+_MODEL_TABLES_SQL = ["calendar_days", "order_facts", "geo_areas", "product_categories", "measure_hosts"]
+
+INFO_TABLES_SQL = """
+SELECT t.stored_name, t.model_name, t.kind, t.description, c.row_count::BIGINT AS row_count,
+       c.distinct_rows::BIGINT AS distinct_rows
+FROM model_tables t JOIN (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS n, (SELECT count(*) FROM {n}) AS row_count, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {n})) AS distinct_rows"
+    for n in _MODEL_TABLES_SQL
+) + ") c ON t.stored_name = c.n"
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*)::BIGINT AS row_count, "
+    + ("count(DISTINCT id)::BIGINT" if n == "order_facts" else "NULL::BIGINT")
+    + f" AS distinct_ids FROM {n}"
+    for n in _MODEL_TABLES_SQL + ["model_tables", "model_columns", "model_measures", "model_relationships"]
+)
+
+TABLE_PREVIEW_SQL = """
+SELECT (row_number() OVER (ORDER BY id))::INT AS position, *
+FROM (SELECT * FROM order_facts ORDER BY id LIMIT 20)
+"""
+
+LITERAL_DIMENSIONS_SQL = """
+SELECT 'product' AS table_name, ProductCategoryID::BIGINT AS key, ProductCategory AS label, NULL::VARCHAR AS parent
+FROM product_categories
+UNION ALL SELECT 'geo', GeoID::BIGINT, StateOrTerritory, Country FROM geo_areas
+UNION ALL SELECT 'measuregroup', ID::BIGINT, Col1, NULL FROM measure_hosts
+"""
+
+INFO_MEASURES_SQL = f"""
+WITH {_FACTS_SQL},
+t AS (SELECT count(*) AS n, sum(Sales) AS s, sum(Costs) AS k FROM f),
+p AS (SELECT n, s, k, CASE WHEN s IS NULL AND k IS NULL THEN NULL ELSE coalesce(s, 0) - coalesce(k, 0) END AS pr FROM t),
+v AS (SELECT 'Orders' AS name, n::DOUBLE AS g FROM p
+      UNION ALL SELECT 'Sales', s::DOUBLE FROM p
+      UNION ALL SELECT 'Costs', k::DOUBLE FROM p
+      UNION ALL SELECT 'Profit', pr::DOUBLE FROM p
+      UNION ALL SELECT 'Profit Margin', CASE WHEN coalesce(s, 0) = 0 THEN NULL ELSE pr / s::DOUBLE END FROM p
+      UNION ALL SELECT 'Avg Profit Per Order', CASE WHEN coalesce(n, 0) = 0 THEN 0.0 ELSE pr / n::DOUBLE END FROM p
+      UNION ALL SELECT 'Avg Sales Per Order', CASE WHEN coalesce(n, 0) = 0 THEN 0.0 ELSE s / n::DOUBLE END FROM p
+      UNION ALL SELECT 'Avg Costs Per Order', CASE WHEN coalesce(n, 0) = 0 THEN 0.0 ELSE k / n::DOUBLE END FROM p)
+SELECT m.measure_name, m.home_table, m.expression, m.description, m.format_kind, m.display_folder, m.ordinal,
+       v.g AS grand_total
+FROM model_measures m LEFT JOIN v ON m.measure_name = v.name
+"""
