@@ -1,6 +1,7 @@
 """Writing by path and to the catalog, failing on existing targets, partitioned facts."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starmetrics.plans import storage
+from starmetrics.plans.derived import refresh_derived
 from starmetrics.sources.sinks import same_rows, write_path
 from starmetrics.sources.star import read_table
 
@@ -69,21 +71,22 @@ def test_multi_fact_tables_do_not_share_draws(spark, odd, folder):
 
 
 def test_refresh_sees_appended_rows(spark, odd, folder):
-    import shutil
-
     root = os.path.join(folder, "src")
     os.makedirs(root)
     for name in os.listdir(odd):
-        if name.endswith(".parquet") and not os.path.isdir(os.path.join(odd, name)):
+        if name.endswith(".parquet") and name != "order_facts.parquet":
             shutil.copy(os.path.join(odd, name), os.path.join(root, name))
-    first = {r.table_name: r.row_count for r in
-             __import__("starmetrics.plans.derived", fromlist=["x"]).refresh_derived(spark, root, target=f"{folder}/d").collect()}
-    fact = spark.read.parquet(f"{root}/order_facts.parquet")
+    fact_dir = os.path.join(root, "order_facts.parquet")
+    os.makedirs(fact_dir)
+    shutil.copy(os.path.join(odd, "order_facts.parquet"), os.path.join(fact_dir, "part-0.parquet"))
+    first = {r.table_name: r.row_count for r in refresh_derived(spark, root, target=f"{folder}/d").collect()}
+
+    # Made-up late row for a day key no fact has yet, appended as a new file.
+    fact = spark.read.parquet(fact_dir)
     extra = fact.limit(1).withColumn("id", F.lit(10**12)).withColumn("DateID", F.lit(19990101))
-    write_path(fact.unionByName(extra), f"{folder}/fact_new")
-    shutil.rmtree(f"{root}/order_facts.parquet") if os.path.isdir(f"{root}/order_facts.parquet") else os.remove(f"{root}/order_facts.parquet")
-    shutil.copytree(f"{folder}/fact_new", f"{root}/order_facts.parquet")
-    from starmetrics.plans.derived import refresh_derived
+    write_path(extra, f"{folder}/extra")
+    added = [n for n in os.listdir(f"{folder}/extra") if n.endswith(".parquet")]
+    shutil.copy(os.path.join(folder, "extra", added[0]), os.path.join(fact_dir, "part-1.parquet"))
 
     second = {r.table_name: r.row_count for r in refresh_derived(spark, root, target=f"{folder}/d").collect()}
     assert second["daily_summary"] == first["daily_summary"] + 1
