@@ -46,34 +46,50 @@ def dimension_key_stats(dimension: DataFrame, key: str) -> DataFrame:
     )
 
 
-def fact_key_stats(facts_per_key: DataFrame, fact_key: str, dimension: DataFrame, key: str) -> DataFrame:
-    """One row: facts with a null key, orphan facts and orphan key values.
+def mark_dimension_keys(facts_per_key: DataFrame, links: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Left-join each dimension's distinct keys to a key-level fact table.
 
-    ``facts_per_key`` has one row per combination of fact keys with ``__facts``,
-    the number of distinct facts; keys compare by numeric value.
+    ``links`` holds ``(fact key column, dimension, dimension key)``; the i-th
+    dimension key appears as ``__dk{i}`` (null when the fact key is unmatched).
+    Dimensions are small, so the joins run map-side on the fact's key level.
     """
-    per_key = facts_per_key.groupBy(F.col(fact_key).alias("__fk")).agg(F.sum("__facts").alias("__n"))
-    keys = dimension.select(F.col(key).alias("__dk")).where(F.col("__dk").isNotNull()).distinct()
-    marked = per_key.join(keys, per_key["__fk"] == keys["__dk"], "left")
-    orphan = F.col("__fk").isNotNull() & F.col("__dk").isNull()
-    return marked.agg(
-        F.coalesce(F.sum(F.when(F.col("__fk").isNull(), F.col("__n"))), F.lit(0)).cast("bigint").alias("null_fact_keys"),
-        F.coalesce(F.sum(F.when(orphan, F.col("__n"))), F.lit(0)).cast("bigint").alias("orphan_facts"),
-        F.count_if(orphan).alias("orphan_keys"),
-    )
+    marked = facts_per_key
+    for i, (fk, dim, key) in enumerate(links):
+        keys = dim.select(F.col(key).alias(f"__dk{i}")).where(F.col(f"__dk{i}").isNotNull()).distinct()
+        marked = marked.join(keys, marked[fk] == keys[f"__dk{i}"], "left")
+    return marked
 
 
-def member_totals(pre: DataFrame, fact_key: str, dimension: DataFrame, key: str, label: str) -> DataFrame:
-    """Orders and Sales of the facts whose key is matched, null or unmatched.
+def fact_key_stats(marked: DataFrame, links: list[tuple[str, DataFrame, str]], facts: str = "__facts") -> DataFrame:
+    """One row with, per link i, null fact keys, orphan facts and orphan keys.
 
-    ``pre`` is the key-level partial aggregate with ``__rows`` and ``__sum_Sales``.
+    ``marked`` comes from ``mark_dimension_keys`` and counts facts in ``facts``.
     """
-    keys = dimension.select(F.col(key).alias("__dk")).where(F.col("__dk").isNotNull()).distinct()
-    marked = pre.join(keys, pre[fact_key] == keys["__dk"], "left")
-    member = (
-        F.when(F.col(fact_key).isNull(), "null_key").when(F.col("__dk").isNull(), "unmatched_key").otherwise("matched")
-    )
-    return marked.groupBy(F.lit(label).alias("dimension"), member.alias("member")).agg(
+    aggs = []
+    for i, (fk, _, _) in enumerate(links):
+        orphan = F.col(fk).isNotNull() & F.col(f"__dk{i}").isNull()
+        aggs += [
+            F.coalesce(F.sum(F.when(F.col(fk).isNull(), F.col(facts))), F.lit(0)).cast("bigint").alias(f"null_fact_keys_{i}"),
+            F.coalesce(F.sum(F.when(orphan, F.col(facts))), F.lit(0)).cast("bigint").alias(f"orphan_facts_{i}"),
+            F.count_distinct(F.when(orphan, F.col(fk))).alias(f"orphan_keys_{i}"),
+        ]
+    return marked.agg(*aggs)
+
+
+def member_totals(marked: DataFrame, links: list[tuple[str, DataFrame, str]], labels: list[str]) -> DataFrame:
+    """Orders and Sales of matched, null-key and unmatched-key facts per link.
+
+    ``marked`` is the key-level partial aggregate (``__rows``, ``__sum_Sales``)
+    after ``mark_dimension_keys``; every row contributes once per link.
+    """
+    entries = []
+    for i, ((fk, _, _), label) in enumerate(zip(links, labels)):
+        member = (
+            F.when(F.col(fk).isNull(), "null_key").when(F.col(f"__dk{i}").isNull(), "unmatched_key").otherwise("matched")
+        )
+        entries.append(F.struct(F.lit(label).alias("dimension"), member.alias("member")))
+    per_link = marked.select(F.inline(F.array(*entries)), "__rows", "__sum_Sales")
+    return per_link.groupBy("dimension", "member").agg(
         F.sum("__rows").alias("Orders"), F.sum("__sum_Sales").alias("Sales")
     )
 

@@ -20,6 +20,7 @@ from starmetrics.operators.audit import (
     dimension_key_stats,
     fact_key_stats,
     fact_quality,
+    mark_dimension_keys,
     member_totals,
 )
 from starmetrics.operators.measures import CountRows, SumOf, normalize
@@ -130,38 +131,47 @@ def _dimension_label(model: StarModel, stored: str) -> str:
 
 
 def unknown_member(spark: SparkSession, root: str) -> DataFrame:
-    """Orders and Sales of matched, null-key and unmatched-key facts per relationship."""
+    """Orders and Sales of matched, null-key and unmatched-key facts per relationship.
+
+    One pass: facts are pre-aggregated to the key level, every dimension's keys
+    mark that small table, and each row is counted once per relationship.
+    """
     model = load_model(spark, root)
     dims = model.dimensions()
-    fks = [model.column_name(model.fact, model.relationship_to(d).from_column) for d in dims]
-    pre = model.prepared([CountRows(), SumOf("Sales")], [], fact_keys=fks)
-    frames = []
-    for d, fk in zip(dims, fks):
-        key = model.column_name(d, model.relationship_to(d).to_column)
-        frames.append(member_totals(pre, fk, model.tables[d], key, _dimension_label(model, d)))
-    return _union(frames)
+    links = []
+    for d in dims:
+        rel = model.relationship_to(d)
+        links.append((model.column_name(model.fact, rel.from_column), model.tables[d], model.column_name(d, rel.to_column)))
+    pre = model.prepared([CountRows(), SumOf("Sales")], [], fact_keys=[fk for fk, _, _ in links])
+    marked = mark_dimension_keys(pre, links)
+    return member_totals(marked, links, [_dimension_label(model, d) for d in dims])
 
 
 def _audit_rows(model: StarModel, declarations: list[dict]) -> DataFrame:
-    fks = []
+    """One row per declared relationship with its key audit, in one fact pass."""
+    links = []
     for r in declarations:
-        fks.append(model.column_name(model.table_name(r["from_table"]), r["from_column"]))
-    facts = model.facts(list(dict.fromkeys(fks)))
-    per_keys = facts.groupBy(*dict.fromkeys(fks)).agg(F.count(F.lit(1)).alias("__facts"))
-    frames = []
-    for r, fk in zip(declarations, fks):
         dim = model.table_name(r["to_table"])
-        key = model.column_name(dim, r["to_column"])
-        dim_stats = dimension_key_stats(model.tables[dim], key)
-        fact_stats = fact_key_stats(per_keys, fk, model.tables[dim], key)
-        row = dim_stats.crossJoin(fact_stats).select(
-            *[F.lit(r[c]).cast("string").alias(c) for c in ["from_table", "from_column", "to_table", "to_column"]],
-            *[F.lit(r[c]).cast("string").alias(c) for c in ["from_cardinality", "to_cardinality", "cross_filter"]],
+        fk = model.column_name(model.table_name(r["from_table"]), r["from_column"])
+        links.append((fk, model.tables[dim], model.column_name(dim, r["to_column"])))
+    facts = model.facts(list(dict.fromkeys(fk for fk, _, _ in links)))
+    per_keys = facts.groupBy(*dict.fromkeys(fk for fk, _, _ in links)).agg(F.count(F.lit(1)).alias("__facts"))
+    stats = fact_key_stats(mark_dimension_keys(per_keys, links), links)
+    entries = []
+    for i, (r, (_, dim, key)) in enumerate(zip(declarations, links)):
+        dim_stats = dimension_key_stats(dim, key)
+        entries.append(F.struct(
+            *[F.lit(r[c]).cast("string").alias(c) for c in [
+                "from_table", "from_column", "to_table", "to_column", "from_cardinality", "to_cardinality",
+                "cross_filter"]],
             F.lit(r["is_active"]).cast("boolean").alias("is_active"),
-            "duplicate_keys", "null_dimension_keys", "null_fact_keys", "orphan_facts", "orphan_keys",
-        )
-        frames.append(row)
-    out = _union(frames)
+            dim_stats.select("duplicate_keys").scalar().alias("duplicate_keys"),
+            dim_stats.select("null_dimension_keys").scalar().alias("null_dimension_keys"),
+            F.col(f"null_fact_keys_{i}").alias("null_fact_keys"),
+            F.col(f"orphan_facts_{i}").alias("orphan_facts"),
+            F.col(f"orphan_keys_{i}").alias("orphan_keys"),
+        ))
+    out = stats.select(F.inline(F.array(*entries)))
     return out.withColumn("is_valid", (F.col("duplicate_keys") == 0) & (F.col("null_dimension_keys") == 0))
 
 

@@ -77,21 +77,20 @@ def generate_multi_fact(
     prev = None
     for name in names:
         df = read_path(spark, f"{target}/Tables/{name}")
-        stats = df.agg(
-            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
-            F.min("id").alias("min_id"), F.max("id").alias("max_id"),
-        )
         if prev is None:
-            same = spark.range(1).select(F.lit(None).cast("boolean").alias("same_as_previous"))
+            same = F.lit(None).cast("boolean")
         else:
             a, b = df.alias("a"), prev.alias("b")
             cond = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in FACT_COLUMNS]
             all_equal = reduce(lambda x, y: x & y, cond)
-            matched = a.join(b, F.col("a.id") == F.col("b.id"), "full_outer").agg(
-                F.count_if(~F.coalesce(all_equal, F.lit(False))).alias("__diff")
+            differing = a.join(b, F.col("a.id") == F.col("b.id"), "full_outer").agg(
+                F.count_if(~F.coalesce(all_equal, F.lit(False))) == 0
             )
-            same = matched.select((F.col("__diff") == 0).alias("same_as_previous"))
-        frames.append(stats.crossJoin(same))
+            same = differing.scalar()
+        frames.append(df.agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+            F.min("id").alias("min_id"), F.max("id").alias("max_id"),
+        ).select("*", same.alias("same_as_previous")))
         prev = df
     return _union(frames)
 

@@ -11,7 +11,7 @@ with its statement.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmetrics.functions.formats import (
@@ -224,14 +224,18 @@ def sort_month_year(spark: SparkSession, root: str) -> DataFrame:
     model = load_model(spark, root)
     key = sort_key_of(model, model.date_table, "MonthYear")
     calendar = model.table(model.date_table)
-    first = calendar.agg(F.min(key).alias("__first"))
     grouped = model.evaluate(["Orders", "Sales"], by=["MonthYear", (f"{model.date_table}.{key}", "__key")])
-    position = (
-        (F.year("__key") - F.year("__first")) * 12 + F.month("__key") - F.month("__first") + 1
-    ).cast("int")
-    return grouped.crossJoin(F.broadcast(first)).select(
-        "MonthYear", position.alias("sort_order"), "Orders", "Sales"
-    )
+    position = month_position(F.col("__key"), calendar.select(F.min(key)).scalar())
+    return grouped.select("MonthYear", position.alias("sort_order"), "Orders", "Sales")
+
+
+def month_position(month: Column, first_month: Column) -> Column:
+    """1-based position of ``month`` counted in months from ``first_month``.
+
+    With a gap-free calendar this is the month's rank among all calendar
+    months; ``first_month`` is typically a scalar subquery over the calendar.
+    """
+    return ((F.year(month) - F.year(first_month)) * 12 + F.month(month) - F.month(first_month) + 1).cast("int")
 
 
 SORT_MONTH_YEAR_SQL = f"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.formats import format_scaled_currency, format_yoy_percent
 from starmetrics.plans.sales import ALL_MEASURES, load_model
+from starmetrics.plans.summaries import month_position
 from starmetrics.plans.timecalc import TIME_ITEMS, TimeItem, evaluate_time, to_long
 
 ALL_ITEMS = [i.name for i in TIME_ITEMS]
@@ -317,9 +318,8 @@ def monthly_report(spark: SparkSession, root: str) -> DataFrame:
     model = load_model(spark, root)
     calendar = model.table(model.date_table)
     wide = evaluate_time(model, ["Sales"], ["Current", "PY", "YOY", "YOY%"], cells=["Monthly", "MonthYear"])
-    first = calendar.agg(F.min("Monthly").alias("__first"))
-    position = ((F.year("Monthly") - F.year("__first")) * 12 + F.month("Monthly") - F.month("__first") + 1).cast("int")
-    return wide.crossJoin(F.broadcast(first)).select(
+    position = month_position(F.col("Monthly"), calendar.select(F.min("Monthly")).scalar())
+    return wide.select(
         "MonthYear",
         position.alias("sort_order"),
         F.col("`Sales|Current`").alias("Sales"),

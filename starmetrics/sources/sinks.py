@@ -51,8 +51,10 @@ def same_rows(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def roundtrip_row(name: str, source: DataFrame, back: DataFrame) -> DataFrame:
     """One row: table_name, rows_written, rows_read, same_content."""
-    written = source.agg(F.count(F.lit(1)).alias("rows_written"))
-    read = back.agg(F.count(F.lit(1)).alias("rows_read"))
-    return written.crossJoin(read).crossJoin(same_rows(source, back)).select(
-        F.lit(name).alias("table_name"), "rows_written", "rows_read", "same_content"
+    spark = source.sparkSession
+    return spark.range(1).select(
+        F.lit(name).alias("table_name"),
+        source.agg(F.count(F.lit(1))).scalar().alias("rows_written"),
+        back.agg(F.count(F.lit(1))).scalar().alias("rows_read"),
+        same_rows(source, back).scalar().alias("same_content"),
     )
