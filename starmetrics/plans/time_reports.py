@@ -340,3 +340,160 @@ def format_time_items(spark: SparkSession, root: str) -> DataFrame:
         format_scaled_currency(F.col("Sales"))
     )
     return long.withColumn("SalesText", text)
+
+
+# ------------------------------------------------------------- SQL checks
+# Each item of a cell as a day range [low, high] over SQL columns of the cell.
+def _item_ranges(first: str, last: str, whole_months: bool) -> dict[str, tuple[str, str]]:
+    py_first = f"({first} - INTERVAL 1 YEAR)::DATE"
+    py_last = f"last_day(({last} - INTERVAL 1 YEAR)::DATE)" if whole_months else f"({last} - INTERVAL 1 YEAR)::DATE"
+    return {
+        "Current": (first, last),
+        "MTD": (f"date_trunc('month', {last})::DATE", last),
+        "QTD": (f"date_trunc('quarter', {last})::DATE", last),
+        "YTD": (f"date_trunc('year', {last})::DATE", last),
+        "PY": (py_first, py_last),
+        "PY MTD": (f"date_trunc('month', {py_last})::DATE", py_last),
+        "PY QTD": (f"date_trunc('quarter', {py_last})::DATE", py_last),
+    }
+
+
+_MEASURE_SQL = {
+    "Orders": lambda n, s, k: n,
+    "Sales": lambda n, s, k: s,
+    "Costs": lambda n, s, k: k,
+    "Profit": lambda n, s, k: _minus(s, k),
+    "ProfitMargin": lambda n, s, k: f"CASE WHEN coalesce({s}, 0) = 0 THEN NULL ELSE ({_minus(s, k)}) / {s}::DOUBLE END",
+    "AvgProfitPerOrder": lambda n, s, k: f"CASE WHEN coalesce({n}, 0) = 0 THEN 0.0 ELSE ({_minus(s, k)}) / {n}::DOUBLE END",
+    "AvgSalesPerOrder": lambda n, s, k: f"CASE WHEN coalesce({n}, 0) = 0 THEN 0.0 ELSE {s} / {n}::DOUBLE END",
+    "AvgCostsPerOrder": lambda n, s, k: f"CASE WHEN coalesce({n}, 0) = 0 THEN 0.0 ELSE {k} / {n}::DOUBLE END",
+}
+
+
+def _all_items_sql(
+    cells: str, key: str, first: str, last: str, measures: list[str], orphans: bool, whole_months: bool = True
+) -> str:
+    """All nine items per cell as date-range predicates over day-level facts.
+
+    ``cells`` is a query with one row per cell: ``key`` and its first and last day.
+    Item values are picked per (cell, item) and combined; a cell has rows when
+    any of its ranges holds a fact.
+    """
+    ranges = _item_ranges(f"cells.{first}", f"cells.{last}", whole_months)
+    per = " UNION ALL ".join(
+        f"SELECT cells.{key} AS cell, '{item}' AS item, sum(d.n) AS n, sum(d.s) AS s, sum(d.k) AS k "
+        f"FROM cells JOIN d ON d.day BETWEEN {lo} AND {hi} GROUP BY 1"
+        for item, (lo, hi) in ranges.items()
+    )
+    if orphans:
+        per += (
+            " UNION ALL SELECT NULL, 'Current', count(*), sum(f.Sales), sum(f.Costs) FROM f "
+            "WHERE f.DateID IS NULL OR f.DateID NOT IN (SELECT DateID FROM calendar_days) HAVING count(*) > 0"
+        )
+    idx = {item: i for i, item in enumerate(ranges)}
+    cols = ", ".join(
+        f"max(p.{v}) FILTER (WHERE p.item = '{item}') AS {v}{i}" for item, i in idx.items() for v in "nsk"
+    )
+    values = {}
+    for m in measures:
+        for item, i in idx.items():
+            values[(m, item)] = _MEASURE_SQL[m](f"n{i}", f"s{i}", f"k{i}")
+        values[(m, "YOY")] = _minus(values[(m, "Current")], values[(m, "PY")])
+        values[(m, "YOY%")] = (
+            f"CASE WHEN coalesce({values[(m, 'PY')]}, 0) = 0 THEN NULL "
+            f"ELSE ({values[(m, 'YOY')]}) / ({values[(m, 'PY')]})::DOUBLE END"
+        )
+    items = list(idx) + ["YOY", "YOY%"]
+    selects = " UNION ALL ".join(
+        f"SELECT cell AS {key}, '{item}' AS item, {o} AS ordinal, "
+        + ", ".join(f"({values[(m, item)]})::DOUBLE AS {m}" for m in measures)
+        + " FROM w"
+        for o, item in enumerate(items, start=1)
+    )
+    return (
+        f"WITH {_DAILY}, cells AS ({cells}), p AS ({per}), "
+        f"w AS (SELECT p.cell, {cols} FROM p GROUP BY p.cell) {selects}"
+    )
+
+
+TIME_ALL_ITEMS_SQL = _all_items_sql(
+    "SELECT DISTINCT Monthly, EndOfMonth FROM calendar_days", "Monthly", "Monthly", "EndOfMonth",
+    list(_MEASURE_SQL), orphans=True,
+)
+
+TIME_ALL_ITEMS_YEARLY_SQL = _all_items_sql(
+    'SELECT "Year", min("Date") AS lo, max("Date") AS hi FROM calendar_days GROUP BY 1', '"Year"', "lo", "hi",
+    ["Sales", "ProfitMargin"], orphans=False,
+)
+
+TIME_ALL_ITEMS_DAILY_SQL = _all_items_sql(
+    'SELECT "Date", "Date" AS lo, "Date" AS hi FROM calendar_days', '"Date"', "lo", "hi",
+    ["Sales", "ProfitMargin"], orphans=False, whole_months=False,
+)
+
+TIME_CURRENT_SQL = f"""
+WITH {_FACTS}
+SELECT c.Monthly, count(*)::BIGINT AS Orders, sum(f.Sales)::BIGINT AS Sales
+FROM f LEFT JOIN calendar_days c ON f.DateID = c.DateID GROUP BY 1
+"""
+
+
+def _by_key_sql(attr_sql: str, join_sql: str, alias: str, outputs: str, with_py: bool) -> str:
+    py = (
+        f", py AS (SELECT m.Monthly, x.{alias}, sum(x.s) AS s, sum(x.k) AS k FROM m JOIN x "
+        f"ON date_trunc('month', x.day)::DATE = (m.Monthly - INTERVAL 1 YEAR)::DATE GROUP BY 1, 2)"
+        if with_py else ""
+    )
+    py_keys = f" UNION SELECT Monthly, {alias} FROM py" if with_py else ""
+    py_join = (
+        f" LEFT JOIN py ON py.Monthly = keys.Monthly AND py.{alias} IS NOT DISTINCT FROM keys.{alias}"
+        if with_py else ""
+    )
+    return f"""
+WITH {_FACTS},
+x AS (SELECT c."Date" AS day, {attr_sql} AS {alias}, sum(f.Sales) AS s, sum(f.Costs) AS k
+      FROM f JOIN calendar_days c ON f.DateID = c.DateID {join_sql} GROUP BY 1, 2),
+m AS (SELECT DISTINCT Monthly, EndOfMonth FROM calendar_days),
+cur AS (SELECT date_trunc('month', day)::DATE AS Monthly, {alias}, sum(s) AS s, sum(k) AS k FROM x GROUP BY 1, 2),
+ytd AS (SELECT m.Monthly, x.{alias}, sum(x.s) AS s, sum(x.k) AS k FROM m
+        JOIN x ON x.day BETWEEN date_trunc('year', m.Monthly)::DATE AND m.EndOfMonth GROUP BY 1, 2){py},
+keys AS (SELECT Monthly, {alias} FROM cur UNION SELECT Monthly, {alias} FROM ytd{py_keys})
+SELECT keys.Monthly, keys.{alias}, {outputs}
+FROM keys
+LEFT JOIN cur ON cur.Monthly = keys.Monthly AND cur.{alias} IS NOT DISTINCT FROM keys.{alias}
+LEFT JOIN ytd ON ytd.Monthly = keys.Monthly AND ytd.{alias} IS NOT DISTINCT FROM keys.{alias}{py_join}
+"""
+
+
+TIME_ITEMS_BY_COUNTRY_SQL = _by_key_sql(
+    "g.Country", "LEFT JOIN geo_areas g ON f.GeoID = g.GeoID", "Country",
+    f"cur.s::BIGINT AS SalesCurrent, py.s::BIGINT AS SalesPY, ({_minus('cur.s', 'py.s')})::BIGINT AS SalesYOY, "
+    "ytd.s::BIGINT AS SalesYTD",
+    with_py=True,
+)
+
+CATEGORY_YTD_REPORT_SQL = _by_key_sql(
+    "p.ProductCategory", "LEFT JOIN product_categories p ON f.ProductCategoryID = p.ProductCategoryID",
+    "ProductCategory",
+    f"ytd.s::BIGINT AS SalesYTD, ({_minus('ytd.s', 'ytd.k')})::BIGINT AS ProfitYTD, "
+    f"CASE WHEN coalesce(ytd.s, 0) = 0 THEN NULL ELSE ({_minus('ytd.s', 'ytd.k')}) / ytd.s::DOUBLE END AS ProfitMarginYTD",
+    with_py=False,
+).replace("keys AS (SELECT Monthly, ProductCategory FROM cur UNION SELECT Monthly, ProductCategory FROM ytd)",
+          "keys AS (SELECT Monthly, ProductCategory FROM ytd)")
+
+TIME_ITEMS_DATE_FILTER_SQL = f"""
+WITH {_DAILY},
+v AS (SELECT Monthly, "Date" FROM calendar_days WHERE DayOfWeekNum IN (1, 7)),
+a AS (SELECT Monthly, max("Date") AS a FROM v GROUP BY 1),
+shifted AS (SELECT v.Monthly, (v."Date" - INTERVAL 1 YEAR)::DATE AS p FROM v
+            UNION
+            SELECT v.Monthly, last_day((v."Date" - INTERVAL 1 YEAR)::DATE) FROM v
+            WHERE v."Date" = last_day(v."Date")
+              AND EXISTS (SELECT 1 FROM v AS w WHERE w.Monthly = v.Monthly AND w."Date" = v."Date" - 1)),
+cur AS (SELECT v.Monthly, sum(d.s) AS s FROM v JOIN d ON d.day = v."Date" GROUP BY 1),
+ytd AS (SELECT a.Monthly, sum(d.s) AS s FROM a JOIN d ON d.day BETWEEN date_trunc('year', a.a)::DATE AND a.a GROUP BY 1),
+py AS (SELECT shifted.Monthly, sum(d.s) AS s FROM shifted JOIN d ON d.day = shifted.p GROUP BY 1),
+keys AS (SELECT Monthly FROM cur UNION SELECT Monthly FROM ytd UNION SELECT Monthly FROM py)
+SELECT keys.Monthly, cur.s::BIGINT AS SalesCurrent, ytd.s::BIGINT AS SalesYTD, py.s::BIGINT AS SalesPY
+FROM keys LEFT JOIN cur USING (Monthly) LEFT JOIN ytd USING (Monthly) LEFT JOIN py USING (Monthly)
+"""

@@ -23,3 +23,19 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_date_range_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+MORE = [
+    (T.time_current, T.TIME_CURRENT_SQL),
+    (T.time_all_items, T.TIME_ALL_ITEMS_SQL),
+    (T.time_all_items_yearly, T.TIME_ALL_ITEMS_YEARLY_SQL),
+    (T.time_all_items_daily, T.TIME_ALL_ITEMS_DAILY_SQL),
+    (T.time_items_by_country, T.TIME_ITEMS_BY_COUNTRY_SQL),
+    (T.category_ytd_report, T.CATEGORY_YTD_REPORT_SQL),
+    (T.time_items_date_filter, T.TIME_ITEMS_DATE_FILTER_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_item_sets_match_date_range_sql(spark, odd, job, sql):
+    assert_same(job(spark, odd), duck(odd), sql)
