@@ -1,15 +1,15 @@
 """Joins of facts to dimensions.
 
 Dimensions join many-to-one on a key compared by numeric value (an ``int`` fact
-key matches a ``bigint`` dimension key).  A broadcast is requested only for a
-side whose row count was checked against a bound; larger sides are left to the
-planner (sort-merge, or AQE's runtime switch to a broadcast).
+key matches a ``bigint`` dimension key).  Joins are left to the planner, which
+broadcasts a side whose estimated size is under its threshold and lets adaptive
+execution switch to a broadcast once actual sizes are known.  Code that asks
+for a broadcast explicitly first checks the side's row count against a bound.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Largest number of rows of a side that is broadcast on request.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -18,8 +18,3 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """True when ``df`` has at most ``rows`` rows; reads no more than rows + 1."""
     return df.limit(rows + 1).count() <= rows
-
-
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast of ``df`` only when its size is checked to be bounded."""
-    return F.broadcast(df) if has_at_most(df, rows) else df

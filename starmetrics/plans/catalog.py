@@ -27,7 +27,7 @@ from starmetrics.operators.measures import CountRows, SumOf, normalize
 from starmetrics.operators.profile import column_profile, row_and_distinct_counts
 from starmetrics.plans.declarations import check_declarations
 from starmetrics.plans.model import StarModel
-from starmetrics.plans.sales import MEASURE_COLUMNS, load_model, read_declarations
+from starmetrics.plans.sales import load_model, read_declarations
 from starmetrics.plans.timecalc import TIME_ITEMS
 from starmetrics.sources.star import DECLARATION_TABLES, read_table
 
