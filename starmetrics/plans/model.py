@@ -208,11 +208,16 @@ class StarModel:
         attributes: list[Attribute],
         where: list[tuple[str, Column]] = (),
         fact_keys: list[str] = (),
+        key_filters: list[tuple[str, DataFrame]] = (),
     ) -> DataFrame:
         """Key-level partial aggregates joined to the grouping dimensions.
 
         Columns: ``fact_keys``, one ``__a{i}`` per attribute, the partial base
-        aggregates and the columns of distinct counts.
+        aggregates and the columns of distinct counts.  ``key_filters`` keeps
+        facts whose column value occurs in a one-column DataFrame.  Filters
+        apply to the stored rows before the projection and de-duplication
+        (copies are identical, so a copy passes exactly when its fact does),
+        which keeps filter-only columns out of the shuffle.
         """
         filters = [(self.table_name(t), p) for t, p in where]
         dims = []
@@ -223,18 +228,14 @@ class StarModel:
         fact_attr_cols = [a.column for a in attributes if a.table == self.fact]
         distinct_cols = [leaf.column for leaf in leafs if isinstance(leaf, DistinctCount)]
         amount_cols = [leaf.column for leaf in leafs if hasattr(leaf, "column")]
-        filter_fks = [
-            self.column_name(self.fact, self.relationship_to(t).from_column)
-            for t, _ in filters
-            if t != self.fact
-        ]
-        needed = list(fact_keys) + list(fks.values()) + fact_attr_cols + amount_cols + filter_fks
-        facts = self.facts(needed)
+        stored = self.restricted_fact()
         for t, predicate in filters:
-            if t == self.fact:
-                facts = facts.where(predicate)
-            else:
-                facts = self._semi_join(facts, t, predicate)
+            stored = stored.where(predicate) if t == self.fact else self._semi_join(stored, t, predicate)
+        for column, keys in key_filters:
+            k = keys.columns[0]
+            stored = stored.join(keys, stored[self.column_name(self.fact, column)] == keys[k], "left_semi")
+        needed = list(fact_keys) + list(fks.values()) + fact_attr_cols + amount_cols
+        facts = distinct_facts(stored, needed, self.id_column)
 
         group_keys = list(dict.fromkeys(list(fact_keys) + list(fks.values()) + fact_attr_cols + distinct_cols))
         partials = [partial_aggregate(leaf) for leaf in dict.fromkeys(leafs) if is_additive(leaf)]

@@ -136,7 +136,10 @@ def evaluate_time(
     day_keys = calendar.select(F.col(model.date_column).alias("Date"), F.col(key).alias("__day"))
     bridge = exploded.join(day_keys, "Date").drop("Date")
 
-    daily = model.prepared(leafs, attrs, where, fact_keys=[fk])
+    # With a date filter only the days of some date set can contribute, so the
+    # fact is semi-joined with them before it is de-duplicated.
+    key_filters = [] if date_filter is None else [(fk, bridge.select("__day").distinct())]
+    daily = model.prepared(leafs, attrs, where, fact_keys=[fk], key_filters=key_filters)
     attr_cols = [f"__a{i}" for i in range(len(attrs))]
     current = next((it.name for it in set_items if it.name == "Current"), None)
     if include_orphans and date_filter is None:
