@@ -118,3 +118,21 @@ def test_measures_referring_to_each_other_are_rejected():
         MeasureSet([Measure("A", "[b] - [b]"), Measure("B", "divide([A], [a], 0)")])
     with pytest.raises(MeasureError, match="twice"):
         MeasureSet([Measure("Sales", "sum(Sales)"), Measure(" sales ", "sum(Sales)")])
+
+
+def test_hot_area_holding_a_third_of_facts(spark):
+    # Made-up facts: area 12 holds a third of all rows; every tenth row is re-delivered.
+    rows = []
+    for i in range(3000):
+        geo = 12 if i % 3 == 0 else 1 + i % 58
+        day = 20200101 + (i % 28)
+        rows.append((i, 1 + i % 3, geo, day, i % 1000, i % 100))
+    copies = [r for r in rows if r[0] % 10 == 0]
+    model = edge_model(spark, rows + copies)
+    got = {r.GeoID: (r.Orders, r.Sales) for r in model.evaluate(["Orders", "Sales"], by=["geo_areas.GeoID"]).collect()}
+    expected = {}
+    for _, _, geo, _, sales, _ in rows:
+        n, s = expected.get(geo, (0, 0))
+        expected[geo] = (n + 1, s + sales)
+    assert got == expected
+    assert got[12][0] >= len(rows) // 3
