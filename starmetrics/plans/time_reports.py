@@ -481,19 +481,85 @@ CATEGORY_YTD_REPORT_SQL = _by_key_sql(
 ).replace("keys AS (SELECT Monthly, ProductCategory FROM cur UNION SELECT Monthly, ProductCategory FROM ytd)",
           "keys AS (SELECT Monthly, ProductCategory FROM ytd)")
 
-TIME_ITEMS_DATE_FILTER_SQL = f"""
+def _visible_sets_sql(cell: str, where: str, outputs: str) -> str:
+    """Current, YTD and PY of cells given by a calendar column and visible days."""
+    return f"""
 WITH {_DAILY},
-v AS (SELECT Monthly, "Date" FROM calendar_days WHERE DayOfWeekNum IN (1, 7)),
-a AS (SELECT Monthly, max("Date") AS a FROM v GROUP BY 1),
-shifted AS (SELECT v.Monthly, (v."Date" - INTERVAL 1 YEAR)::DATE AS p FROM v
+v AS (SELECT {cell} AS cell, "Date" FROM calendar_days WHERE {where}),
+a AS (SELECT cell, max("Date") AS a FROM v GROUP BY 1),
+shifted AS (SELECT v.cell, (v."Date" - INTERVAL 1 YEAR)::DATE AS p FROM v
             UNION
-            SELECT v.Monthly, last_day((v."Date" - INTERVAL 1 YEAR)::DATE) FROM v
+            SELECT v.cell, last_day((v."Date" - INTERVAL 1 YEAR)::DATE) FROM v
             WHERE v."Date" = last_day(v."Date")
-              AND EXISTS (SELECT 1 FROM v AS w WHERE w.Monthly = v.Monthly AND w."Date" = v."Date" - 1)),
-cur AS (SELECT v.Monthly, sum(d.s) AS s FROM v JOIN d ON d.day = v."Date" GROUP BY 1),
-ytd AS (SELECT a.Monthly, sum(d.s) AS s FROM a JOIN d ON d.day BETWEEN date_trunc('year', a.a)::DATE AND a.a GROUP BY 1),
-py AS (SELECT shifted.Monthly, sum(d.s) AS s FROM shifted JOIN d ON d.day = shifted.p GROUP BY 1),
-keys AS (SELECT Monthly FROM cur UNION SELECT Monthly FROM ytd UNION SELECT Monthly FROM py)
-SELECT keys.Monthly, cur.s::BIGINT AS SalesCurrent, ytd.s::BIGINT AS SalesYTD, py.s::BIGINT AS SalesPY
-FROM keys LEFT JOIN cur USING (Monthly) LEFT JOIN ytd USING (Monthly) LEFT JOIN py USING (Monthly)
+              AND EXISTS (SELECT 1 FROM v AS w WHERE w.cell = v.cell AND w."Date" = v."Date" - 1)),
+cur AS (SELECT v.cell, sum(d.s) AS s FROM v JOIN d ON d.day = v."Date" GROUP BY 1),
+ytd AS (SELECT a.cell, sum(d.s) AS s FROM a JOIN d ON d.day BETWEEN date_trunc('year', a.a)::DATE AND a.a GROUP BY 1),
+py AS (SELECT shifted.cell, sum(d.s) AS s FROM shifted JOIN d ON d.day = shifted.p GROUP BY 1),
+keys AS (SELECT cell FROM cur UNION SELECT cell FROM ytd UNION SELECT cell FROM py)
+SELECT keys.cell AS {cell}, {outputs}
+FROM keys LEFT JOIN cur USING (cell) LEFT JOIN ytd USING (cell) LEFT JOIN py USING (cell)
 """
+
+
+TIME_ITEMS_DATE_FILTER_SQL = _visible_sets_sql(
+    "Monthly", "DayOfWeekNum IN (1, 7)",
+    "cur.s::BIGINT AS SalesCurrent, ytd.s::BIGINT AS SalesYTD, py.s::BIGINT AS SalesPY",
+)
+
+
+def time_items_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Sales current, prior year, change and year-to-date per Monday-based week.
+
+    Weeks are the calendar's WeeklyStartMon cells; a week's prior year is its
+    days one year earlier, and its year-to-date runs from 1 January of its
+    last day's year.
+    """
+    model = load_model(spark, root)
+    wide = evaluate_time(model, ["Sales"], ["Current", "PY", "YOY", "YTD"], cells=["WeeklyStartMon"])
+    return _renamed(
+        wide, ["WeeklyStartMon"],
+        {"Sales|Current": "SalesCurrent", "Sales|PY": "SalesPY", "Sales|YOY": "SalesYOY", "Sales|YTD": "SalesYTD"},
+        {},
+    )
+
+
+TIME_ITEMS_WEEKLY_SQL = _visible_sets_sql(
+    "WeeklyStartMon", "TRUE",
+    f"cur.s::BIGINT AS SalesCurrent, py.s::BIGINT AS SalesPY, ({_minus('cur.s', 'py.s')})::BIGINT AS SalesYOY, "
+    "ytd.s::BIGINT AS SalesYTD",
+)
+
+# The field parameter's choices, in order, and their measures.
+PICKED_MEASURES = ["Orders", "Sales", "Costs", "Profit"]
+
+
+def field_parameter_time_items(spark: SparkSession, root: str) -> DataFrame:
+    """The field parameter's measures under every time item per month.
+
+    One row per (Monthly, label, item) with both ordinals and the value; the
+    null month holds facts without a calendar day (Current only).
+    """
+    model = load_model(spark, root)
+    wide = evaluate_time(model, PICKED_MEASURES, ALL_ITEMS, cells=["Monthly"], include_orphans=True)
+    structs = []
+    for lo, label in enumerate(PICKED_MEASURES, start=1):
+        for it in TIME_ITEMS:
+            structs.append(
+                f"struct('{label}' AS label, {lo} AS label_ordinal, '{it.name}' AS item, {it.ordinal} AS item_ordinal, "
+                f"CAST(`{label}|{it.name}` AS DOUBLE) AS value)"
+            )
+    return wide.select("Monthly", F.expr("inline(array(" + ", ".join(structs) + "))"))
+
+
+FIELD_PARAMETER_TIME_ITEMS_SQL = (
+    "WITH x AS ("
+    + _all_items_sql(
+        "SELECT DISTINCT Monthly, EndOfMonth FROM calendar_days", "Monthly", "Monthly", "EndOfMonth",
+        PICKED_MEASURES, orphans=True,
+    )
+    + ") "
+    + " UNION ALL ".join(
+        f"SELECT Monthly, '{m}' AS label, {i} AS label_ordinal, item, ordinal AS item_ordinal, {m} AS value FROM x"
+        for i, m in enumerate(PICKED_MEASURES, start=1)
+    )
+)

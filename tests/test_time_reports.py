@@ -33,6 +33,8 @@ MORE = [
     (T.time_items_by_country, T.TIME_ITEMS_BY_COUNTRY_SQL),
     (T.category_ytd_report, T.CATEGORY_YTD_REPORT_SQL),
     (T.time_items_date_filter, T.TIME_ITEMS_DATE_FILTER_SQL),
+    (T.time_items_weekly, T.TIME_ITEMS_WEEKLY_SQL),
+    (T.field_parameter_time_items, T.FIELD_PARAMETER_TIME_ITEMS_SQL),
 ]
 
 
