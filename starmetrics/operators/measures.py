@@ -20,6 +20,7 @@ keep their column as a grouping key of the partial step.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass
 from typing import Union
@@ -45,6 +46,19 @@ class DistinctCount:
     column: str
 
 
+@dataclass(frozen=True)
+class FactAggregate:
+    """Any aggregate written in Spark SQL over fact columns, e.g.
+    ``FactAggregate("percentile_approx(Sales, 0.5)", ("Sales",))``.
+
+    It is not additive: facts are kept at the fact level (grouped by id) up to
+    the final aggregation, which costs a wider shuffle than additive measures.
+    """
+
+    sql: str
+    columns: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class Ref:
     name: str
@@ -63,8 +77,9 @@ class Divide:
     fallback: float | None = None
 
 
-Leaf = Union[CountRows, SumOf, DistinctCount]
-Node = Union[CountRows, SumOf, DistinctCount, Ref, Minus, Divide]
+Leaf = Union[CountRows, SumOf, DistinctCount, FactAggregate]
+Node = Union[CountRows, SumOf, DistinctCount, FactAggregate, Ref, Minus, Divide]
+LEAF_TYPES = (CountRows, SumOf, DistinctCount, FactAggregate)
 
 
 class MeasureError(ValueError):
@@ -125,6 +140,8 @@ def references(node: Node) -> list[str]:
 def fact_columns(node: Node) -> list[str]:
     if isinstance(node, (SumOf, DistinctCount)):
         return [node.column]
+    if isinstance(node, FactAggregate):
+        return list(node.columns)
     if isinstance(node, Minus):
         return fact_columns(node.left) + fact_columns(node.right)
     if isinstance(node, Divide):
@@ -178,7 +195,7 @@ def inline(node: Node, definitions: dict[str, Node], trail: tuple[str, ...] = ()
 
 
 def leaves(node: Node) -> list[Leaf]:
-    if isinstance(node, (CountRows, SumOf, DistinctCount)):
+    if isinstance(node, LEAF_TYPES):
         return [node]
     if isinstance(node, Minus):
         return leaves(node.left) + leaves(node.right)
@@ -193,11 +210,13 @@ def leaf_name(leaf: Leaf) -> str:
         return "__rows"
     if isinstance(leaf, SumOf):
         return f"__sum_{leaf.column}"
+    if isinstance(leaf, FactAggregate):
+        return "__agg_" + hashlib.sha1(leaf.sql.encode()).hexdigest()[:12]
     return f"__distinct_{leaf.column}"
 
 
 def is_additive(leaf: Leaf) -> bool:
-    return not isinstance(leaf, DistinctCount)
+    return not isinstance(leaf, (DistinctCount, FactAggregate))
 
 
 def partial_aggregate(leaf: Leaf) -> Column:
@@ -220,6 +239,10 @@ def final_aggregate(leaf: Leaf, condition: str | None = None, suffix: str = "")
     Over no (kept) rows the count and the sums are null, as a blank measure.
     The aggregate is built as one SQL expression.
     """
+    if isinstance(leaf, FactAggregate):
+        if condition is not None:
+            raise MeasureError(f"{leaf.sql!r} cannot be evaluated over date sets; use additive measures")
+        return F.expr(leaf.sql).alias(leaf_name(leaf) + suffix)
     source = quoted(leaf.column) if isinstance(leaf, DistinctCount) else quoted(leaf_name(leaf))
     kept = source if condition is None else f"CASE WHEN {condition} THEN {source} END"
     func = "count(DISTINCT {})" if isinstance(leaf, DistinctCount) else "sum({})"
@@ -228,7 +251,7 @@ def final_aggregate(leaf: Leaf, condition: str | None = None, suffix: str = "")
 
 def to_sql(node: Node, suffix: str = "") -> str:
     """The measure as SQL text over the aggregated base columns."""
-    if isinstance(node, (CountRows, SumOf, DistinctCount)):
+    if isinstance(node, LEAF_TYPES):
         return quoted(leaf_name(node) + suffix)
     if isinstance(node, Minus):
         return blank_minus_sql(to_sql(node.left, suffix), to_sql(node.right, suffix))

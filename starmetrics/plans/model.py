@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from starmetrics.operators.facts import distinct_facts
 from starmetrics.operators.measures import (
     DistinctCount,
+    FactAggregate,
     Measure,
     MeasureSet,
     Node,
@@ -228,6 +229,12 @@ class StarModel:
         fact_attr_cols = [a.column for a in attributes if a.table == self.fact]
         distinct_cols = [leaf.column for leaf in leafs if isinstance(leaf, DistinctCount)]
         amount_cols = [leaf.column for leaf in leafs if hasattr(leaf, "column")]
+        row_level = [leaf for leaf in leafs if isinstance(leaf, FactAggregate)]
+        if row_level:
+            # A non-additive expression needs the facts themselves: keep them at
+            # the fact level (one group per id) with the columns it reads.
+            distinct_cols = [self.id_column] + distinct_cols + [c for leaf in row_level for c in leaf.columns]
+            amount_cols += [c for leaf in row_level for c in leaf.columns]
         stored = self.restricted_fact()
         for t, predicate in filters:
             stored = stored.where(predicate) if t == self.fact else self._semi_join(stored, t, predicate)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmetrics.operators.audit import date_table_check, dimension_key_stats
-from starmetrics.operators.measures import Measure, MeasureError, MeasureSet
+from starmetrics.operators.measures import Divide, Measure, MeasureError, MeasureSet, Ref
 from starmetrics.plans.timecalc import TIME_ITEMS, evaluate_time
 from tests.star_builder import EDGE_FACTS, dimensions, edge_model
 
@@ -136,3 +136,18 @@ def test_hot_area_holding_a_third_of_facts(spark):
         expected[geo] = (n + 1, s + sales)
     assert got == expected
     assert got[12][0] >= len(rows) // 3
+
+
+def test_expression_measure_is_evaluated_over_facts(spark):
+    from starmetrics.operators.measures import FactAggregate
+
+    # Made-up facts with copies: the expression must see each fact once.
+    rows = EDGE_FACTS + [EDGE_FACTS[0]]
+    model = edge_model(spark, rows)
+    widest = Measure("Widest", FactAggregate("max(Sales) - min(Sales)", ("Sales",)))
+    spread = Measure("SpreadShare", Divide(Ref("Widest"), Ref("Sales"), None))
+    got = {r.Country: r for r in model.evaluate([widest, spread, "Orders"], by=["Country"]).collect()}
+    assert (got["North"].Widest, got["North"].Orders) == (200 - 0, 6)
+    assert got["South"].Widest == 800 - 300
+    assert got["South"].SpreadShare == pytest.approx(500 / 1500)
+    assert got[None].Widest == 0
