@@ -563,3 +563,57 @@ FIELD_PARAMETER_TIME_ITEMS_SQL = (
         for i, m in enumerate(PICKED_MEASURES, start=1)
     )
 )
+
+
+def hierarchy_time_items(spark: SparkSession, root: str) -> DataFrame:
+    """The Calendar hierarchy (Year > Month > Date) under time items.
+
+    Levels: 0 per day, 1 per month, 2 per year, 3 over all calendar days.
+    Each cell's sets anchor on its own last day: a year's YTD is the year, the
+    total's YTD is the last calendar year.  Only facts with a calendar day
+    belong to a date set.
+    """
+    model = load_model(spark, root)
+    wide = evaluate_time(
+        model, ["Sales", ("Profit Margin", "ProfitMargin")], ["Current", "YTD", "PY", "YOY"],
+        cells=["Year", "Month", "Date"], rollup=True,
+    )
+    return wide.select(
+        "Year", "Month", "Date", F.col("level").cast("int"),
+        *[F.col(f"`Sales|{i}`").cast("bigint").alias(f"Sales{i}") for i in ["Current", "YTD", "PY", "YOY"]],
+        F.col("`ProfitMargin|Current`").alias("ProfitMarginCurrent"),
+        F.col("`ProfitMargin|YTD`").alias("ProfitMarginYTD"),
+    )
+
+
+def _level_cells_sql() -> str:
+    py_lo = "(min(\"Date\") - INTERVAL 1 YEAR)::DATE"
+    py_hi = "last_day((max(\"Date\") - INTERVAL 1 YEAR)::DATE)"
+    return f"""
+  SELECT "Year", "Month", "Date", 0 AS level, "Date" AS lo, "Date" AS hi,
+         ("Date" - INTERVAL 1 YEAR)::DATE AS plo, ("Date" - INTERVAL 1 YEAR)::DATE AS phi FROM calendar_days
+  UNION ALL SELECT "Year", "Month", NULL, 1, min("Date"), max("Date"), {py_lo}, {py_hi} FROM calendar_days GROUP BY 1, 2
+  UNION ALL SELECT "Year", NULL, NULL, 2, min("Date"), max("Date"), {py_lo}, {py_hi} FROM calendar_days GROUP BY 1
+  UNION ALL SELECT NULL, NULL, NULL, 3, min("Date"), max("Date"), {py_lo}, {py_hi} FROM calendar_days"""
+
+
+HIERARCHY_TIME_ITEMS_SQL = f"""
+WITH {_DAILY},
+c AS ({_level_cells_sql()}),
+x AS (
+  SELECT c."Year", c."Month", c."Date", c.level,
+         (SELECT sum(s) FROM d WHERE day BETWEEN c.lo AND c.hi) AS cs,
+         (SELECT sum(k) FROM d WHERE day BETWEEN c.lo AND c.hi) AS ck,
+         (SELECT count(*) FROM d WHERE day BETWEEN c.lo AND c.hi) AS cn,
+         (SELECT sum(s) FROM d WHERE day BETWEEN date_trunc('year', c.hi)::DATE AND c.hi) AS ys,
+         (SELECT sum(k) FROM d WHERE day BETWEEN date_trunc('year', c.hi)::DATE AND c.hi) AS yk,
+         (SELECT count(*) FROM d WHERE day BETWEEN date_trunc('year', c.hi)::DATE AND c.hi) AS yn,
+         (SELECT sum(s) FROM d WHERE day BETWEEN c.plo AND c.phi) AS ps,
+         (SELECT count(*) FROM d WHERE day BETWEEN c.plo AND c.phi) AS pn
+  FROM c)
+SELECT "Year", "Month", "Date", level,
+       cs::BIGINT AS SalesCurrent, ys::BIGINT AS SalesYTD, ps::BIGINT AS SalesPY,
+       ({_minus("cs", "ps")})::BIGINT AS SalesYOY,
+       {_margin("cs", "ck")} AS ProfitMarginCurrent, {_margin("ys", "yk")} AS ProfitMarginYTD
+FROM x WHERE cn + yn + pn > 0
+"""

@@ -96,6 +96,7 @@ def evaluate_time(
     where: list = (),
     date_filter: Column | None = None,
     include_orphans: bool = False,
+    rollup: bool = False,
 ) -> DataFrame:
     """Wide result: cell columns, grouping attributes, then one column per
     (measure, item) named ``"<measure>|<item>"``.
@@ -104,6 +105,11 @@ def evaluate_time(
     calendar columns (empty for one cell over all visible days).
     ``date_filter`` is a predicate on calendar columns that picks the visible
     days; date sets replace it, other filters in ``where`` stay.
+
+    With ``rollup`` the cell columns form a drill path (for example Year,
+    Month, Date): every prefix of it is a level of cells, down to one cell for
+    all visible days, and a ``level`` column counts the dropped columns.  All
+    levels share one pass over the facts.
     """
     known = dict(ITEMS_BY_NAME)
     wanted = [item(i) if isinstance(i, str) else i for i in items]
@@ -123,9 +129,26 @@ def evaluate_time(
     calendar = model.tables[date_table]
 
     cell_cols = [f"__c{i}" for i in range(len(cells))] if cells else ["__cell"]
-    cell_select = [F.col(c).alias(f"__c{i}") for i, c in enumerate(cells)] or [F.lit(0).alias("__cell")]
     visible_cal = calendar if date_filter is None else calendar.where(date_filter)
-    visible = visible_cal.select(*cell_select, F.col(model.date_column).alias("Date"))
+    if rollup:
+        cell_cols = cell_cols + ["__level"]
+        levels = []
+        for level in range(len(cells) + 1):
+            kept = len(cells) - level
+            levels.append(visible_cal.select(
+                *[
+                    (F.col(c) if i < kept else F.lit(None).cast(calendar.schema[c].dataType)).alias(f"__c{i}")
+                    for i, c in enumerate(cells)
+                ],
+                F.lit(level).alias("__level"),
+                F.col(model.date_column).alias("Date"),
+            ))
+        visible = levels[0]
+        for other in levels[1:]:
+            visible = visible.unionByName(other)
+    else:
+        cell_select = [F.col(c).alias(f"__c{i}") for i, c in enumerate(cells)] or [F.lit(0).alias("__cell")]
+        visible = visible_cal.select(*cell_select, F.col(model.date_column).alias("Date"))
     sets = DateSets()
     per_cell = sets.cells(visible, cell_cols)
     v = sets.visible()
@@ -142,7 +165,7 @@ def evaluate_time(
     daily = model.prepared(leafs, attrs, where, fact_keys=[fk], key_filters=key_filters)
     attr_cols = [f"__a{i}" for i in range(len(attrs))]
     current = next((it.name for it in set_items if it.name == "Current"), None)
-    if include_orphans and date_filter is None:
+    if include_orphans and date_filter is None and not rollup:
         # Without date filters every calendar day is in its own cell's Current
         # set, so the day-level rows that meet no date set are exactly the
         # facts without a calendar day: they form the null cell's Current.
@@ -162,8 +185,12 @@ def evaluate_time(
     wide = joined.groupBy(*cell_cols, *attr_cols).agg(*aggs)
 
     keys = [F.col(f"__c{i}").alias(c) for i, c in enumerate(cells or [])]
+    key_names = list(cells or [])
+    if rollup:
+        keys.append(F.col("__level").alias("level"))
+        key_names.append("level")
     keys += [F.col(c).alias(a.alias) for c, a in zip(attr_cols, attrs)]
-    key_names = list(cells or []) + [a.alias for a in attrs]
+    key_names += [a.alias for a in attrs]
     values = wide.select(
         *keys,
         *[

@@ -35,6 +35,7 @@ MORE = [
     (T.time_items_date_filter, T.TIME_ITEMS_DATE_FILTER_SQL),
     (T.time_items_weekly, T.TIME_ITEMS_WEEKLY_SQL),
     (T.field_parameter_time_items, T.FIELD_PARAMETER_TIME_ITEMS_SQL),
+    (T.hierarchy_time_items, T.HIERARCHY_TIME_ITEMS_SQL),
 ]
 
 
