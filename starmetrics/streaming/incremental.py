@@ -15,12 +15,15 @@ restarts:
 
 Each micro-batch appends the changed keys with their new totals under
 ``state/keys/batch=<id>``; a batch that is re-run after a stop rewrites its own
-folder only.  ``summary`` takes each key's latest totals and joins the small
-dimensions, so the final answer equals the batch summary over all rows.
+folder only.  ``compact`` folds all batches so far into one snapshot that
+later reads start from.  ``summary`` takes each key's latest totals and joins
+the small dimensions, so the final answer equals the batch summary over all
+rows.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,23 +70,55 @@ def start(
     return writer.start()
 
 
-def run_until_caught_up(spark: SparkSession, landing: str, state: str, **options) -> None:
-    """Process every file landed so far, then stop."""
+def run_until_caught_up(spark: SparkSession, landing: str, state: str, compact_after: bool = False, **options) -> None:
+    """Process every file landed so far, then stop (and optionally compact)."""
     query = start(spark, landing, state, available_now=True, **options)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if compact_after:
+        compact(spark, state)
+
+
+def _compacted_upto(spark: SparkSession, state: str) -> int | None:
+    """Latest batch covered by a compacted snapshot, if any."""
+    try:
+        snapshots = spark.read.parquet(f"{state}/compacted")
+    except AnalysisException:
+        return None
+    return snapshots.agg(F.max("upto")).collect()[0][0]
 
 
 def latest_keys(spark: SparkSession, state: str) -> DataFrame:
-    """Each fact key's totals as of the latest batch that changed it."""
+    """Each fact key's totals as of the latest batch that changed it.
+
+    Reads the newest compacted snapshot, if any, plus the batches after it
+    (the batch folders are partitions, so older ones are pruned).
+    """
+    upto = _compacted_upto(spark, state)
     stored = spark.read.parquet(f"{state}/keys")
+    if upto is not None:
+        base = spark.read.parquet(f"{state}/compacted").where(F.col("upto") == upto)
+        stored = stored.where(F.col("batch") > upto).unionByName(
+            base.select(*KEYS, "rows", "sales", "costs", F.col("upto").alias("batch"))
+        )
     latest = stored.groupBy(*KEYS).agg(
         F.max_by(F.struct("rows", "sales", "costs"), F.col("batch")).alias("v")
     )
     return latest.select(*KEYS, "v.rows", "v.sales", "v.costs")
 
 
+def compact(spark: SparkSession, state: str) -> int:
+    """Write every key's latest totals as one snapshot; returns the batch it covers.
+
+    Later reads start from the snapshot and skip the batch folders it covers,
+    so reading stays proportional to the keys, not to the number of batches.
+    """
+    upto = spark.read.parquet(f"{state}/keys").agg(F.max("batch")).collect()[0][0]
+    latest_keys(spark, state).write.mode("overwrite").parquet(f"{state}/compacted/upto={upto}")
+    return upto
+
+
 def summary(spark: SparkSession, state: str, calendar: DataFrame, geo: DataFrame, product: DataFrame) -> DataFrame:
     """Orders, Sales, Costs, Profit and Profit Margin per year, country and category."""
     keys = latest_keys(spark, state)

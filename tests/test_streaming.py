@@ -21,7 +21,7 @@ def test_incremental_summary_matches_batch_after_restarts(spark, odd):
     ]
     for i, chunk in enumerate(chunks):
         chunk.write.parquet(f"{work}/landing/chunk={i}")
-        incremental.run_until_caught_up(spark, f"{work}/landing/chunk=*", f"{work}/state")
+        incremental.run_until_caught_up(spark, f"{work}/landing/chunk=*", f"{work}/state", compact_after=(i == 1))
     got = incremental.summary(
         spark, f"{work}/state", read_table(spark, odd, "calendar_days"), read_table(spark, odd, "geo_areas"),
         read_table(spark, odd, "product_categories"),
