@@ -182,12 +182,29 @@ def with_order_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn("order_year", F.year(day)).withColumn("order_month", F.month(day))
 
 
-def sink_partitioned_fact(spark: SparkSession, root: str, target: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Write the fact partitioned by order year and month; rows per partition read back."""
+def sink_partitioned_fact(
+    spark: SparkSession,
+    root: str,
+    target: str | None = None,
+    fmt: str = "parquet",
+    files_per_partition: int | None = None,
+) -> DataFrame:
+    """Write the fact partitioned by order year and month; rows per partition read back.
+
+    By default every task sorts its rows by the partition columns and writes
+    each partition's file in turn, without a shuffle.  With
+    ``files_per_partition`` the rows are first spread by (year, month, a hash
+    of the id) so each month lands in about that many files, whatever the
+    number of input tasks; no month is ever sent to a single task.
+    """
     target = target or new_work_folder(spark, "partitioned_fact")
     path = f"{target}/Tables/order_facts"
-    fact = read_table(spark, root, "order_facts")
-    write_path(with_order_month(fact), path, fmt=fmt, mode="errorifexists", partition_by=["order_year", "order_month"])
+    fact = with_order_month(read_table(spark, root, "order_facts"))
+    if files_per_partition:
+        spread = F.pmod(F.xxhash64("id"), F.lit(files_per_partition))
+        fact = fact.repartition("order_year", "order_month", spread)
+    fact = fact.sortWithinPartitions("order_year", "order_month")
+    write_path(fact, path, fmt=fmt, mode="errorifexists", partition_by=["order_year", "order_month"])
     back = read_path(spark, path, fmt)
     return back.groupBy("order_year", "order_month").agg(F.count(F.lit(1)).alias("rows")).select(
         F.col("order_year").cast("int"), F.col("order_month").cast("int"), "rows"

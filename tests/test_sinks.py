@@ -91,3 +91,10 @@ def test_refresh_sees_appended_rows(spark, odd, folder):
     second = {r.table_name: r.row_count for r in refresh_derived(spark, root, target=f"{folder}/d").collect()}
     assert second["daily_summary"] == first["daily_summary"] + 1
     assert set(second) == {"daily_summary", "xTables", "xColumns", "xRelationships", "xMeasures"}
+
+
+def test_partitioned_fact_spread_over_a_few_files_per_month(spark, odd, folder):
+    parts = storage.sink_partitioned_fact(spark, odd, target=folder, files_per_partition=2).collect()
+    assert sum(r.rows for r in parts) == read_table(spark, odd, "order_facts").count()
+    month = os.path.join(folder, "Tables", "order_facts", "order_year=2021", "order_month=2")
+    assert 1 <= len([f for f in os.listdir(month) if f.endswith(".parquet")]) <= 2
