@@ -148,7 +148,11 @@ def unknown_member(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _audit_rows(model: StarModel, declarations: list[dict]) -> DataFrame:
-    """One row per declared relationship with its key audit, in one fact pass."""
+    """One row per declared relationship with its key audit, in one fact pass.
+
+    Fact-side counts come from one aggregation over the key-level facts; the
+    dimensions' key counts are small per-link rows joined on the link index.
+    """
     links = []
     for r in declarations:
         dim = model.table_name(r["to_table"])
@@ -157,21 +161,25 @@ def _audit_rows(model: StarModel, declarations: list[dict]) -> DataFrame:
     facts = model.facts(list(dict.fromkeys(fk for fk, _, _ in links)))
     per_keys = facts.groupBy(*dict.fromkeys(fk for fk, _, _ in links)).agg(F.count(F.lit(1)).alias("__facts"))
     stats = fact_key_stats(mark_dimension_keys(per_keys, links), links)
-    entries = []
-    for i, (r, (_, dim, key)) in enumerate(zip(declarations, links)):
-        dim_stats = dimension_key_stats(dim, key)
-        entries.append(F.struct(
+    entries = [
+        F.struct(
+            F.lit(i).alias("__link"),
             *[F.lit(r[c]).cast("string").alias(c) for c in [
                 "from_table", "from_column", "to_table", "to_column", "from_cardinality", "to_cardinality",
                 "cross_filter"]],
             F.lit(r["is_active"]).cast("boolean").alias("is_active"),
-            dim_stats.select("duplicate_keys").scalar().alias("duplicate_keys"),
-            dim_stats.select("null_dimension_keys").scalar().alias("null_dimension_keys"),
             F.col(f"null_fact_keys_{i}").alias("null_fact_keys"),
             F.col(f"orphan_facts_{i}").alias("orphan_facts"),
             F.col(f"orphan_keys_{i}").alias("orphan_keys"),
-        ))
-    out = stats.select(F.inline(F.array(*entries)))
+        )
+        for i, r in enumerate(declarations)
+    ]
+    fact_rows = stats.select(F.inline(F.array(*entries)))
+    dim_rows = reduce(
+        lambda a, b: a.unionByName(b),
+        [dimension_key_stats(dim, key).withColumn("__link", F.lit(i)) for i, (_, dim, key) in enumerate(links)],
+    )
+    out = fact_rows.join(dim_rows, "__link").drop("__link")
     return out.withColumn("is_valid", (F.col("duplicate_keys") == 0) & (F.col("null_dimension_keys") == 0))
 
 
