@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmetrics.operators.measures import Measure, MeasureSet
 from starmetrics.plans.model import ColumnSetting, Relationship, StarModel, TableInfo
@@ -139,3 +140,48 @@ def sample_model(tables: dict[str, DataFrame], restrictions: dict | None = None)
         dict(tables), "order_facts", list(SAMPLE_RELATIONSHIPS), MeasureSet(SAMPLE_MEASURES),
         list(SAMPLE_TABLES), restrictions=restrictions or {},
     )
+
+
+# Stored names of a star written by ``build_star`` and the model names they take.
+BUILT_STAR_NAMES = {
+    "date": "Date",
+    "sales_1": "Sales",
+    "geo": "Geo",
+    "product": "Product",
+    "measuregroup": "Pick a measure",
+}
+
+
+def load_built_star(
+    spark: SparkSession, target: str | None = None, database: str | None = None, fact: str = "sales_1"
+) -> StarModel:
+    """The sales model over a star written by ``build_star``.
+
+    Tables are read from ``target/Tables/<name>`` or, with ``database``, from
+    the catalog; ``fact`` picks which generated fact table the model uses.
+    """
+    from starmetrics.sources.star import (
+        CALENDAR_SCHEMA,
+        GEO_SCHEMA,
+        MEASURE_HOST_SCHEMA,
+        PRODUCT_SCHEMA,
+    )
+
+    fact_schema = T.StructType([f for f in STAR_SCHEMAS["order_facts"].fields if f.name != "loaded_at"])
+    schemas = {"date": CALENDAR_SCHEMA, "geo": GEO_SCHEMA, "product": PRODUCT_SCHEMA,
+               "measuregroup": MEASURE_HOST_SCHEMA, fact: fact_schema}
+    tables = {}
+    for name, schema in schemas.items():
+        if database is not None:
+            df = spark.table(f"`{database}`.`{name}`")
+        else:
+            df = spark.read.schema(schema).parquet(f"{target}/Tables/{name}")
+        tables[name] = df.select(*[f.name for f in schema.fields])
+    relationships = [
+        Relationship(fact, "DateID", "date", "DateID"),
+        Relationship(fact, "GeoID", "geo", "GeoID"),
+        Relationship(fact, "ProductCategoryID", "product", "ProductCategoryID"),
+    ]
+    kinds = {"date": "dimension", "geo": "dimension", "product": "dimension", "measuregroup": "measure host"}
+    infos = [TableInfo(n, BUILT_STAR_NAMES.get(n, "Sales"), kinds.get(n, "fact")) for n in schemas]
+    return StarModel(tables, fact, relationships, MeasureSet(SAMPLE_MEASURES), infos, date_table="date")

@@ -209,3 +209,19 @@ def sink_partitioned_fact(
     return back.groupBy("order_year", "order_month").agg(F.count(F.lit(1)).alias("rows")).select(
         F.col("order_year").cast("int"), F.col("order_month").cast("int"), "rows"
     )
+
+
+def built_star_summary(spark: SparkSession, root: str, rows: int | None = None, seed: int = 42) -> DataFrame:
+    """Generate the star into a fresh folder, bind the model to it and summarize it.
+
+    The generated fact takes the stored fact's row count by default, so the
+    work grows with the stored star.  Returns Orders, Sales, Costs, Profit and
+    Profit Margin per year, country and category of the generated star.
+    """
+    from starmetrics.plans.sales import load_built_star
+    from starmetrics.plans.summaries import SUMMARY_MEASURES
+
+    target = new_work_folder(spark, "built_star")
+    build_star(spark, root, rows=rows, seed=seed, target=target).collect()
+    model = load_built_star(spark, target=target)
+    return model.evaluate(SUMMARY_MEASURES, by=["Year", "Country", "ProductCategory"])

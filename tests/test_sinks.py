@@ -98,3 +98,25 @@ def test_partitioned_fact_spread_over_a_few_files_per_month(spark, odd, folder):
     assert sum(r.rows for r in parts) == read_table(spark, odd, "order_facts").count()
     month = os.path.join(folder, "Tables", "order_facts", "order_year=2021", "order_month=2")
     assert 1 <= len([f for f in os.listdir(month) if f.endswith(".parquet")]) <= 2
+
+
+def test_model_over_a_built_star(spark, odd, folder):
+    import duckdb
+
+    from starmetrics.plans.sales import load_built_star
+    from starmetrics.plans.summaries import SUMMARY_MEASURES
+
+    storage.build_star(spark, odd, rows=3000, target=folder).collect()
+    model = load_built_star(spark, target=folder)
+    got = model.evaluate(SUMMARY_MEASURES, by=["Year", "Country"]).collect()
+    assert sum(r.Orders for r in got) == 3000
+    assert all(r.Year is not None and r.Country is not None for r in got)
+    con = duckdb.connect()
+    want = dict(con.sql(
+        f"SELECT d.Year, sum(s.Sales) FROM read_parquet('{folder}/Tables/sales_1/*.parquet') s "
+        f"JOIN read_parquet('{folder}/Tables/date/*.parquet') d USING (DateID) GROUP BY 1"
+    ).fetchall())
+    years = {}
+    for r in got:
+        years[r.Year] = years.get(r.Year, 0) + r.Sales
+    assert years == want
