@@ -9,12 +9,5 @@ for a broadcast explicitly first checks the side's row count against a bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 # Largest number of rows of a side that is broadcast on request.
 BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; reads no more than rows + 1."""
-    return df.limit(rows + 1).count() <= rows

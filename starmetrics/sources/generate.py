@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmetrics.functions.dates import calendar_columns
-from starmetrics.operators.joins import BROADCAST_ROW_LIMIT, has_at_most
+from starmetrics.operators.joins import BROADCAST_ROW_LIMIT
 
 FACT_COLUMNS = ["id", "ProductCategoryID", "GeoID", "DateID", "Sales", "Costs"]
 
@@ -26,7 +26,8 @@ def date_spine(spark: SparkSession, start: str | date, end: str | date) -> DataF
     first = date.fromisoformat(str(start))
     last = date.fromisoformat(str(end))
     days = (last - first).days + 1
-    return spark.range(0, days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("Date"))
+    # The span is fixed by its two ends, so one partition holds it.
+    return spark.range(0, days, 1, 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("Date"))
 
 
 def calendar_table(spark: SparkSession, start: str | date, end: str | date) -> DataFrame:
@@ -52,20 +53,21 @@ def hashed_draw(seed: int, salt: int, column: str, size: Column | int) -> Column
 def indexed_keys(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Distinct keys numbered ``0 .. k-1`` in key order, and ``k``.
 
-    A bounded key set is numbered by a window; a larger one by
-    ``zipWithIndex`` over the sorted keys, which needs no single partition.
+    A key set within the broadcast bound is numbered by a window and marked
+    for broadcast; a larger one is numbered by ``zipWithIndex`` over the
+    sorted keys, which needs no single partition.
     """
     distinct = keys.select(F.col(key).alias("__key")).where(F.col("__key").isNotNull()).distinct()
-    if has_at_most(distinct, BROADCAST_ROW_LIMIT):
+    k = distinct.count()
+    if k <= BROADCAST_ROW_LIMIT:
         numbered = distinct.select("__key", (F.row_number().over(Window.orderBy("__key")) - 1).alias("__idx"))
-        return F.broadcast(numbered), numbered.count()
-    ordered = distinct.orderBy("__key")
+        return F.broadcast(numbered), k
     spark = distinct.sparkSession
-    rdd = ordered.rdd.zipWithIndex().map(lambda kv: (kv[0][0], kv[1]))
+    rdd = distinct.orderBy("__key").rdd.zipWithIndex().map(lambda kv: (kv[0][0], kv[1]))
     numbered = spark.createDataFrame(rdd, T.StructType([
         T.StructField("__key", distinct.schema["__key"].dataType), T.StructField("__idx", T.LongType()),
     ]))
-    return numbered, numbered.count()
+    return numbered, k
 
 
 def generate_fact(
