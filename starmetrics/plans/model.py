@@ -94,7 +94,8 @@ class StarModel:
 
     ``tables`` maps stored names to DataFrames.  ``restrictions`` maps a
     dimension's stored name to a row predicate that always applies (no filter
-    override lifts it).
+    override lifts it).  ``unique_facts`` declares that the fact holds one row
+    per id (a cleaned fact), so queries skip the de-duplication shuffle.
     """
 
     tables: dict[str, DataFrame]
@@ -106,6 +107,7 @@ class StarModel:
     date_table: str = "calendar_days"
     date_column: str = "Date"
     id_column: str = "id"
+    unique_facts: bool = False
     restrictions: dict[str, Column] = field(default_factory=dict)
 
     # ----------------------------------------------------------------- names
@@ -201,7 +203,13 @@ class StarModel:
 
     def facts(self, columns: list[str]) -> DataFrame:
         """Distinct facts (restrictions applied) with the given fact columns."""
-        return distinct_facts(self.restricted_fact(), columns, self.id_column)
+        return self._unique(self.restricted_fact(), columns)
+
+    def _unique(self, stored: DataFrame, columns: list[str]) -> DataFrame:
+        if self.unique_facts:
+            keep = [self.id_column] + [c for c in dict.fromkeys(columns) if c != self.id_column]
+            return stored.select(*keep)
+        return distinct_facts(stored, columns, self.id_column)
 
     def prepared(
         self,
@@ -242,7 +250,7 @@ class StarModel:
             k = keys.columns[0]
             stored = stored.join(keys, stored[self.column_name(self.fact, column)] == keys[k], "left_semi")
         needed = list(fact_keys) + list(fks.values()) + fact_attr_cols + amount_cols
-        facts = distinct_facts(stored, needed, self.id_column)
+        facts = self._unique(stored, needed)
 
         group_keys = list(dict.fromkeys(list(fact_keys) + list(fks.values()) + fact_attr_cols + distinct_cols))
         partials = [partial_aggregate(leaf) for leaf in dict.fromkeys(leafs) if is_additive(leaf)]

@@ -128,10 +128,20 @@ def load_model(
     root: str,
     path_template: str = DEFAULT_TEMPLATE,
     restrictions: dict | None = None,
+    clean_fact: str | None = None,
 ) -> StarModel:
-    """Read the star under ``root`` and build its model from the declaration tables."""
+    """Read the star under ``root`` and build its model from the declaration tables.
+
+    With ``clean_fact`` (a folder written by ``storage.write_clean_fact``) the
+    model reads that de-duplicated, month-partitioned fact instead of the
+    landed one and skips de-duplication in every query.
+    """
     tables = {n: read_table(spark, root, n, path_template=path_template) for n in DATA_TABLES}
-    return model_from_declarations(tables, read_declarations(spark, root, path_template), restrictions)
+    if clean_fact is not None:
+        tables["order_facts"] = spark.read.parquet(clean_fact).select(*STAR_SCHEMAS["order_facts"].fieldNames())
+    model = model_from_declarations(tables, read_declarations(spark, root, path_template), restrictions)
+    model.unique_facts = clean_fact is not None
+    return model
 
 
 def sample_model(tables: dict[str, DataFrame], restrictions: dict | None = None) -> StarModel:

@@ -225,3 +225,37 @@ def built_star_summary(spark: SparkSession, root: str, rows: int | None = None,
     build_star(spark, root, rows=rows, seed=seed, target=target).collect()
     model = load_built_star(spark, target=target)
     return model.evaluate(SUMMARY_MEASURES, by=["Year", "Country", "ProductCategory"])
+
+
+def write_clean_fact(
+    spark: SparkSession, root: str, target: str | None = None, files_per_partition: int | None = None
+) -> str:
+    """Write the landed fact once, one row per id, partitioned by order month.
+
+    Re-delivered copies are identical rows, so a ``distinct`` removes them;
+    this is the one de-duplication shuffle that queries over the cleaned fact
+    (``load_model(..., clean_fact=path)``) no longer pay.  Returns the folder.
+    """
+    target = target or new_work_folder(spark, "clean_fact")
+    path = f"{target}/Tables/order_facts"
+    fact = with_order_month(read_table(spark, root, "order_facts").distinct())
+    if files_per_partition:
+        fact = fact.repartition("order_year", "order_month", F.pmod(F.xxhash64("id"), F.lit(files_per_partition)))
+    fact = fact.sortWithinPartitions("order_year", "order_month", "DateID")
+    write_path(fact, path, mode="errorifexists", partition_by=["order_year", "order_month"])
+    return path
+
+
+def clean_fact_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The year, country and category summary computed over a cleaned fact.
+
+    Writes the cleaned fact into a fresh folder, then evaluates the summary
+    without a de-duplication shuffle; the result equals the summary over the
+    landed fact.
+    """
+    from starmetrics.plans.sales import load_model
+    from starmetrics.plans.summaries import SUMMARY_MEASURES
+
+    path = write_clean_fact(spark, root)
+    model = load_model(spark, root, clean_fact=path)
+    return model.evaluate(SUMMARY_MEASURES, by=["Year", "Country", "ProductCategory"])

@@ -120,3 +120,23 @@ def test_model_over_a_built_star(spark, odd, folder):
     for r in got:
         years[r.Year] = years.get(r.Year, 0) + r.Sales
     assert years == want
+
+
+def test_clean_fact_gives_the_same_answers_without_dedup_shuffle(spark, odd, folder):
+    from starmetrics.plans.sales import load_model
+    from starmetrics.plans.summaries import SUMMARY_MEASURES
+    from starmetrics.plans.timecalc import evaluate_time
+    from tests.conftest import rows_of
+
+    path = storage.write_clean_fact(spark, odd, target=folder)
+    raw = load_model(spark, odd)
+    clean = load_model(spark, odd, clean_fact=path)
+    assert spark.read.parquet(path).count() == read_table(spark, odd, "order_facts").select("id").distinct().count()
+    by = ["Year", "Country", "ProductCategory"]
+    assert rows_of(clean.evaluate(SUMMARY_MEASURES, by=by)) == rows_of(raw.evaluate(SUMMARY_MEASURES, by=by))
+    items = ["Current", "YTD", "PY", "YOY"]
+    assert rows_of(evaluate_time(clean, ["Sales"], items, cells=["Monthly"], include_orphans=True)) == rows_of(
+        evaluate_time(raw, ["Sales"], items, cells=["Monthly"], include_orphans=True)
+    )
+    plan = clean.evaluate(SUMMARY_MEASURES, by=by)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id" not in plan and "id#" not in plan.split("FileScan")[0]
