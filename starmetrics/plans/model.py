@@ -96,6 +96,9 @@ class StarModel:
     dimension's stored name to a row predicate that always applies (no filter
     override lifts it).  ``unique_facts`` declares that the fact holds one row
     per id (a cleaned fact), so queries skip the de-duplication shuffle.
+    ``fact_partitions`` maps partition columns of the stored fact to functions
+    of the day-key column that compute them; a query that restricts days also
+    restricts those columns, so whole partitions are pruned at the scan.
     """
 
     tables: dict[str, DataFrame]
@@ -108,6 +111,7 @@ class StarModel:
     date_column: str = "Date"
     id_column: str = "id"
     unique_facts: bool = False
+    fact_partitions: dict = field(default_factory=dict)
     restrictions: dict[str, Column] = field(default_factory=dict)
 
     # ----------------------------------------------------------------- names
@@ -201,6 +205,13 @@ class StarModel:
         keys = self.tables[dim].where(predicate).select(F.col(key).alias("__filter_key"))
         return facts.join(keys, facts[fk] == keys["__filter_key"], "left_semi")
 
+    def _is_date_key(self, column: str) -> bool:
+        try:
+            rel = self.relationship_to(self.table_name(self.date_table))
+        except ModelError:
+            return False
+        return normalize(column) == normalize(rel.from_column)
+
     def facts(self, columns: list[str]) -> DataFrame:
         """Distinct facts (restrictions applied) with the given fact columns."""
         return self._unique(self.restricted_fact(), columns)
@@ -246,9 +257,22 @@ class StarModel:
         stored = self.restricted_fact()
         for t, predicate in filters:
             stored = stored.where(predicate) if t == self.fact else self._semi_join(stored, t, predicate)
+        day_sets = [keys for column, keys in key_filters if self._is_date_key(column)]
         for column, keys in key_filters:
             k = keys.columns[0]
             stored = stored.join(keys, stored[self.column_name(self.fact, column)] == keys[k], "left_semi")
+        if self.fact_partitions:
+            date_table = self.table_name(self.date_table)
+            key = self.column_name(date_table, self.relationship_to(date_table).to_column)
+            day_sets += [
+                self.tables[date_table].where(p).select(F.col(key).alias("__day"))
+                for t, p in filters
+                if t == date_table
+            ]
+            for days in day_sets:
+                day = F.col(days.columns[0])
+                parts = days.select(*[f(day).alias(c) for c, f in self.fact_partitions.items()]).distinct()
+                stored = stored.join(parts, list(self.fact_partitions), "left_semi")
         needed = list(fact_keys) + list(fks.values()) + fact_attr_cols + amount_cols
         facts = self._unique(stored, needed)
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmetrics.functions.dates import date_from_key
 from starmetrics.operators.measures import Measure, MeasureSet
 from starmetrics.plans.model import ColumnSetting, Relationship, StarModel, TableInfo
 from starmetrics.sources.star import DATA_TABLES, DECLARATION_TABLES, DEFAULT_TEMPLATE, STAR_SCHEMAS, read_table
@@ -138,12 +139,23 @@ def load_model(
     """
     tables = {n: read_table(spark, root, n, path_template=path_template) for n in DATA_TABLES}
     if clean_fact is not None:
-        tables["order_facts"] = spark.read.parquet(clean_fact).select(*STAR_SCHEMAS["order_facts"].fieldNames())
+        tables["order_facts"] = spark.read.parquet(clean_fact).select(
+            *STAR_SCHEMAS["order_facts"].fieldNames(), *ORDER_MONTH_PARTITIONS
+        )
     model = model_from_declarations(tables, read_declarations(spark, root, path_template), restrictions)
-    model.unique_facts = clean_fact is not None
+    if clean_fact is not None:
+        model.unique_facts = True
+        model.fact_partitions = dict(ORDER_MONTH_PARTITIONS)
     return model
 
 
+# Partition columns of a cleaned fact, as functions of its day key.
+ORDER_MONTH_PARTITIONS = {
+    "order_year": lambda key: F.year(date_from_key(key)),
+    "order_month": lambda key: F.month(date_from_key(key)),
+}
+
+
 def sample_model(tables: dict[str, DataFrame], restrictions: dict | None = None) -> StarModel:
     """The sales model declared in Python over stored tables named as in the star."""
     return StarModel(

@@ -178,8 +178,9 @@ def sink_table_roundtrip(
 
 def with_order_month(fact: DataFrame) -> DataFrame:
     """Partition columns ``order_year`` and ``order_month`` from a valid day key, else null."""
-    day = date_from_key(F.col("DateID"))
-    return fact.withColumn("order_year", F.year(day)).withColumn("order_month", F.month(day))
+    from starmetrics.plans.sales import ORDER_MONTH_PARTITIONS
+
+    return fact.withColumns({c: f(F.col("DateID")) for c, f in ORDER_MONTH_PARTITIONS.items()})
 
 
 def sink_partitioned_fact(

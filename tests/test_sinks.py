@@ -140,3 +140,23 @@ def test_clean_fact_gives_the_same_answers_without_dedup_shuffle(spark, odd, fol
     )
     plan = clean.evaluate(SUMMARY_MEASURES, by=by)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(id" not in plan and "id#" not in plan.split("FileScan")[0]
+
+
+def test_date_restricted_queries_prune_cleaned_fact_partitions(spark, odd, folder):
+    from pyspark.sql import functions as F
+
+    from starmetrics.plans.sales import load_model
+    from starmetrics.plans.timecalc import evaluate_time
+    from tests.conftest import rows_of
+
+    path = storage.write_clean_fact(spark, odd, target=folder)
+    raw, clean = load_model(spark, odd), load_model(spark, odd, clean_fact=path)
+    args = dict(cells=[], by=["Country"], date_filter=F.col("Year") == 2022)
+    pinned = evaluate_time(clean, ["Sales"], ["Current", "PY", "YOY"], **args)
+    assert rows_of(pinned) == rows_of(evaluate_time(raw, ["Sales"], ["Current", "PY", "YOY"], **args))
+    plan = pinned._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower()
+    where = [("Date", F.col("Year") == 2021)]
+    assert rows_of(clean.evaluate(["Orders"], by=["Country"], where=where)) == rows_of(
+        raw.evaluate(["Orders"], by=["Country"], where=where)
+    )
