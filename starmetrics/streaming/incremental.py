@@ -48,7 +48,9 @@ def start(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = reader.parquet(landing)
     if redelivery_window:
-        facts = rows.withWatermark("loaded_at", redelivery_window).dropDuplicatesWithinWatermark(["id"])
+        # Watermarks need a time-zone-aware timestamp; landing times are wall-clock.
+        timed_rows = rows.withColumn("__landed", F.col("loaded_at").cast("timestamp"))
+        facts = timed_rows.withWatermark("__landed", redelivery_window).dropDuplicatesWithinWatermark(["id"])
     else:
         facts = rows.dropDuplicates(["id"])
     per_key = facts.groupBy(*KEYS).agg(

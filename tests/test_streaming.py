@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from starmetrics.plans.summaries import star_summary
@@ -10,7 +12,8 @@ from starmetrics.streaming import incremental
 from tests.conftest import rows_of
 
 
-def test_incremental_summary_matches_batch_after_restarts(spark, odd):
+@pytest.mark.parametrize("window", [None, "30 days"])
+def test_incremental_summary_matches_batch_after_restarts(spark, odd, window):
     work = tempfile.mkdtemp(prefix="starmetrics-stream-")
     fact = read_table(spark, odd, "order_facts")
     # Landing chunks in arrival order; the last chunk re-delivers copies of early rows.
@@ -21,7 +24,9 @@ def test_incremental_summary_matches_batch_after_restarts(spark, odd):
     ]
     for i, chunk in enumerate(chunks):
         chunk.write.parquet(f"{work}/landing/chunk={i}")
-        incremental.run_until_caught_up(spark, f"{work}/landing/chunk=*", f"{work}/state", compact_after=(i == 1))
+        incremental.run_until_caught_up(
+            spark, f"{work}/landing/chunk=*", f"{work}/state", compact_after=(i == 1), redelivery_window=window
+        )
     got = incremental.summary(
         spark, f"{work}/state", read_table(spark, odd, "calendar_days"), read_table(spark, odd, "geo_areas"),
         read_table(spark, odd, "product_categories"),

@@ -37,3 +37,21 @@ def test_matches_sql_on_odd_tables(spark, odd, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
 def test_matches_sql_at_scale(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
+
+
+def test_grouped_evaluation_with_fact_and_dimension_filters(spark, odd):
+    from pyspark.sql import functions as F
+
+    df = S.grouped_evaluation(
+        spark, odd, measures=["Orders", ("Avg Sales Per Order", "AvgSales")], by=["Year", "ProductCategory"],
+        where=[("Sales", F.col("Sales") > 100), ("Geo", F.col("Country") == "Quellmark")],
+    )
+    sql = """
+    WITH f AS (SELECT DISTINCT id, ProductCategoryID, GeoID, DateID, Sales, Costs FROM order_facts)
+    SELECT c."Year", p.ProductCategory, count(*)::BIGINT AS Orders, sum(f.Sales) / count(*)::DOUBLE AS AvgSales
+    FROM f JOIN geo_areas g ON f.GeoID = g.GeoID AND g.Country = 'Quellmark'
+    LEFT JOIN calendar_days c ON f.DateID = c.DateID
+    LEFT JOIN product_categories p ON f.ProductCategoryID = p.ProductCategoryID
+    WHERE f.Sales > 100 GROUP BY 1, 2
+    """
+    assert_same(df, duck(odd), sql)
