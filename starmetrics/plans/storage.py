@@ -254,9 +254,6 @@ def clean_fact_summary(spark: SparkSession, root: str) -> DataFrame:
     without a de-duplication shuffle; the result equals the summary over the
     landed fact.
     """
-    from starmetrics.plans.sales import load_model
-    from starmetrics.plans.summaries import SUMMARY_MEASURES
+    from starmetrics.plans.summaries import star_summary
 
-    path = write_clean_fact(spark, root)
-    model = load_model(spark, root, clean_fact=path)
-    return model.evaluate(SUMMARY_MEASURES, by=["Year", "Country", "ProductCategory"])
+    return star_summary(spark, root, clean_fact=write_clean_fact(spark, root))

@@ -47,9 +47,13 @@ def _avg(numerator: str) -> str:
     return f"CASE WHEN count(*) = 0 THEN 0.0 ELSE ({numerator})::DOUBLE / count(*) END"
 
 
-def star_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Orders, Sales, Costs, Profit and Profit Margin per year, country and category."""
-    model = load_model(spark, root)
+def star_summary(spark: SparkSession, root: str, clean_fact: str | None = None) -> DataFrame:
+    """Orders, Sales, Costs, Profit and Profit Margin per year, country and category.
+
+    ``clean_fact`` optionally names a cleaned fact written by
+    ``storage.write_clean_fact``, read instead of the landed one.
+    """
+    model = load_model(spark, root, clean_fact=clean_fact)
     return model.evaluate(SUMMARY_MEASURES, by=["Year", "Country", "ProductCategory"])
 
 

@@ -193,9 +193,12 @@ FROM x
 """
 
 
-def time_all_items(spark: SparkSession, root: str) -> DataFrame:
-    """All eight measures under all nine time items per calendar month."""
-    model = load_model(spark, root)
+def time_all_items(spark: SparkSession, root: str, clean_fact: str | None = None) -> DataFrame:
+    """All eight measures under all nine time items per calendar month.
+
+    ``clean_fact`` optionally names a cleaned fact to read instead of the landed one.
+    """
+    model = load_model(spark, root, clean_fact=clean_fact)
     wide = evaluate_time(model, ALL_MEASURES, ALL_ITEMS, cells=["Monthly"], include_orphans=True)
     return to_long(wide, ["Monthly"], [alias for _, alias in ALL_MEASURES], ALL_ITEMS)
 
