@@ -267,11 +267,15 @@ def populate_model(spark: SparkSession, root: str) -> DataFrame:
     """Apply each declaration on its own and report which ones took effect.
 
     A failed declaration never stops the later ones; the returned statuses
-    say which declarations the model keeps.
+    say which declarations the model keeps.  The derived views are refreshed
+    once at the end.
     """
     model = load_model(spark, root)
     declarations = read_declarations(spark, root)
     findings = check_declarations(declarations, _schemas(model), model.fact)
+    from starmetrics.plans.derived import register_derived
+
+    register_derived(spark, model)
     schema = T.StructType([
         T.StructField("kind", T.StringType()), T.StructField("name", T.StringType()),
         T.StructField("status", T.StringType()),
