@@ -105,3 +105,45 @@ def test_load_star_fails_on_missing_column(spark, tmp_path, odd):
     )
     with pytest.raises(ValueError, match="missing column Monthly"):
         C.load_star(spark, str(root))
+
+
+def _copy_star(odd, root, replace: dict[str, str]):
+    """Copy the stored star, replacing some tables by the result of a DuckDB query."""
+    import shutil
+
+    con = duckdb.connect()
+    for name in ["model_tables", "model_columns", "model_measures", "model_relationships", "calendar_days",
+                 "product_categories", "geo_areas", "measure_hosts", "order_facts"]:
+        if name in replace:
+            sql = replace[name].format(src=f"'{odd}/{name}.parquet'")
+            con.execute(f"COPY ({sql}) TO '{root}/{name}.parquet' (FORMAT parquet)")
+        else:
+            shutil.copy(f"{odd}/{name}.parquet", root / f"{name}.parquet")
+
+
+def test_planted_defects_fail_validation_and_stop_publishing(spark, tmp_path, odd):
+    root = tmp_path / "star"
+    root.mkdir()
+    # Made-up defects: area 1 declared twice, and one calendar day missing.
+    _copy_star(odd, root, {
+        "geo_areas": "SELECT * FROM {src} UNION ALL SELECT * FROM {src} WHERE GeoID = 1",
+        "calendar_days": "SELECT * FROM {src} WHERE \"Date\" <> DATE '2020-06-15'",
+        "model_measures": "SELECT * FROM {src} UNION ALL SELECT 'Ghost', 'measure_hosts', 'sum(Discount)', "
+                          "'currency', NULL, 'Made up.', 9",
+    })
+    problems = {(r.issue, r.object): r["count"] for r in C.model_validation(spark, str(root)).collect()}
+    assert problems[("duplicate_key", "geo_areas.GeoID")] == 1
+    assert problems[("date_table", "calendar_days.Date")] == 1
+    assert problems[("unknown_name", "Ghost")] == 1
+    with pytest.raises(C.ModelValidationError):
+        C.create_model(spark, str(root))
+    statuses = {(r.kind, r.name): r.status for r in C.populate_model(spark, str(root)).collect()}
+    assert statuses[("measure", "Ghost")] == "error" and statuses[("measure", "Sales")] == "ok"
+
+
+def test_load_star_fails_on_type_mismatch(spark, tmp_path, odd):
+    root = tmp_path / "star"
+    root.mkdir()
+    _copy_star(odd, root, {"geo_areas": "SELECT GeoID::VARCHAR AS GeoID, StateOrTerritory, Country FROM {src}"})
+    with pytest.raises(ValueError, match="GeoID"):
+        C.load_star(spark, str(root))
