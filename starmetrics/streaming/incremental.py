@@ -33,6 +33,9 @@ from starmetrics.sources.star import FACT_SCHEMA
 
 KEYS = ["DateID", "GeoID", "ProductCategoryID"]
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(
     spark: SparkSession,
@@ -42,7 +45,14 @@ def start(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start (or resume, from ``state``) the stream over the files in ``landing``."""
+    """Start (or resume, from ``state``) the stream over the files in ``landing``.
+
+    Unless the session names a state store, the RocksDB store is used: the id
+    state can outgrow memory, and RocksDB keeps it on local disk with
+    checkpoints in the shared folder.
+    """
+    if spark.conf.get(STATE_STORE_SETTING, None) in (None, ""):
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
     reader = spark.readStream.schema(FACT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
