@@ -7,6 +7,7 @@ Spark computes from the stored tables.
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -183,11 +184,16 @@ def _audit_rows(model: StarModel, declarations: list[dict]) -> DataFrame:
     return out.withColumn("is_valid", (F.col("duplicate_keys") == 0) & (F.col("null_dimension_keys") == 0))
 
 
+def _relationship_rows(model: StarModel) -> list[dict]:
+    """The model's relationship declarations as rows."""
+    rows = model.declarations.get("model_relationships")
+    return rows if rows is not None else [asdict(r) for r in model.relationships]
+
+
 def relationship_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per declared relationship: repeated and null dimension keys, null and orphan fact keys."""
     model = load_model(spark, root)
-    decl = read_declarations(spark, root)["model_relationships"]
-    return _audit_rows(model, decl).select(
+    return _audit_rows(model, _relationship_rows(model)).select(
         "from_table", "from_column", "to_table", "to_column", "duplicate_keys", "null_dimension_keys",
         "null_fact_keys", "orphan_facts", "orphan_keys", "is_valid",
     )
@@ -195,9 +201,12 @@ def relationship_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def info_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Dictionary of relationships: declared ends and settings plus the key audit's counts."""
-    model = load_model(spark, root)
-    decl = read_declarations(spark, root)["model_relationships"]
-    return _audit_rows(model, decl).select(
+    return relationships_dictionary(load_model(spark, root))
+
+
+def relationships_dictionary(model: StarModel) -> DataFrame:
+    """Relationship dictionary of a model (see ``info_relationships``)."""
+    return _audit_rows(model, _relationship_rows(model)).select(
         "from_table", "from_column", "to_table", "to_column", "from_cardinality", "to_cardinality",
         "cross_filter", "is_active", "duplicate_keys", "null_fact_keys", "orphan_facts",
     )
@@ -233,7 +242,7 @@ def fact_quality_report(spark: SparkSession, root: str, lateness_days: int = 7)
 def model_validation(spark: SparkSession, root: str) -> DataFrame:
     """One row per problem of the model; no rows means valid."""
     model = load_model(spark, root)
-    declarations = read_declarations(spark, root)
+    declarations = model.declarations
     date = model.table_name(model.date_table)
     check = check_date_table(model.tables[date], model.date_column)
     frames = [
@@ -242,7 +251,7 @@ def model_validation(spark: SparkSession, root: str) -> DataFrame:
             (F.col("null_days") + F.col("missing_days") + F.col("repeated_days")).cast("bigint").alias("count"),
         )
     ]
-    for r in declarations["model_relationships"]:
+    for r in _relationship_rows(model):
         try:
             dim = model.table_name(r["to_table"])
             key = model.column_name(dim, r["to_column"])
@@ -271,8 +280,7 @@ def populate_model(spark: SparkSession, root: str) -> DataFrame:
     once at the end.
     """
     model = load_model(spark, root)
-    declarations = read_declarations(spark, root)
-    findings = check_declarations(declarations, _schemas(model), model.fact)
+    findings = check_declarations(model.declarations, _schemas(model), model.fact)
     from starmetrics.plans.derived import register_derived
 
     register_derived(spark, model)
@@ -286,7 +294,11 @@ def populate_model(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- dictionary
 def info_tables(spark: SparkSession, root: str) -> DataFrame:
     """Dictionary of tables: declared names, kind, description, stored and distinct rows."""
-    model = load_model(spark, root)
+    return tables_dictionary(load_model(spark, root))
+
+
+def tables_dictionary(model: StarModel) -> DataFrame:
+    """Table dictionary of a model (see ``info_tables``)."""
     frames = []
     for info in model.infos:
         counts = row_and_distinct_counts(model.tables[info.stored_name])
@@ -317,7 +329,11 @@ _ANNOTATION_TYPES = {"is_hidden": "boolean", "sort_by_column": "string", "format
 
 def info_columns(spark: SparkSession, root: str) -> DataFrame:
     """Dictionary of columns: type, display settings, null and distinct counts."""
-    model = load_model(spark, root)
+    return columns_dictionary(load_model(spark, root))
+
+
+def columns_dictionary(model: StarModel) -> DataFrame:
+    """Column dictionary of a model (see ``info_columns``)."""
     frames = []
     for info in model.infos:
         settings = _settings_by_column(model, info.stored_name)
@@ -334,19 +350,31 @@ def info_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def info_measures(spark: SparkSession, root: str) -> DataFrame:
     """Dictionary of measures: declaration plus the grand total over all facts."""
-    model = load_model(spark, root)
+    return measures_dictionary(load_model(spark, root))
+
+
+def measures_dictionary(model: StarModel) -> DataFrame:
+    """Measure dictionary of a model (see ``info_measures``).
+
+    All grand totals come from one aggregation over the facts; the declared
+    rows (configuration) are joined to them by name.
+    """
     measures = model.measures.ordered()
     totals = model.evaluate([(m.name, f"__m{i}") for i, m in enumerate(measures)])
     entries = [
-        F.struct(F.lit(m.name).alias("__name"), F.col(f"__m{i}").cast("double").alias("grand_total"))
+        F.struct(
+            F.lit(m.name).alias("measure_name"),
+            F.lit(m.home_table).cast("string").alias("home_table"),
+            F.lit(m.expression if isinstance(m.expression, str) else repr(m.expression)).alias("expression"),
+            F.lit(m.description).cast("string").alias("description"),
+            F.lit(m.format_kind).cast("string").alias("format_kind"),
+            F.lit(m.display_folder).cast("string").alias("display_folder"),
+            F.lit(m.ordinal).cast("int").alias("ordinal"),
+            F.col(f"__m{i}").cast("double").alias("grand_total"),
+        )
         for i, m in enumerate(measures)
     ]
-    per_measure = totals.select(F.inline(F.array(*entries)))
-    decl = read_table(spark, root, "model_measures")
-    return decl.join(F.broadcast(per_measure), decl["measure_name"] == per_measure["__name"], "left").select(
-        "measure_name", "home_table", "expression", "description", "format_kind", "display_folder",
-        "ordinal", "grand_total",
-    )
+    return totals.select(F.inline(F.array(*entries)))
 
 
 # ----------------------------------------------------------- published view

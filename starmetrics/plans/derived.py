@@ -33,14 +33,15 @@ FROM (SELECT DISTINCT id, DateID, Sales, Costs FROM order_facts) GROUP BY 1
 """
 
 
-def _dictionary_tables(spark: SparkSession, root: str) -> dict[str, Callable[[], DataFrame]]:
+def dictionary_tables(model: StarModel) -> dict[str, Callable[[], DataFrame]]:
+    """The four dictionary tables of a model, by table name."""
     from starmetrics.plans import catalog
 
     return {
-        "xTables": lambda: catalog.info_tables(spark, root),
-        "xColumns": lambda: catalog.info_columns(spark, root),
-        "xRelationships": lambda: catalog.info_relationships(spark, root),
-        "xMeasures": lambda: catalog.info_measures(spark, root),
+        "xTables": lambda: catalog.tables_dictionary(model),
+        "xColumns": lambda: catalog.columns_dictionary(model),
+        "xRelationships": lambda: catalog.relationships_dictionary(model),
+        "xMeasures": lambda: catalog.measures_dictionary(model),
     }
 
 
@@ -70,7 +71,7 @@ def add_dictionary_tables(
 ) -> DataFrame:
     """Store the four dictionary tables under ``target``; each is defined once."""
     target = target or new_work_folder(spark, "dictionary")
-    defs = _dictionary_tables(spark, root)
+    defs = dictionary_tables(load_model(spark, root))
     wanted = list(dict.fromkeys(names or list(defs)))
     for n in wanted:
         write_path(defs[n](), f"{target}/{n}", mode="overwrite")
@@ -86,7 +87,7 @@ def refresh_derived(
         spark.catalog.refreshByPath(table_path(root, name, path_template))
     model = load_model(spark, root, path_template)
     tables: dict[str, Callable[[], DataFrame]] = {"daily_summary": lambda: daily_summary(model)}
-    tables.update(_dictionary_tables(spark, root))
+    tables.update(dictionary_tables(model))
     for n, make in tables.items():
         write_path(make(), f"{target}/{n}", mode="overwrite")
     return _written_counts(spark, target, list(tables))

@@ -99,6 +99,7 @@ class StarModel:
     ``fact_partitions`` maps partition columns of the stored fact to functions
     of the day-key column that compute them; a query that restricts days also
     restricts those columns, so whole partitions are pruned at the scan.
+    ``declarations`` keeps the declaration rows the model was built from.
     """
 
     tables: dict[str, DataFrame]
@@ -112,6 +113,7 @@ class StarModel:
     id_column: str = "id"
     unique_facts: bool = False
     fact_partitions: dict = field(default_factory=dict)
+    declarations: dict = field(default_factory=dict)
     restrictions: dict[str, Column] = field(default_factory=dict)
 
     # ----------------------------------------------------------------- names

@@ -121,7 +121,9 @@ def model_from_declarations(
         for r in declarations["model_columns"]
     ]
     stored = {i.stored_name: tables[i.stored_name] for i in infos if i.stored_name in tables}
-    return StarModel(stored, fact, rels, measures, infos, settings, restrictions=restrictions or {})
+    return StarModel(
+        stored, fact, rels, measures, infos, settings, restrictions=restrictions or {}, declarations=declarations
+    )
 
 
 def load_model(

@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmetrics.functions.dates import date_from_key
 from starmetrics.session import new_work_folder
 from starmetrics.sources.generate import FACT_COLUMNS, calendar_table, generate_fact as draw_facts, literal_table
 from starmetrics.sources.sinks import read_path, roundtrip_row, save_table, write_path, qualified
