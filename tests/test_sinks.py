@@ -160,3 +160,19 @@ def test_date_restricted_queries_prune_cleaned_fact_partitions(spark, odd, folde
     assert rows_of(clean.evaluate(["Orders"], by=["Country"], where=where)) == rows_of(
         raw.evaluate(["Orders"], by=["Country"], where=where)
     )
+
+
+def test_build_star_into_a_catalog_database(spark, odd, folder):
+    import uuid
+
+    from starmetrics.plans.sales import load_built_star
+
+    database = f"star_{uuid.uuid4().hex[:8]}"
+    rows = {r.table_name: r.row_count for r in
+            storage.build_star(spark, odd, rows=800, database=database, target=folder).collect()}
+    assert rows == {"date": 1461, "product": 3, "geo": 58, "measuregroup": 1, "sales_1": 800}
+    assert {t.name for t in spark.catalog.listTables(database)} == set(rows)
+    total = load_built_star(spark, database=database).evaluate(["Orders", "Sales"]).collect()[0]
+    assert total.Orders == 800
+    with pytest.raises(AnalysisException):
+        storage.build_star(spark, odd, rows=800, database=database, target=folder)
