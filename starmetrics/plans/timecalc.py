@@ -123,6 +123,12 @@ def evaluate_time(
     attrs = [model.resolve(a) for a in by]
 
     date_table = model.table_name(model.date_table)
+    # Filters on the calendar pick visible days; date sets replace them, so
+    # they never restrict the facts directly.
+    calendar_filters = [p for t, p in where if model.table_name(t) == date_table]
+    where = [(t, p) for t, p in where if model.table_name(t) != date_table]
+    for p in calendar_filters:
+        date_filter = p if date_filter is None else (date_filter & p)
     rel = model.relationship_to(date_table)
     fk = model.column_name(model.fact, rel.from_column)
     key = model.column_name(date_table, rel.to_column)

@@ -151,3 +151,10 @@ def test_expression_measure_is_evaluated_over_facts(spark):
     assert got["South"].Widest == 800 - 300
     assert got["South"].SpreadShare == pytest.approx(500 / 1500)
     assert got[None].Widest == 0
+
+
+def test_calendar_filter_in_where_is_replaced_by_date_sets(model):
+    via_where = evaluate_time(model, ["Sales"], ["Current", "PY"], cells=["Monthly"], where=[("Date", F.col("Year") == 2021)])
+    via_filter = evaluate_time(model, ["Sales"], ["Current", "PY"], cells=["Monthly"], date_filter=F.col("Year") == 2021)
+    assert sorted(map(tuple, via_where.collect())) == sorted(map(tuple, via_filter.collect()))
+    assert {str(r.Monthly): r["Sales|PY"] for r in via_where.collect()}["2021-02-01"] == 600
