@@ -147,3 +147,11 @@ def test_load_star_fails_on_type_mismatch(spark, tmp_path, odd):
     _copy_star(odd, root, {"geo_areas": "SELECT GeoID::VARCHAR AS GeoID, StateOrTerritory, Country FROM {src}"})
     with pytest.raises(ValueError, match="GeoID"):
         C.load_star(spark, str(root))
+
+
+def test_create_model_reuses_an_existing_model(spark, odd):
+    spark.catalog.dropTempView("Geo")
+    reused = C.create_model(spark, odd, already_created=True).collect()
+    assert not spark.catalog.tableExists("Geo")
+    assert len(reused) == len(C.create_model(spark, odd).collect())
+    assert spark.catalog.tableExists("Geo")
