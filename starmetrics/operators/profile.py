@@ -6,34 +6,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def row_and_distinct_counts(df: DataFrame) -> DataFrame:
-    """One row: stored rows (repeats included) and distinct rows."""
+def row_and_distinct_counts(df: DataFrame, copies: str | None = None) -> DataFrame:
+    """One row: stored rows (repeats included) and distinct rows.
+
+    With ``copies``, ``df`` already holds distinct rows and that column counts
+    how often each was stored.
+    """
+    if copies is not None:
+        return df.agg(
+            F.coalesce(F.sum(copies), F.lit(0)).cast("bigint").alias("row_count"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+        )
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    return per_row.agg(
-        F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-    )
+    return row_and_distinct_counts(per_row, "__copies")
 
 
 def column_profile(
     df: DataFrame,
     annotations: dict[str, dict] | None = None,
     annotation_types: dict[str, str] | None = None,
+    copies: str | None = None,
 ) -> DataFrame:
     """One row per column: ``column_name``, ``data_type``, the annotation
     fields (typed by ``annotation_types``; missing ones null), ``null_count``
     and ``distinct_count`` (distinct non-null values).
 
-    All columns are profiled in one aggregation over the table.
+    All columns are profiled in one aggregation over the table.  With
+    ``copies`` the rows are distinct stored rows and null counts are weighted
+    by that column (which is not profiled itself).
     """
     annotations = annotations or {}
     annotation_types = annotation_types or {}
+    fields = [f for f in df.schema.fields if f.name != copies]
+
+    def nulls(c: str):
+        if copies is None:
+            return F.count_if(F.col(f"`{c}`").isNull())
+        return F.coalesce(F.sum(F.when(F.col(f"`{c}`").isNull(), F.col(copies))), F.lit(0))
+
     stats = df.agg(
-        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"__null_{i}") for i, c in enumerate(df.columns)],
-        *[F.count_distinct(F.col(f"`{c}`")).alias(f"__distinct_{i}") for i, c in enumerate(df.columns)],
+        *[nulls(f.name).alias(f"__null_{i}") for i, f in enumerate(fields)],
+        *[F.count_distinct(F.col(f"`{f.name}`")).alias(f"__distinct_{i}") for i, f in enumerate(fields)],
     )
     entries = []
-    for i, field in enumerate(df.schema.fields):
+    for i, field in enumerate(fields):
         extra = annotations.get(field.name, {})
         entries.append(
             F.struct(

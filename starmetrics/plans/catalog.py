@@ -297,11 +297,16 @@ def info_tables(spark: SparkSession, root: str) -> DataFrame:
     return tables_dictionary(load_model(spark, root))
 
 
-def tables_dictionary(model: StarModel) -> DataFrame:
-    """Table dictionary of a model (see ``info_tables``)."""
+def tables_dictionary(model: StarModel, copies: dict[str, str] | None = None) -> DataFrame:
+    """Table dictionary of a model (see ``info_tables``).
+
+    ``copies`` names, per stored table, a column of copy counts when that
+    table is held as its distinct rows (see ``derived.fact_profile``).
+    """
+    copies = copies or {}
     frames = []
     for info in model.infos:
-        counts = row_and_distinct_counts(model.tables[info.stored_name])
+        counts = row_and_distinct_counts(model.tables[info.stored_name], copies.get(info.stored_name))
         frames.append(counts.select(
             F.lit(info.stored_name).alias("stored_name"), F.lit(info.model_name).alias("model_name"),
             F.lit(info.kind).alias("kind"), F.lit(info.description).cast("string").alias("description"),
@@ -332,15 +337,19 @@ def info_columns(spark: SparkSession, root: str) -> DataFrame:
     return columns_dictionary(load_model(spark, root))
 
 
-def columns_dictionary(model: StarModel) -> DataFrame:
-    """Column dictionary of a model (see ``info_columns``)."""
+def columns_dictionary(model: StarModel, copies: dict[str, str] | None = None) -> DataFrame:
+    """Column dictionary of a model (see ``info_columns``); ``copies`` as for
+    ``tables_dictionary``."""
+    copies = copies or {}
     frames = []
     for info in model.infos:
         settings = _settings_by_column(model, info.stored_name)
         for c in model.tables[info.stored_name].columns:
             settings.setdefault(c, {"is_hidden": False})
             settings[c].setdefault("is_hidden", False)
-        prof = column_profile(model.tables[info.stored_name], settings, _ANNOTATION_TYPES)
+        prof = column_profile(
+            model.tables[info.stored_name], settings, _ANNOTATION_TYPES, copies.get(info.stored_name)
+        )
         frames.append(prof.select(F.lit(info.model_name).alias("model_name"), "*"))
     return _union(frames).select(
         "model_name", "column_name", "data_type", "is_hidden", "sort_by_column", "format_kind",

@@ -176,3 +176,20 @@ def test_build_star_into_a_catalog_database(spark, odd, folder):
     assert total.Orders == 800
     with pytest.raises(AnalysisException):
         storage.build_star(spark, odd, rows=800, database=database, target=folder)
+
+
+def test_written_dictionaries_equal_the_dictionary_queries(spark, odd, folder):
+    from starmetrics.plans import catalog
+    from starmetrics.plans.derived import add_dictionary_tables
+    from tests.conftest import rows_of
+
+    counts = {r.table_name: r.row_count for r in add_dictionary_tables(spark, odd, target=folder).collect()}
+    queries = {
+        "xTables": catalog.info_tables, "xColumns": catalog.info_columns,
+        "xRelationships": catalog.info_relationships, "xMeasures": catalog.info_measures,
+    }
+    for name, job in queries.items():
+        expected = job(spark, odd)
+        written = spark.read.parquet(f"{folder}/{name}").select(*expected.columns)
+        assert rows_of(written) == rows_of(expected), name
+        assert counts[name] == expected.count()
