@@ -171,7 +171,7 @@ def test_build_star_into_a_catalog_database(spark, odd, folder):
     rows = {r.table_name: r.row_count for r in
             storage.build_star(spark, odd, rows=800, database=database, target=folder).collect()}
     assert rows == {"date": 1461, "product": 3, "geo": 58, "measuregroup": 1, "sales_1": 800}
-    assert {t.name for t in spark.catalog.listTables(database)} == set(rows)
+    assert {t.name for t in spark.catalog.listTables(database) if not t.isTemporary} == set(rows)
     total = load_built_star(spark, database=database).evaluate(["Orders", "Sales"]).collect()[0]
     assert total.Orders == 800
     with pytest.raises(AnalysisException):
