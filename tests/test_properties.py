@@ -89,3 +89,49 @@ def test_trailing_window_matches_brute_force(spark, facts, window):
                 prev = want.get(cell)
                 want[cell] = prev if s is None else (prev or 0) + s
     assert got == want
+
+
+def _shift_year(d: date) -> date:
+    try:
+        return d.replace(year=d.year - 1)
+    except ValueError:
+        return d.replace(year=d.year - 1, day=28)
+
+
+def _month_end(d: date) -> date:
+    nxt = date(d.year + (d.month == 12), d.month % 12 + 1, 1)
+    return nxt - timedelta(days=1)
+
+
+@SETTINGS
+@given(st.lists(FACT, min_size=1, max_size=40))
+def test_monthly_items_match_brute_force(spark, facts):
+    model = edge_model(spark, _rows(facts, []))
+    items = ["Current", "MTD", "QTD", "YTD", "PY", "PY QTD"]
+    got = {
+        r.Monthly: tuple(r[f"Sales|{i}"] for i in items)
+        for r in evaluate_time(model, ["Sales"], items, cells=["Monthly"]).collect()
+    }
+    first, last = date(2020, 1, 1), date(2023, 12, 31)
+    days = [(d, s) for (_, _, k, s, _) in facts if (d := _day(k)) is not None and first <= d <= last]
+
+    def total(lo: date, hi: date):
+        picked = [s for d, s in days if lo <= d <= hi]
+        values = [s for s in picked if s is not None]
+        return (sum(values) if values else None), bool(picked)
+
+    want = {}
+    month = first
+    while month <= last:
+        end = _month_end(month)
+        quarter = date(month.year, 3 * ((month.month - 1) // 3) + 1, 1)
+        py_month = _shift_year(month)
+        py_end = _month_end(py_month)
+        py_quarter = date(py_month.year, 3 * ((py_month.month - 1) // 3) + 1, 1)
+        sets = [(month, end), (month, end), (quarter, end), (date(month.year, 1, 1), end),
+                (py_month, py_end), (py_quarter, py_end)]
+        values = [total(lo, hi) for lo, hi in sets]
+        if any(hit for _, hit in values):
+            want[month] = tuple(v for v, _ in values)
+        month = end + timedelta(days=1)
+    assert got == want
