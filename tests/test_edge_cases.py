@@ -158,3 +158,22 @@ def test_calendar_filter_in_where_is_replaced_by_date_sets(model):
     via_filter = evaluate_time(model, ["Sales"], ["Current", "PY"], cells=["Monthly"], date_filter=F.col("Year") == 2021)
     assert sorted(map(tuple, via_where.collect())) == sorted(map(tuple, via_filter.collect()))
     assert {str(r.Monthly): r["Sales|PY"] for r in via_where.collect()}["2021-02-01"] == 600
+
+
+def test_distinct_count_over_date_sets_is_not_summed(model):
+    from starmetrics.operators.measures import DistinctCount
+
+    areas = Measure("Areas", DistinctCount("GeoID"))
+    wide = evaluate_time(model, [areas], ["Current", "YTD"], cells=["Monthly"])
+    got = {str(r.Monthly): (r["Areas|Current"], r["Areas|YTD"]) for r in wide.collect()}
+    # 2021 through June: areas 1, 51 and 99, although several days share area 1.
+    assert got["2021-06-01"] == (1, 3)
+    assert got["2021-02-01"] == (1, 2)
+
+
+def test_expression_measures_are_refused_over_date_sets(model):
+    from starmetrics.operators.measures import FactAggregate
+
+    widest = Measure("Widest", FactAggregate("max(Sales) - min(Sales)", ("Sales",)))
+    with pytest.raises(MeasureError, match="date sets"):
+        evaluate_time(model, [widest], ["YTD"], cells=["Monthly"])
