@@ -3,21 +3,11 @@
 from __future__ import annotations
 
 from starmetrics.plans import catalog, derived, storage, summaries, time_reports
+from starmetrics.registry import JOBS
 
 JOB_MODULES = [summaries, time_reports, catalog, derived, storage]
 
-# Functions of those modules that are helpers rather than jobs over a stored star.
-_HELPERS = {"sort_key_of", "month_position", "trailing_item", "visible_columns", "view_name", "publish",
-            "with_order_month", "write_facts", "register_derived", "daily_summary", "write_clean_fact"}
-
 
 def available_jobs() -> dict:
-    """Job name -> function, for every public job of the job modules."""
-    jobs = {}
-    for module in JOB_MODULES:
-        for name, fn in vars(module).items():
-            if callable(fn) and not name.startswith("_") and name not in _HELPERS and getattr(
-                fn, "__module__", ""
-            ) == module.__name__ and name.islower() and not isinstance(fn, type):
-                jobs[name] = fn
-    return jobs
+    """Job name -> function for every registered job."""
+    return dict(JOBS)

@@ -31,6 +31,7 @@ from starmetrics.plans.model import StarModel
 from starmetrics.plans.sales import load_model, read_declarations
 from starmetrics.plans.timecalc import TIME_ITEMS
 from starmetrics.sources.star import DECLARATION_TABLES, read_table
+from starmetrics.registry import job
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -42,6 +43,7 @@ def _schemas(model: StarModel) -> dict[str, list[str]]:
 
 
 # ------------------------------------------------------------ sizes, preview
+@job
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows of every table of the model (declaration tables included);
     distinct ids for the fact."""
@@ -68,6 +70,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
+@job
 def table_preview(spark: SparkSession, root: str, rows: int = 20) -> DataFrame:
     """The stored fact rows with the smallest ids, numbered by position.
 
@@ -94,16 +97,19 @@ def _join_dimension(spark: SparkSession, root: str, dimension: str, columns: lis
     return facts.join(side, facts[fk] == side["__key"], "left").select(model.id_column, fk, *columns)
 
 
+@job
 def join_date(spark: SparkSession, root: str) -> DataFrame:
     """Each fact with its calendar day; facts without one keep null calendar columns."""
     return _join_dimension(spark, root, "calendar_days", ["Date", "Year", "Monthly"])
 
 
+@job
 def join_geo(spark: SparkSession, root: str) -> DataFrame:
     """Each fact with its area and country (int key against bigint key)."""
     return _join_dimension(spark, root, "geo_areas", ["StateOrTerritory", "Country"])
 
 
+@job
 def join_product(spark: SparkSession, root: str) -> DataFrame:
     """Each fact with its product category."""
     return _join_dimension(spark, root, "product_categories", ["ProductCategory"])
@@ -131,6 +137,7 @@ def _dimension_label(model: StarModel, stored: str) -> str:
     return model.model_name(stored).lower()
 
 
+@job
 def unknown_member(spark: SparkSession, root: str) -> DataFrame:
     """Orders and Sales of matched, null-key and unmatched-key facts per relationship.
 
@@ -190,6 +197,7 @@ def _relationship_rows(model: StarModel) -> list[dict]:
     return rows if rows is not None else [asdict(r) for r in model.relationships]
 
 
+@job
 def relationship_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per declared relationship: repeated and null dimension keys, null and orphan fact keys."""
     model = load_model(spark, root)
@@ -199,6 +207,7 @@ def relationship_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def info_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Dictionary of relationships: declared ends and settings plus the key audit's counts."""
     return relationships_dictionary(load_model(spark, root))
@@ -212,6 +221,7 @@ def relationships_dictionary(model: StarModel) -> DataFrame:
     )
 
 
+@job
 def date_table_check(spark: SparkSession, root: str, table: str = "calendar_days", column: str = "Date") -> DataFrame:
     """Whether the time axis has a unique, non-null, gap-free day column."""
     return check_date_table(read_table(spark, root, table), column)
@@ -230,6 +240,7 @@ FROM calendar_days
 """
 
 
+@job
 def fact_quality_report(spark: SparkSession, root: str, lateness_days: int = 7) -> DataFrame:
     """Counts of the kinds of dirt in the landed fact."""
     model = load_model(spark, root)
@@ -239,6 +250,7 @@ def fact_quality_report(spark: SparkSession, root: str, lateness_days: int = 7)
     )
 
 
+@job
 def model_validation(spark: SparkSession, root: str) -> DataFrame:
     """One row per problem of the model; no rows means valid."""
     model = load_model(spark, root)
@@ -272,6 +284,7 @@ def model_validation(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames).groupBy("issue", "object").agg(F.sum("count").cast("bigint").alias("count"))
 
 
+@job
 def populate_model(spark: SparkSession, root: str) -> DataFrame:
     """Apply each declaration on its own and report which ones took effect.
 
@@ -292,6 +305,7 @@ def populate_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- dictionary
+@job
 def info_tables(spark: SparkSession, root: str) -> DataFrame:
     """Dictionary of tables: declared names, kind, description, stored and distinct rows."""
     return tables_dictionary(load_model(spark, root))
@@ -332,6 +346,7 @@ def _settings_by_column(model: StarModel, stored: str) -> dict[str, dict]:
 _ANNOTATION_TYPES = {"is_hidden": "boolean", "sort_by_column": "string", "format_kind": "string", "description": "string"}
 
 
+@job
 def info_columns(spark: SparkSession, root: str) -> DataFrame:
     """Dictionary of columns: type, display settings, null and distinct counts."""
     return columns_dictionary(load_model(spark, root))
@@ -357,6 +372,7 @@ def columns_dictionary(model: StarModel, copies: dict[str, str] | None = None) -
     )
 
 
+@job
 def info_measures(spark: SparkSession, root: str) -> DataFrame:
     """Dictionary of measures: declaration plus the grand total over all facts."""
     return measures_dictionary(load_model(spark, root))
@@ -407,6 +423,7 @@ def publish(model: StarModel) -> dict[str, DataFrame]:
     return views
 
 
+@job
 def published_view(spark: SparkSession, root: str) -> DataFrame:
     """Publish the model's views and list what each one shows."""
     model = load_model(spark, root)
@@ -425,6 +442,7 @@ def published_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -------------------------------------------------------------- calendar
+@job
 def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The calendar attributes of every distinct valid order day in the fact."""
     model = load_model(spark, root)
@@ -447,6 +465,7 @@ FROM k WHERE d IS NOT NULL
 """
 
 
+@job
 def calendar_weeks(spark: SparkSession, root: str) -> DataFrame:
     """Week starts of every calendar day: Sunday-based, Monday-based (a Sunday
     maps to the next Monday) and ISO Monday."""
@@ -463,6 +482,7 @@ SELECT "Date", WeeklyStartSun, WeeklyStartMon, date_trunc('week', "Date")::DATE
 """
 
 
+@job
 def literal_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """The small dimensions and the measure host with declared key types."""
     product = read_table(spark, root, "product_categories")
@@ -479,6 +499,7 @@ def literal_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ load and model
+@job
 def load_star(spark: SparkSession, root: str) -> DataFrame:
     """Read each declared table with its declared schema; rows and columns per table.
 
@@ -507,6 +528,7 @@ class ModelValidationError(RuntimeError):
     """The model failed validation; nothing was published."""
 
 
+@job
 def create_model(spark: SparkSession, root: str, already_created: bool = False) -> DataFrame:
     """Build, validate and publish the model; list its objects.
 

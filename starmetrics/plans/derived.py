@@ -23,6 +23,7 @@ from starmetrics.plans.sales import load_model
 from starmetrics.session import new_work_folder
 from starmetrics.sources.sinks import read_path, write_path
 from starmetrics.sources.star import DATA_TABLES, DECLARATION_TABLES, DEFAULT_TEMPLATE, table_path
+from starmetrics.registry import job
 
 
 def daily_summary(model: StarModel) -> DataFrame:
@@ -70,6 +71,7 @@ def register_derived(spark: SparkSession, model: StarModel) -> None:
     daily_summary(model).createOrReplaceTempView("daily_summary")
 
 
+@job
 def calculated_table(spark: SparkSession, root: str) -> DataFrame:
     """The daily summary, registered under its name for later queries."""
     model = load_model(spark, root)
@@ -86,6 +88,7 @@ def _written_counts(spark: SparkSession, target: str, names: list[str]) -> DataF
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+@job
 def add_dictionary_tables(
     spark: SparkSession, root: str, target: str | None = None, names: list[str] | None = None
 ) -> DataFrame:
@@ -99,6 +102,7 @@ def add_dictionary_tables(
     return _written_counts(spark, target, wanted)
 
 
+@job
 def refresh_derived(
     spark: SparkSession, root: str, target: str | None = None, path_template: str = DEFAULT_TEMPLATE
 ) -> DataFrame:

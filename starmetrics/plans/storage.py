@@ -16,6 +16,7 @@ from starmetrics.session import new_work_folder
 from starmetrics.sources.generate import FACT_COLUMNS, calendar_table, generate_fact as draw_facts, literal_table
 from starmetrics.sources.sinks import read_path, roundtrip_row, save_table, write_path, qualified
 from starmetrics.sources.star import DATA_TABLES, MEASURE_HOST_SCHEMA, read_table
+from starmetrics.registry import job
 
 # The sales star's calendar span.
 CALENDAR_START = "2020-01-01"
@@ -31,6 +32,7 @@ def _fact_rows(spark: SparkSession, root: str) -> int:
     return read_table(spark, root, "order_facts").count()
 
 
+@job
 def generate_fact(spark: SparkSession, root: str, rows: int | None = None, seed: int = 42, salt: int = 1) -> DataFrame:
     """Random facts whose keys point into the stored calendar and dimensions.
 
@@ -60,6 +62,7 @@ def write_facts(
     return names
 
 
+@job
 def generate_multi_fact(
     spark: SparkSession, root: str, tables: int = 3, rows: int | None = None, seed: int = 42, target: str | None = None
 ) -> DataFrame:
@@ -97,6 +100,7 @@ def generate_multi_fact(
 MEASURE_HOST_ROW = (1, "Measures only")
 
 
+@job
 def build_star(
     spark: SparkSession,
     root: str,
@@ -138,6 +142,7 @@ def build_star(
     return _union(frames)
 
 
+@job
 def sink_path_roundtrip(
     spark: SparkSession, root: str, target: str | None = None, fmt: str = "parquet", mode: str = "errorifexists"
 ) -> DataFrame:
@@ -152,6 +157,7 @@ def sink_path_roundtrip(
     return _union(frames)
 
 
+@job
 def sink_table_roundtrip(
     spark: SparkSession, root: str, database: str | None = None, fmt: str = "parquet", mode: str = "errorifexists",
     location: str | None = None,
@@ -182,6 +188,7 @@ def with_order_month(fact: DataFrame) -> DataFrame:
     return fact.withColumns({c: f(F.col("DateID")) for c, f in ORDER_MONTH_PARTITIONS.items()})
 
 
+@job
 def sink_partitioned_fact(
     spark: SparkSession,
     root: str,
@@ -211,6 +218,7 @@ def sink_partitioned_fact(
     )
 
 
+@job
 def built_star_summary(spark: SparkSession, root: str, rows: int | None = None, seed: int = 42) -> DataFrame:
     """Generate the star into a fresh folder, bind the model to it and summarize it.
 
@@ -246,6 +254,7 @@ def write_clean_fact(
     return path
 
 
+@job
 def clean_fact_summary(spark: SparkSession, root: str) -> DataFrame:
     """The year, country and category summary computed over a cleaned fact.
 

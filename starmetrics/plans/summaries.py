@@ -25,6 +25,7 @@ from starmetrics.functions.formats import (
 from starmetrics.operators.measures import Divide, DistinctCount, Measure, Ref
 from starmetrics.plans.sales import MEASURE_COLUMNS, load_model
 from starmetrics.plans.model import StarModel
+from starmetrics.registry import job
 
 SUMMARY_MEASURES = [
     ("Orders", "Orders"),
@@ -47,6 +48,7 @@ def _avg(numerator: str) -> str:
     return f"CASE WHEN count(*) = 0 THEN 0.0 ELSE ({numerator})::DOUBLE / count(*) END"
 
 
+@job
 def star_summary(spark: SparkSession, root: str, clean_fact: str | None = None) -> DataFrame:
     """Orders, Sales, Costs, Profit and Profit Margin per year, country and category.
 
@@ -70,6 +72,7 @@ GROUP BY 1, 2, 3
 """
 
 
+@job
 def grouped_evaluation(
     spark: SparkSession,
     root: str,
@@ -88,6 +91,7 @@ def grouped_evaluation(
     return model.evaluate(chosen, by=by if by is not None else ["Year", "Country"], where=where or [])
 
 
+@job
 def measure_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders (number of facts) per calendar year."""
     return load_model(spark, root).evaluate(["Orders"], by=["Year"])
@@ -100,6 +104,7 @@ FROM f LEFT JOIN calendar_days c ON f.DateID = c.DateID GROUP BY 1
 """
 
 
+@job
 def measure_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales per country."""
     return load_model(spark, root).evaluate(["Sales"], by=["Country"])
@@ -112,6 +117,7 @@ FROM f LEFT JOIN geo_areas g ON f.GeoID = g.GeoID GROUP BY 1
 """
 
 
+@job
 def measure_costs(spark: SparkSession, root: str) -> DataFrame:
     """Costs per product category."""
     return load_model(spark, root).evaluate(["Costs"], by=["ProductCategory"])
@@ -124,6 +130,7 @@ FROM f LEFT JOIN product_categories p ON f.ProductCategoryID = p.ProductCategory
 """
 
 
+@job
 def measure_profit(spark: SparkSession, root: str) -> DataFrame:
     """Profit per area, computed from the area's totals."""
     return load_model(spark, root).evaluate(
@@ -138,6 +145,7 @@ FROM f LEFT JOIN geo_areas g ON f.GeoID = g.GeoID GROUP BY 1, 2, 3
 """
 
 
+@job
 def measure_profit_margin(spark: SparkSession, root: str) -> DataFrame:
     """Profit Margin per year and product category, a ratio of totals."""
     return load_model(spark, root).evaluate(
@@ -153,6 +161,7 @@ LEFT JOIN product_categories p ON f.ProductCategoryID = p.ProductCategoryID GROU
 """
 
 
+@job
 def measure_avg_profit(spark: SparkSession, root: str) -> DataFrame:
     """Avg Profit Per Order per country and year."""
     return load_model(spark, root).evaluate(
@@ -168,6 +177,7 @@ LEFT JOIN geo_areas g ON f.GeoID = g.GeoID GROUP BY 1, 2
 """
 
 
+@job
 def measure_avg_sales(spark: SparkSession, root: str) -> DataFrame:
     """Avg Sales Per Order per month of year; facts with null Sales still count."""
     return load_model(spark, root).evaluate(
@@ -182,6 +192,7 @@ FROM f LEFT JOIN calendar_days c ON f.DateID = c.DateID GROUP BY 1, 2
 """
 
 
+@job
 def measure_avg_costs(spark: SparkSession, root: str) -> DataFrame:
     """Avg Costs Per Order per weekday."""
     return load_model(spark, root).evaluate(
@@ -207,6 +218,7 @@ def sort_key_of(model: StarModel, table: str, column: str) -> str:
     return model.column_name(stored, column)
 
 
+@job
 def sort_month(spark: SparkSession, root: str) -> DataFrame:
     """Month names with their declared sort key (month of year), Orders and Sales."""
     model = load_model(spark, root)
@@ -223,6 +235,7 @@ FROM f LEFT JOIN calendar_days c ON f.DateID = c.DateID GROUP BY 1, 2
 """
 
 
+@job
 def sort_month_year(spark: SparkSession, root: str) -> DataFrame:
     """Month-year labels with their position among all calendar months."""
     model = load_model(spark, root)
@@ -252,6 +265,7 @@ LEFT JOIN months m ON c.Monthly = m.Monthly GROUP BY 1, 2
 """
 
 
+@job
 def sort_day_of_week(spark: SparkSession, root: str) -> DataFrame:
     """Weekday names with their declared sort key (Sunday 1 .. Saturday 7)."""
     model = load_model(spark, root)
@@ -268,6 +282,7 @@ FROM f LEFT JOIN calendar_days c ON f.DateID = c.DateID GROUP BY 1, 2
 """
 
 
+@job
 def weekly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Orders and Sales per Monday-based week of the calendar."""
     return load_model(spark, root).evaluate(["Orders", "Sales"], by=["WeeklyStartMon"])
@@ -281,6 +296,7 @@ FROM f LEFT JOIN calendar_days c ON f.DateID = c.DateID GROUP BY 1
 
 
 # ------------------------------------------------------------------- filters
+@job
 def filter_propagation(
     spark: SparkSession, root: str, category: str = "Scooters", weekdays: tuple = (1, 7)
 ) -> DataFrame:
@@ -324,6 +340,7 @@ def _with_total_over(df: DataFrame, partition: str, value: str, total: str, shar
     )
 
 
+@job
 def filter_override(spark: SparkSession, root: str) -> DataFrame:
     """Each country's Sales beside its year's Sales over all countries, and the share."""
     model = load_model(spark, root)
@@ -341,6 +358,7 @@ FROM (SELECT *, (sum(Sales) OVER (PARTITION BY "Year"))::BIGINT AS YearSales FRO
 """
 
 
+@job
 def row_restriction(spark: SparkSession, root: str, country: str = "Varendia") -> DataFrame:
     """Sales per year and area under a fixed restriction to one country.
 
@@ -367,6 +385,7 @@ FROM (SELECT *, (sum(Sales) OVER (PARTITION BY "Year"))::BIGINT AS YearSales FRO
 FIELD_PARAMETER = ["Orders", "Sales", "Costs", "Profit"]
 
 
+@job
 def field_parameter(spark: SparkSession, root: str, labels: list[str] | None = None) -> DataFrame:
     """Chosen measures per year as rows of a label column, in the parameter's order."""
     chosen = FIELD_PARAMETER if labels is None else labels
@@ -407,6 +426,7 @@ SALES_PER_AREA = Measure(
 )
 
 
+@job
 def custom_measure(spark: SparkSession, root: str) -> DataFrame:
     """A non-additive user measure (distinct areas) and a ratio built on it."""
     model = load_model(spark, root)
@@ -427,6 +447,7 @@ LEFT JOIN product_categories p ON f.ProductCategoryID = p.ProductCategoryID GROU
 _LEVEL_BY_GROUPING = {0: 0, 1: 1, 3: 2, 7: 3}
 
 
+@job
 def hierarchy_rollup(spark: SparkSession, root: str) -> DataFrame:
     """The Calendar hierarchy Year > Month > Date with subtotals and a grand total."""
     model = load_model(spark, root)
@@ -455,6 +476,7 @@ GROUP BY ROLLUP (c."Year", c."Month", c."Date")
 
 
 # ---------------------------------------------------------------- formatting
+@job
 def format_measures(spark: SparkSession, root: str) -> DataFrame:
     """Per year and country: the measures' display texts beside the numbers."""
     model = load_model(spark, root)
@@ -474,6 +496,7 @@ def format_measures(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def format_scaled(spark: SparkSession, root: str) -> DataFrame:
     """Sales per area with the scaled currency text (K, M, B, T)."""
     model = load_model(spark, root)
@@ -481,6 +504,7 @@ def format_scaled(spark: SparkSession, root: str) -> DataFrame:
     return cells.select("GeoID", "Sales", format_scaled_currency(F.col("Sales")).alias("SalesText"))
 
 
+@job
 def format_dates(spark: SparkSession, root: str) -> DataFrame:
     """Display texts of the calendar's day and month columns."""
     model = load_model(spark, root)

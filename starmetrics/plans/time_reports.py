@@ -17,6 +17,7 @@ from starmetrics.functions.formats import format_scaled_currency, format_yoy_per
 from starmetrics.plans.sales import ALL_MEASURES, load_model
 from starmetrics.plans.summaries import month_position
 from starmetrics.plans.timecalc import TIME_ITEMS, TimeItem, evaluate_time, to_long
+from starmetrics.registry import job
 
 ALL_ITEMS = [i.name for i in TIME_ITEMS]
 
@@ -34,11 +35,13 @@ def _renamed(wide: DataFrame, keys: list[str], mapping: dict[str, str], types: d
     )
 
 
+@job
 def time_current(spark: SparkSession, root: str) -> DataFrame:
     """Orders and Sales per calendar month, plus a null month for facts without a day."""
     return load_model(spark, root).evaluate(["Orders", "Sales"], by=["Monthly"])
 
 
+@job
 def time_mtd(spark: SparkSession, root: str) -> DataFrame:
     """Month-to-date Sales for every calendar day."""
     wide = evaluate_time(load_model(spark, root), ["Sales"], ["MTD"], cells=["Date"])
@@ -53,6 +56,7 @@ GROUP BY 1
 """
 
 
+@job
 def time_qtd(spark: SparkSession, root: str) -> DataFrame:
     """Quarter-to-date Sales for every calendar day."""
     wide = evaluate_time(load_model(spark, root), ["Sales"], ["QTD"], cells=["Date"])
@@ -67,6 +71,7 @@ GROUP BY 1
 """
 
 
+@job
 def time_ytd(spark: SparkSession, root: str) -> DataFrame:
     """Year-to-date Orders, Sales and Profit Margin per month, anchored on its last day."""
     wide = evaluate_time(
@@ -89,6 +94,7 @@ GROUP BY 1
 """
 
 
+@job
 def time_py(spark: SparkSession, root: str) -> DataFrame:
     """Each month's Orders, Sales, Costs and Profit over the same month a year earlier."""
     wide = evaluate_time(load_model(spark, root), ["Orders", "Sales", "Costs", "Profit"], ["PY"], cells=["Monthly"])
@@ -108,6 +114,7 @@ GROUP BY 1
 """
 
 
+@job
 def time_py_mtd(spark: SparkSession, root: str) -> DataFrame:
     """Prior-year month-to-date Sales for every calendar day (shift, then accumulate)."""
     wide = evaluate_time(load_model(spark, root), ["Sales"], ["PY MTD"], cells=["Date"])
@@ -125,6 +132,7 @@ GROUP BY 1
 """
 
 
+@job
 def time_py_qtd(spark: SparkSession, root: str) -> DataFrame:
     """Prior-year quarter-to-date Sales for every calendar day."""
     wide = evaluate_time(load_model(spark, root), ["Sales"], ["PY QTD"], cells=["Date"])
@@ -157,6 +165,7 @@ def _margin(s: str, k: str) -> str:
     return f"CASE WHEN coalesce({s}, 0) = 0 THEN NULL ELSE ({_minus(s, k)}) / {s}::DOUBLE END"
 
 
+@job
 def time_yoy(spark: SparkSession, root: str) -> DataFrame:
     """Each month's Orders, Sales and Profit Margin minus the same month a year earlier."""
     wide = evaluate_time(
@@ -176,6 +185,7 @@ FROM x
 """
 
 
+@job
 def time_yoy_pct(spark: SparkSession, root: str) -> DataFrame:
     """Each month's change against the same month a year earlier, relative to it."""
     wide = evaluate_time(load_model(spark, root), ["Orders", "Sales"], ["YOY%"], cells=["Monthly"])
@@ -193,6 +203,7 @@ FROM x
 """
 
 
+@job
 def time_all_items(spark: SparkSession, root: str, clean_fact: str | None = None) -> DataFrame:
     """All eight measures under all nine time items per calendar month.
 
@@ -203,6 +214,7 @@ def time_all_items(spark: SparkSession, root: str, clean_fact: str | None = None
     return to_long(wide, ["Monthly"], [alias for _, alias in ALL_MEASURES], ALL_ITEMS)
 
 
+@job
 def time_all_items_daily(spark: SparkSession, root: str) -> DataFrame:
     """Sales and Profit Margin under all nine time items for every calendar day."""
     model = load_model(spark, root)
@@ -210,6 +222,7 @@ def time_all_items_daily(spark: SparkSession, root: str) -> DataFrame:
     return to_long(wide, ["Date"], ["Sales", "ProfitMargin"], ALL_ITEMS)
 
 
+@job
 def time_all_items_yearly(spark: SparkSession, root: str) -> DataFrame:
     """Sales and Profit Margin under all nine time items per calendar year."""
     model = load_model(spark, root)
@@ -217,6 +230,7 @@ def time_all_items_yearly(spark: SparkSession, root: str) -> DataFrame:
     return to_long(wide, ["Year"], ["Sales", "ProfitMargin"], ALL_ITEMS)
 
 
+@job
 def time_items_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Sales current, prior year, change and year-to-date per month and country."""
     model = load_model(spark, root)
@@ -228,6 +242,7 @@ def time_items_by_country(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def time_items_date_filter(spark: SparkSession, root: str, weekdays: tuple = (1, 7)) -> DataFrame:
     """Time items under a weekday filter: date sets replace it; to-date items
     anchor on the last visible day."""
@@ -241,6 +256,7 @@ def time_items_date_filter(spark: SparkSession, root: str, weekdays: tuple = (1,
     )
 
 
+@job
 def pinned_time_item(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
     """Sales YOY per country for one year; the prior year is read despite the filter."""
     model = load_model(spark, root)
@@ -267,6 +283,7 @@ FROM x GROUP BY 1
 PY_YTD = TimeItem("PY YTD", 10, dates=lambda s, v: s.to_date(s.prior_year(v), "year"))
 
 
+@job
 def custom_time_item(spark: SparkSession, root: str) -> DataFrame:
     """The user item PY YTD for Sales and Orders per month."""
     wide = evaluate_time(load_model(spark, root), ["Orders", "Sales"], [PY_YTD], cells=["Monthly"])
@@ -287,6 +304,7 @@ def trailing_item(days: int) -> TimeItem:
     return TimeItem(f"Last{days}", 20, dates=lambda s, v: s.trailing(v, days))
 
 
+@job
 def time_arbitrary_dates(spark: SparkSession, root: str, window: int = 28) -> DataFrame:
     """Trailing-window Sales and Orders for every calendar day (overlapping sets)."""
     it = trailing_item(window)
@@ -302,6 +320,7 @@ GROUP BY 1
 """
 
 
+@job
 def category_ytd_report(spark: SparkSession, root: str) -> DataFrame:
     """Year-to-date Sales, Profit and Profit Margin per month and product category."""
     model = load_model(spark, root)
@@ -316,6 +335,7 @@ def category_ytd_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def monthly_report(spark: SparkSession, root: str) -> DataFrame:
     """Formatted monthly Sales in calendar order: current, prior year, change, relative change."""
     model = load_model(spark, root)
@@ -334,6 +354,7 @@ def monthly_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def format_time_items(spark: SparkSession, root: str) -> DataFrame:
     """Sales under every time item per month with each item's display text."""
     model = load_model(spark, root)
@@ -510,6 +531,7 @@ TIME_ITEMS_DATE_FILTER_SQL = _visible_sets_sql(
 )
 
 
+@job
 def time_items_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Sales current, prior year, change and year-to-date per Monday-based week.
 
@@ -536,6 +558,7 @@ TIME_ITEMS_WEEKLY_SQL = _visible_sets_sql(
 PICKED_MEASURES = ["Orders", "Sales", "Costs", "Profit"]
 
 
+@job
 def field_parameter_time_items(spark: SparkSession, root: str) -> DataFrame:
     """The field parameter's measures under every time item per month.
 
@@ -568,6 +591,7 @@ FIELD_PARAMETER_TIME_ITEMS_SQL = (
 )
 
 
+@job
 def hierarchy_time_items(spark: SparkSession, root: str) -> DataFrame:
     """The Calendar hierarchy (Year > Month > Date) under time items.
 
