@@ -5,6 +5,7 @@ from __future__ import annotations
 from starmetrics.plans import catalog, derived, storage, summaries, time_reports
 from starmetrics.registry import JOBS
 
+# Importing the plan modules runs their @job decorators, which fill JOBS.
 JOB_MODULES = [summaries, time_reports, catalog, derived, storage]
 
 
