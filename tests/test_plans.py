@@ -34,3 +34,15 @@ def test_time_items_scan_the_fact_once(spark, sf001):
         plan = _plan(job(spark, sf001))
         assert _fact_scans(plan) == 1, job.__name__
         assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_copies_collapse_on_the_map_side_before_the_de_duplication_shuffle(spark, sf001):
+    # Each task's partial distinct must sit below the id-keyed exchange, so a hot id whose
+    # copies are spread over many files reaches the reducer as one row per map task.
+    lines = _plan(summaries.star_summary(spark, sf001)).splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line and "id#" in line]
+    assert exchanges
+    for i in exchanges:
+        below = lines[i + 1].split("+- ", 1)[1]
+        keys = below[below.index("keys=[") : below.index("]")]
+        assert below.startswith("HashAggregate(") and "id#" in keys and "functions=[]" in below
