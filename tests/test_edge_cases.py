@@ -138,6 +138,20 @@ def test_hot_area_holding_a_third_of_facts(spark):
     assert got[12][0] >= len(rows) // 3
 
 
+def test_one_id_re_delivered_as_a_third_of_rows(spark):
+    # Made-up facts: id 0 arrives 1000 times, interleaved so its copies land in every partition.
+    rows = [(i, 1 + i % 3, 1 + i % 58, 20200101 + i % 28, i % 1000, i % 100) for i in range(2000)]
+    landed = []
+    for i, row in enumerate(rows):
+        landed.append(row)
+        if i % 2 == 0:
+            landed.append(rows[0])
+    assert sum(r == rows[0] for r in landed) == 1001
+    total = edge_model(spark, landed).evaluate(["Orders", "Sales", "Costs"]).collect()[0]
+    assert (total.Orders, total.Sales, total.Costs) == (
+        len(rows), sum(r[4] for r in rows), sum(r[5] for r in rows))
+
+
 def test_expression_measure_is_evaluated_over_facts(spark):
     from starmetrics.operators.measures import FactAggregate
 
