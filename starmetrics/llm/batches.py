@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Bytes of text (or list items) handled at once, so that long texts do not pile up in one batch.
-CHUNK_SIZE = 8_000_000
+CHUNK_SIZE = 1_000_000
 
 
 def quoted(name: str) -> str:
@@ -28,9 +28,10 @@ def without(columns: Sequence[str], replaced: Sequence[str]) -> list[str]:
 
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Runs of ``values`` (texts or lists) that hold about ``CHUNK_SIZE`` each, one row at least."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    held = np.cumsum(pc.fill_null(measure(values), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    """Runs of ``values`` (texts, lists, or structs led by one) that hold about ``CHUNK_SIZE`` each, one row at least."""
+    of = values.field(0) if pa.types.is_struct(values.type) else values
+    measure = pc.list_value_length if pa.types.is_list(of.type) else pc.binary_length
+    held = np.cumsum(pc.fill_null(measure(of), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(values):
         before = held[start - 1] if start else 0

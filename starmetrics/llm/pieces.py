@@ -28,7 +28,7 @@ from starmetrics.llm.batches import map_column
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 #: Distinct words that a worker remembers; a full table is emptied and filled anew.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 300_000
 _CHUNKS = re.compile(r"\n[^ \n]*| +[^ \n]*")
 
 
