@@ -124,6 +124,12 @@ def passes(policy: Policy) -> Column:
     return F.col("failures").bitwiseAND(F.lit(policy.mask)) == 0
 
 
+def passing(documents: DataFrame, policy: Policy, text: str = "text") -> DataFrame:
+    """The documents that satisfy a policy, with all their columns."""
+    whole = documents.select(F.struct(*map(quoted, documents.columns)).alias("document"), F.col(quoted(text)).alias("text"))
+    return ledger(whole, "document").where(passes(policy)).select("document.*")
+
+
 def ablations(rows: DataFrame, policy: Policy) -> DataFrame:
     """For each rule of a policy: documents that break it, and that would return without it.
 

@@ -42,9 +42,7 @@ SPAN = LENGTH - GRAM + 1
 RANGE_BLOCKS = 30_000
 PLACE = np.uint64(2**32 - 1)
 BLOCKS = "blocks array<struct<start: int, strings: int, anchor: int, gram: bigint, digest: bigint>>"
-RUN = T.StructType.fromDDL(
-    "range int, suffixes array<struct<shared: int, rest: binary, before: binary, strings: int, gram: bigint, digest: bigint>>"
-)
+SUFFIX = "struct<shared: int, rest: binary, before: binary, strings: int, gram: bigint, digest: bigint>"
 FOUND = "gram bigint, digest bigint, repeated array<struct<first: int, last: int>>"
 
 
@@ -189,8 +187,10 @@ def merge_range(runs: pd.DataFrame) -> pd.DataFrame:
 def sorted_runs(texts: DataFrame, ranges: int) -> DataFrame:
     """Front-coded runs of the suffixes at the anchors listed in ``blocks``, one for each range."""
 
+    declared = T.StructType.fromDDL(f"range int, suffixes array<{SUFFIX}>")
+    schema = to_arrow_schema(declared)
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = to_arrow_schema(RUN)
         for batch in batches:
             suffixes: dict[int, list[tuple]] = {}
             for text, listed in zip(batch.column("text").to_pylist(), batch.column("blocks").to_pylist()):
@@ -204,7 +204,7 @@ def sorted_runs(texts: DataFrame, ranges: int) -> DataFrame:
             for number, found in suffixes.items():
                 yield pa.RecordBatch.from_pylist([{"range": number, "suffixes": front_coded(sorted(found))}], schema)
 
-    return texts.select("text", "blocks").mapInArrow(runs, RUN)
+    return texts.select("text", "blocks").mapInArrow(runs, declared)
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
