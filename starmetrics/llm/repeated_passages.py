@@ -224,7 +224,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     )
     ranges = 1 + chosen.count() // RANGE_BLOCKS
     runs = sorted_runs(texts.select("doc_id", "text").join(listed, "doc_id"), ranges)
-    partly = runs.groupBy("range").applyInPandas(merge_range, FOUND)
+    partly = runs.repartition(ranges, "range").groupBy("range").applyInPandas(merge_range, FOUND)
     whole = distinct.where("copies > 1").select("gram", "digest", F.lit(True).alias("whole"))
     known = placed.join(whole, ["gram", "digest"], "left").join(partly, ["gram", "digest"], "left")
     everything = F.array(F.struct(F.lit(0).alias("first"), (F.col("strings") - 1).alias("last")))
