@@ -39,8 +39,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds token ids and gives the text as the ids decode."""
-    model = pieces.model_bytes()
-    return pieces.decode(pieces.encode(docs, model).drop("text"), model, text="text")
+    return pieces.encode_and_decode(docs, pieces.model_bytes(), decoded="text")
 
 
 STAGES = [

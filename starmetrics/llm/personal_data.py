@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmetrics.llm.batches import map_column
+from starmetrics.llm.batches import map_column, quoted
 
 #: Kinds with an exact definition, in reporting order, then what the classifier finds.
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -131,8 +131,12 @@ def agreement(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.nd
 
 
 def classifier(votes: np.ndarray, counts: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Logistic weights (the last is the constant) for a span's votes but the exact one."""
+    """Logistic weights (the last is the constant) for a span's votes but the exact one.
+
+    Exact matches need no classifier, so it learns from the other candidates alone.
+    """
     x = np.hstack([votes[:, 1:], np.ones((len(votes), 1))])
+    counts = counts * (votes[:, 0] == 0)
     weights, share = np.zeros(x.shape[1]), counts / max(1, counts.sum())
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ weights))
@@ -156,18 +160,24 @@ def train(texts: DataFrame, text: str = "text") -> np.ndarray:
     return classifier(votes, counts, agreement(votes, counts))
 
 
+def spans_of(text: str | None, weights: np.ndarray) -> list[Span]:
+    """All spans of a text: those with an exact definition, and what the classifier adds."""
+    if not text:
+        return []
+    found = exact = exact_spans(text)
+    for start, end, votes in candidates(text, exact):
+        said = [votes >> bit & 1 for bit in range(1, len(VOTES))]
+        if not votes & 1 and np.dot(weights, [*said, 1]) > 0:
+            found = [*found, (start, len(KINDS) - 1, end)]
+    return sorted(found)
+
+
 def find(texts: DataFrame, weights: np.ndarray, text: str = "text", new: str = "spans") -> DataFrame:
     """``texts`` with its spans: kind, start and end in code points, and whether it is exact."""
 
     def spans(value: str | None) -> list[dict]:
-        if not value:
-            return []
-        found = exact = exact_spans(value)
-        for start, end, votes in candidates(value, exact):
-            said = [votes >> bit & 1 for bit in range(1, len(VOTES))]
-            if not votes & 1 and np.dot(weights, [*said, 1]) > 0:
-                found = [*found, (start, 4, end)]
-        return [{"kind": KINDS[k], "start": a, "end": b, "exact": k < 4} for a, k, b in sorted(found)]
+        exact = len(KINDS) - 1
+        return [{"kind": KINDS[k], "start": a, "end": b, "exact": k < exact} for a, k, b in spans_of(value, weights)]
 
     declared = f"`{new}` array<struct<kind: string, start: int, end: int, exact: boolean>>"
     return map_column(texts, text, declared, lambda: lambda rows: [[spans(x) for x in rows.to_pylist()]])
@@ -176,18 +186,16 @@ def find(texts: DataFrame, weights: np.ndarray, text: str = "text", new: str = "
 def redact(texts: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
     """``texts`` with every span replaced by its kind in angle brackets; overlapping spans merge."""
 
-    def cleaned(value: str | None, spans: list[dict]) -> str | None:
+    def cleaned(value: str | None) -> str | None:
         parts, place = [], 0
-        for span in spans:
-            if span["start"] >= place:
-                parts += [value[place : span["start"]], f"<{span['kind'].upper()}>"]
-            place = max(place, span["end"])
+        for start, kind, end in spans_of(value, weights):
+            if start >= place:
+                parts += [value[place:start], f"<{KINDS[kind].upper()}>"]
+            place = max(place, end)
         return "".join(parts) + value[place:] if parts else value
 
-    found = find(texts, weights, text, "_spans")
-    both = found.withColumn("_both", F.struct(F.col(text).alias("text"), "_spans")).drop(text, "_spans")
-    run = lambda rows: [[cleaned(x["text"], x["_spans"]) for x in rows.to_pylist()]]
-    return map_column(both, "_both", f"`{text}` string", lambda: run).drop("_both").select(texts.columns)
+    made = map_column(texts, text, f"`{text}` string", lambda: lambda rows: [[cleaned(x) for x in rows.to_pylist()]])
+    return made.select(*map(quoted, texts.columns))
 
 
 def listed(spans: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain, islice, pairwise
 from pathlib import Path
@@ -28,7 +29,7 @@ from starmetrics.llm.batches import map_column
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 #: Distinct words that a worker remembers; a full table is emptied and filled anew.
-TABLE_WORDS = 300_000
+TABLE_WORDS = 200_000
 _CHUNKS = re.compile(r"\n[^ \n]*| +[^ \n]*")
 
 
@@ -134,6 +135,22 @@ def piece_texts(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return [text(i) for i in range(pieces.get_piece_size())]
 
 
+def decoder(model: bytes) -> Callable[[pa.ListArray], list[str]]:
+    """A function that gives the text of each row of ids."""
+    texts = piece_texts(sentencepiece.SentencePieceProcessor(model_proto=model))
+    flat = np.frombuffer(b"".join(texts), np.uint8)
+    lengths = np.array(list(map(len, texts)))
+
+    def run(rows: pa.ListArray) -> list[str]:
+        counts = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
+        made, ends = gather(flat, lengths, rows.flatten().to_numpy())
+        cuts = np.concatenate([[0], ends])[np.cumsum([0, *counts])].tolist()
+        data = made.tobytes()
+        return [data[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in pairwise(cuts)]
+
+    return run
+
+
 def encode(texts: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
     """``texts`` with the ids of each text in a new column, as the library encodes it whole."""
 
@@ -148,28 +165,32 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "ids", text: str = "deco
     """``encoded`` with the text of each row's ids in a new column; null ids give an empty text."""
 
     def start():
-        texts = piece_texts(sentencepiece.SentencePieceProcessor(model_proto=model))
-        flat = np.frombuffer(b"".join(texts), np.uint8)
-        lengths = np.array(list(map(len, texts)))
-
-        def run(rows: pa.ListArray) -> list[list[str]]:
-            counts = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
-            made, ends = gather(flat, lengths, rows.flatten().to_numpy())
-            cuts = np.concatenate([[0], ends])[np.cumsum([0, *counts])].tolist()
-            data = made.tobytes()
-            whole = (data[a:b].removeprefix(b" ") for a, b in pairwise(cuts))
-            return [[x.decode("utf-8", "replace") for x in whole]]
+        back = decoder(model)
+        return lambda rows: [back(rows)]
+
+    return map_column(encoded, ids, f"`{text}` string", start)
+
+
+def encode_and_decode(texts: DataFrame, model: bytes, text: str = "text", decoded: str = "decoded") -> DataFrame:
+    """``texts`` with ``ids`` and the text that these decode to, in one pass of one Python worker."""
+
+    def start():
+        table, back = word_table(model), decoder(model)
+
+        def run(values):
+            ids = table.encode(values.to_pylist())
+            return [ids, back(ids)]
 
         return run
 
-    return map_column(encoded, ids, f"`{text}` string", start)
+    return map_column(texts, text, f"ids array<int>, `{decoded}` string", start)
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Number of ids of every document, with digests of the ids and of the text they decode to."""
     model = model_bytes()
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    coded = decode(encode(documents, model).drop("text"), model)
+    coded = encode_and_decode(documents, model)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
