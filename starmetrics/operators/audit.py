@@ -140,7 +140,7 @@ def fact_quality(
         "late_rows": late,
     }
     aggs = [F.count_if(c).alias(k) for k, c in conditions.items()]
-    aggs.append((F.sum("__copies") - F.count(F.lit(1))).alias("repeated_rows"))
+    aggs.append(F.coalesce(F.sum("__copies") - F.count(F.lit(1)), F.lit(0)).alias("repeated_rows"))
     totals = x.agg(*aggs)
     entries = [F.struct(F.lit(k).alias("check"), F.col(k).cast("bigint").alias("rows")) for k in QUALITY_CHECKS]
     return totals.select(F.inline(F.array(*entries)))

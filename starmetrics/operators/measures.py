@@ -283,6 +283,19 @@ class Measure:
         return self.expression
 
 
+def sound_measures(measures: list[Measure]) -> list[Measure]:
+    """The measures that can be evaluated: the first of each name, readable and on no cycle."""
+    readable: dict[str, Measure] = {}
+    for m in measures:
+        try:
+            m.node()
+        except MeasureError:
+            continue
+        readable.setdefault(normalize(m.name), m)
+    cycles = find_cycles({key: m.node() for key, m in readable.items()})
+    return [m for key, m in readable.items() if key not in cycles]
+
+
 class MeasureSet:
     """Measures resolved against each other, ready to compile to columns."""
 

@@ -30,7 +30,7 @@ from starmetrics.plans.declarations import check_declarations
 from starmetrics.plans.model import StarModel
 from starmetrics.plans.sales import load_model, read_declarations
 from starmetrics.plans.timecalc import TIME_ITEMS
-from starmetrics.sources.star import DECLARATION_TABLES, read_table
+from starmetrics.sources.star import DECLARATION_TABLES, read_table, table_path
 from starmetrics.registry import job
 
 
@@ -508,13 +508,16 @@ def load_star(spark: SparkSession, root: str) -> DataFrame:
     declarations = read_declarations(spark, root)
     frames = []
     for r in declarations["model_tables"]:
+        name = r["stored_name"]
         try:
-            df = read_table(spark, root, r["stored_name"], verify=True)
+            df = read_table(spark, root, name)
         except AnalysisException:
-            df = read_table(spark, root, r["stored_name"].lower(), verify=True)
+            name = name.lower()
+            df = read_table(spark, root, name)
+        stored = spark.read.parquet(table_path(root, name)).columns
         frames.append(df.agg(
             F.lit(r["model_name"]).alias("model_name"), F.lit(r["stored_name"]).alias("stored_name"),
-            F.count(F.lit(1)).alias("row_count"), F.lit(len(df.columns)).alias("column_count"),
+            F.count(F.lit(1)).alias("row_count"), F.lit(len(stored)).alias("column_count"),
         ))
     return _union(frames)
 

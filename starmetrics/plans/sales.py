@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmetrics.functions.dates import date_from_key
-from starmetrics.operators.measures import Measure, MeasureSet
+from starmetrics.operators.measures import Measure, MeasureSet, sound_measures
 from starmetrics.plans.model import ColumnSetting, Relationship, StarModel, TableInfo
 from starmetrics.sources.star import DATA_TABLES, DECLARATION_TABLES, DEFAULT_TEMPLATE, STAR_SCHEMAS, read_table
 
@@ -94,9 +94,15 @@ def read_declarations(spark: SparkSession, root: str, path_template: str = DEFAU
 def model_from_declarations(
     tables: dict[str, DataFrame], declarations: dict, restrictions: dict | None = None
 ) -> StarModel:
-    """Build the model from declaration rows over already-read stored tables."""
+    """Build the model from declaration rows over already-read stored tables.
+
+    Stored names match regardless of case.  Faulty declarations are left out,
+    so that one of them does not stop queries on the rest; ``model_validation``
+    reports them.
+    """
+    known = {name.lower(): name for name in tables}
     infos = [
-        TableInfo(r["stored_name"], r["model_name"], r["kind"], r["description"])
+        TableInfo(known.get(r["stored_name"].lower(), r["stored_name"]), r["model_name"], r["kind"], r["description"])
         for r in declarations["model_tables"]
     ]
     fact = next(i.stored_name for i in infos if i.kind == "fact")
@@ -107,13 +113,14 @@ def model_from_declarations(
             bool(r["rely_on_integrity"]), bool(r["is_active"]),
         )
         for r in declarations["model_relationships"]
+        if r["from_table"].lower() in known and r["to_table"].lower() in known
     ]
     measures = MeasureSet(
-        [
+        sound_measures([
             Measure(r["measure_name"], r["expression"], r["home_table"], r["format_kind"],
                     r["display_folder"], r["description"], r["ordinal"])
             for r in sorted(declarations["model_measures"], key=lambda r: r["ordinal"])
-        ]
+        ])
     )
     settings = [
         ColumnSetting(r["table_name"], r["column_name"], bool(r["is_hidden"]), r["sort_by_column"],

@@ -68,18 +68,26 @@ TIME_ITEMS = [
 ITEMS_BY_NAME = {i.name.lower(): i for i in TIME_ITEMS}
 
 
+def text_literal(text: str) -> str:
+    """A text as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def item(name: str) -> TimeItem:
     return ITEMS_BY_NAME[name.lower()]
 
 
 def _closure(items: list[TimeItem], known: dict[str, TimeItem]) -> list[TimeItem]:
+    """The items and all that they build on, each after what it needs."""
     out: dict[str, TimeItem] = {}
 
-    def add(it: TimeItem):
+    def add(it: TimeItem, above: tuple[str, ...] = ()):
         if it.name in out:
             return
+        if it.name in above:
+            raise ValueError(f"time items refer to each other: {', '.join(above)}")
         for dep in it.needs:
-            add(known[dep.lower()])
+            add(known[dep.lower()], (*above, it.name))
         out[it.name] = it
 
     for it in items:
@@ -180,7 +188,7 @@ def evaluate_time(
         joined = daily.join(bridge, daily[fk] == bridge["__day"])
 
     def condition(name: str) -> str:
-        hit = f"{ITEM} = '{name}'"
+        hit = f"{ITEM} = {text_literal(name)}"
         return f"({hit} OR {ITEM} IS NULL)" if name == current else hit
 
     aggs = [
@@ -222,7 +230,7 @@ def to_long(wide: DataFrame, keys: list[str], measures: list[str], items: list,
     its = [item(i) if isinstance(i, str) else i for i in items]
     structs = []
     for it in its:
-        fields = [f"'{it.name}' AS item", f"{it.ordinal} AS ordinal"]
+        fields = [f"{text_literal(it.name)} AS item", f"{it.ordinal} AS ordinal"]
         for m in measures:
             value = quoted(f"{m}|{it.name}")
             fields.append(f"CAST({value} AS {cast}) AS {quoted(m)}" if cast else f"{value} AS {quoted(m)}")

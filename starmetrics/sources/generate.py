@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmetrics.functions.dates import calendar_columns
-from starmetrics.operators.joins import BROADCAST_ROW_LIMIT
+
+#: Key values that one range of the numbering spans.
+KEY_RANGE = 100_000
 
 FACT_COLUMNS = ["id", "ProductCategoryID", "GeoID", "DateID", "Sales", "Costs"]
 
@@ -51,23 +53,19 @@ def hashed_draw(seed: int, salt: int, column: str, size: Column | int) -> Column
 
 
 def indexed_keys(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """Distinct keys numbered ``0 .. k-1`` in key order, and ``k``.
+    """Distinct integer keys numbered ``0 .. k-1`` in key order, and ``k``.
 
-    A key set within the broadcast bound is numbered by a window and marked
-    for broadcast; a larger one is numbered by ``zipWithIndex`` over the
-    sorted keys, which needs no single partition.
+    Keys are numbered within ranges of ``KEY_RANGE`` values, each range starting
+    after the keys of the ranges before it.
     """
     distinct = keys.select(F.col(key).alias("__key")).where(F.col("__key").isNotNull()).distinct()
-    k = distinct.count()
-    if k <= BROADCAST_ROW_LIMIT:
-        numbered = distinct.select("__key", (F.row_number().over(Window.orderBy("__key")) - 1).alias("__idx"))
-        return F.broadcast(numbered), k
-    spark = distinct.sparkSession
-    rdd = distinct.orderBy("__key").rdd.zipWithIndex().map(lambda kv: (kv[0][0], kv[1]))
-    numbered = spark.createDataFrame(rdd, T.StructType([
-        T.StructField("__key", distinct.schema["__key"].dataType), T.StructField("__idx", T.LongType()),
-    ]))
-    return numbered, k
+    ranged = distinct.withColumn("__range", F.floor(F.col("__key") / KEY_RANGE))
+    sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__range", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
+    place = F.row_number().over(Window.partitionBy("__range").orderBy("__key")) - 1
+    numbered = ranged.withColumn("__place", place).join(offsets, "__range")
+    return numbered.select("__key", (F.col("__offset") + F.col("__place")).alias("__idx")), distinct.count()
 
 
 def generate_fact(

@@ -156,25 +156,20 @@ def read_table(
     schema: T.StructType | None = None,
     path_template: str = DEFAULT_TEMPLATE,
     fmt: str = "parquet",
-    verify: bool = False,
 ) -> DataFrame:
     """Read stored table ``name`` under ``root`` with its declared schema.
 
     ``schema`` defaults to the star's declared schema when ``name`` is one of
-    its tables (compared regardless of case).  The declared schema is given to
-    the reader, so no job infers it from the files; a stored column of another
-    type then fails when read.  With ``verify`` the stored schema is read and
-    compared first, and a missing column or type mismatch fails at once.
+    its tables (compared regardless of case).  The stored schema is compared
+    with it first, so a missing column or type mismatch fails at once.
     """
     declared = schema if schema is not None else STAR_SCHEMAS.get(name.lower())
     path = table_path(root, name, path_template)
     if declared is None:
         return spark.read.format(fmt).load(path)
-    if verify:
-        stored = spark.read.format(fmt).load(path)
-        check_schema(name, stored.schema, declared)
-        return stored.select(*[f.name for f in declared.fields])
-    return spark.read.format(fmt).schema(declared).load(path)
+    stored = spark.read.format(fmt).load(path)
+    check_schema(name, stored.schema, declared)
+    return stored.select(*[f.name for f in declared.fields])
 
 
 def read_star(

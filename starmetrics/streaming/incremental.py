@@ -5,10 +5,8 @@ both checkpointed under ``state``, make the result exact across batches and
 restarts:
 
 1. de-duplication by id: a re-delivered copy counts once whenever it arrives.
-   By default every seen id is remembered (exact for any re-delivery delay);
-   with ``redelivery_window`` the state keeps ids only for that long after
-   their ``loaded_at`` (copies are identical, ``loaded_at`` included), which
-   bounds the state when copies are known to arrive within the window;
+   Every seen id is remembered, so neither late copies nor files that land out
+   of order change the result;
 2. a streaming aggregation to the fact's key level (day, area, category):
    its state is bounded by the dimensions, not by the facts.  A row landing
    late for an old order day updates that day's key.
@@ -41,7 +39,6 @@ def start(
     spark: SparkSession,
     landing: str,
     state: str,
-    redelivery_window: str | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -57,12 +54,7 @@ def start(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = reader.parquet(landing)
-    if redelivery_window:
-        # Watermarks need a time-zone-aware timestamp; landing times are wall-clock.
-        timed_rows = rows.withColumn("__landed", F.col("loaded_at").cast("timestamp"))
-        facts = timed_rows.withWatermark("__landed", redelivery_window).dropDuplicatesWithinWatermark(["id"])
-    else:
-        facts = rows.dropDuplicates(["id"])
+    facts = rows.dropDuplicates(["id"])
     per_key = facts.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("Sales").cast("bigint")).alias("sales"),

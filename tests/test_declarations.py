@@ -1,6 +1,14 @@
 """Declaration checks with planted errors."""
 
+import os
+
+import pytest
+
+from starmetrics.plans.catalog import ModelValidationError, create_model, model_validation, populate_model
 from starmetrics.plans.declarations import check_declarations
+from starmetrics.plans.summaries import star_summary
+from starmetrics.sources.star import SchemaMismatch
+from tests.conftest import rows_of
 
 SCHEMAS = {
     "order_facts": ["id", "DateID", "GeoID", "Sales", "Costs"],
@@ -50,3 +58,41 @@ def test_planted_errors_are_found_and_others_kept():
         ("relationship", "order_facts.GeoID"): None,
         ("relationship", "order_facts.ProductID"): "unknown_name",
     }
+
+
+def copied_star(source: str, target) -> str:
+    """A folder with links to the stored tables, some of which a test then replaces."""
+    for name in os.listdir(source):
+        os.symlink(f"{source}/{name}", f"{target}/{name}")
+    return str(target)
+
+
+@pytest.mark.parametrize(
+    "table, row, issue",
+    [
+        ("model_measures", {"measure_name": "Sales", "expression": "sum(Costs)"}, "duplicate_name"),
+        ("model_measures", {"measure_name": "Loop", "expression": "[Loop] - [Sales]"}, "cycle"),
+        ("model_measures", {"measure_name": "Broken", "expression": "sum((("}, None),
+        ("model_relationships", {"to_table": "no_such_table"}, "unknown_name"),
+    ],
+)
+def test_one_faulty_declaration_is_reported_and_stops_no_query(spark, odd, tmp_path, table, row, issue):
+    root = copied_star(odd, tmp_path)
+    stored = spark.read.parquet(f"{odd}/{table}.parquet")
+    extra = stored.limit(1).collect()[0].asDict() | row
+    os.unlink(f"{root}/{table}.parquet")
+    stored.union(spark.createDataFrame([tuple(extra[c] for c in stored.columns)], stored.schema)).coalesce(1).write.parquet(f"{root}/{table}.parquet")
+    assert rows_of(star_summary(spark, root)) == rows_of(star_summary(spark, odd))
+    assert [r.status for r in populate_model(spark, root).collect()].count("error") >= 1
+    issues = {r.issue for r in model_validation(spark, root).collect()}
+    assert issue in issues if issue else issues
+    with pytest.raises(ModelValidationError):
+        create_model(spark, root)
+
+
+def test_a_missing_fact_column_fails(spark, odd, tmp_path):
+    root = copied_star(odd, tmp_path)
+    os.unlink(f"{root}/order_facts.parquet")
+    spark.read.parquet(f"{odd}/order_facts.parquet").drop("Sales").write.parquet(f"{root}/order_facts.parquet")
+    with pytest.raises(SchemaMismatch):
+        star_summary(spark, root)
