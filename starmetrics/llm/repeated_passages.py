@@ -35,6 +35,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from starmetrics.llm.batches import map_column
 from starmetrics.llm.components import saved
 from starmetrics.llm.near_duplicates import mixed
+from starmetrics.session import new_work_folder
 
 LENGTH, GRAM = 200, 64
 SPAN = LENGTH - GRAM + 1
@@ -211,7 +212,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """``doc_id`` and byte ranges that repeated strings cover; ranges may overlap."""
     run = lambda rows: [[blocks(text) for text in rows.to_pylist()]]
     cut = map_column(texts.select("doc_id", "text"), "text", BLOCKS, lambda: run)
-    placed = saved(cut.select("doc_id", F.inline("blocks")))
+    # As Parquet, this largest table takes a third of the room of a checkpoint.
+    folder = new_work_folder(texts.sparkSession, "repeated_passages")
+    cut.select("doc_id", F.inline("blocks")).write.parquet(f"{folder}/blocks")
+    placed = texts.sparkSession.read.parquet(f"{folder}/blocks")
     often = placed.groupBy("gram").count().where("count > 1").select("gram")
     placed = saved(placed.join(often, "gram", "left_semi"))
     distinct = placed.groupBy("gram", "digest").agg(
