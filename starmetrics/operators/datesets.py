@@ -55,6 +55,11 @@ class DateSets:
         a = F.array_max(v)
         return self._span(F.trunc(a, unit), a)
 
+    def week_to_date(self, v: Column) -> Column:
+        """Days of the anchor's week, which starts on Sunday, through the anchor."""
+        a = F.array_max(v)
+        return self._span(F.date_sub(a, F.dayofweek(a) - 1), a)
+
     def trailing(self, v: Column, days: int) -> Column:
         """The ``days`` days ending on the anchor."""
         a = F.array_max(v)

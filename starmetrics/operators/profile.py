@@ -2,62 +2,47 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def row_and_distinct_counts(df: DataFrame, copies: str | None = None) -> DataFrame:
-    """One row: stored rows (repeats included) and distinct rows.
-
-    With ``copies``, ``df`` already holds distinct rows and that column counts
-    how often each was stored.
-    """
-    if copies is not None:
-        return df.agg(
-            F.coalesce(F.sum(copies), F.lit(0)).cast("bigint").alias("row_count"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-        )
+def row_and_distinct_counts(df: DataFrame) -> DataFrame:
+    """One row: stored rows (repeats included) and distinct rows."""
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    return row_and_distinct_counts(per_row, "__copies")
+    return per_row.agg(
+        F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+    )
 
 
 def column_profile(
-    df: DataFrame,
-    annotations: dict[str, dict] | None = None,
-    annotation_types: dict[str, str] | None = None,
-    copies: str | None = None,
+    df: DataFrame, annotations: dict[str, dict] | None = None, annotation_types: dict[str, str] | None = None
 ) -> DataFrame:
     """One row per column: ``column_name``, ``data_type``, the annotation
     fields (typed by ``annotation_types``; missing ones null), ``null_count``
     and ``distinct_count`` (distinct non-null values).
 
-    All columns are profiled in one aggregation over the table.  With
-    ``copies`` the rows are distinct stored rows and null counts are weighted
-    by that column (which is not profiled itself).
+    Each column is counted by value on its own.  A columnar source is thus
+    still read once, a frequent value is one row per task in the shuffle, and
+    no row is copied for each column, as several distinct counts in one
+    aggregation would.
     """
     annotations = annotations or {}
     annotation_types = annotation_types or {}
-    fields = [f for f in df.schema.fields if f.name != copies]
-
-    def nulls(c: str):
-        if copies is None:
-            return F.count_if(F.col(f"`{c}`").isNull())
-        return F.coalesce(F.sum(F.when(F.col(f"`{c}`").isNull(), F.col(copies))), F.lit(0))
-
-    stats = df.agg(
-        *[nulls(f.name).alias(f"__null_{i}") for i, f in enumerate(fields)],
-        *[F.count_distinct(F.col(f"`{f.name}`")).alias(f"__distinct_{i}") for i, f in enumerate(fields)],
-    )
-    entries = []
-    for i, field in enumerate(fields):
+    frames = []
+    for field in df.schema.fields:
         extra = annotations.get(field.name, {})
-        entries.append(
-            F.struct(
+        values = df.groupBy(F.col(f"`{field.name}`").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        nulls = F.sum(F.when(F.col("value").isNull(), F.col("rows")))
+        frames.append(
+            values.agg(F.coalesce(nulls, F.lit(0)).alias("null_count"), F.count("value").alias("distinct_count")).select(
                 F.lit(field.name).alias("column_name"),
                 F.lit(field.dataType.simpleString()).alias("data_type"),
                 *[F.lit(extra.get(k)).cast(t).alias(k) for k, t in annotation_types.items()],
-                F.col(f"__null_{i}").cast("bigint").alias("null_count"),
-                F.col(f"__distinct_{i}").cast("bigint").alias("distinct_count"),
+                "null_count",
+                "distinct_count",
             )
         )
-    return stats.select(F.inline(F.array(*entries)))
+    return reduce(DataFrame.unionByName, frames)

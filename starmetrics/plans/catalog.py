@@ -27,9 +27,10 @@ from starmetrics.operators.audit import (
 from starmetrics.operators.measures import CountRows, SumOf, normalize
 from starmetrics.operators.profile import column_profile, row_and_distinct_counts
 from starmetrics.plans.declarations import check_declarations
-from starmetrics.plans.model import StarModel
+from starmetrics.plans.model import ModelError, StarModel
 from starmetrics.plans.sales import load_model, read_declarations
 from starmetrics.plans.timecalc import TIME_ITEMS
+from starmetrics.session import new_work_folder
 from starmetrics.sources.star import DECLARATION_TABLES, read_table, table_path
 from starmetrics.registry import job
 
@@ -311,16 +312,11 @@ def info_tables(spark: SparkSession, root: str) -> DataFrame:
     return tables_dictionary(load_model(spark, root))
 
 
-def tables_dictionary(model: StarModel, copies: dict[str, str] | None = None) -> DataFrame:
-    """Table dictionary of a model (see ``info_tables``).
-
-    ``copies`` names, per stored table, a column of copy counts when that
-    table is held as its distinct rows (see ``derived.fact_profile``).
-    """
-    copies = copies or {}
+def tables_dictionary(model: StarModel) -> DataFrame:
+    """Table dictionary of a model (see ``info_tables``)."""
     frames = []
     for info in model.infos:
-        counts = row_and_distinct_counts(model.tables[info.stored_name], copies.get(info.stored_name))
+        counts = row_and_distinct_counts(model.tables[info.stored_name])
         frames.append(counts.select(
             F.lit(info.stored_name).alias("stored_name"), F.lit(info.model_name).alias("model_name"),
             F.lit(info.kind).alias("kind"), F.lit(info.description).cast("string").alias("description"),
@@ -352,19 +348,15 @@ def info_columns(spark: SparkSession, root: str) -> DataFrame:
     return columns_dictionary(load_model(spark, root))
 
 
-def columns_dictionary(model: StarModel, copies: dict[str, str] | None = None) -> DataFrame:
-    """Column dictionary of a model (see ``info_columns``); ``copies`` as for
-    ``tables_dictionary``."""
-    copies = copies or {}
+def columns_dictionary(model: StarModel) -> DataFrame:
+    """Column dictionary of a model (see ``info_columns``)."""
     frames = []
     for info in model.infos:
         settings = _settings_by_column(model, info.stored_name)
         for c in model.tables[info.stored_name].columns:
             settings.setdefault(c, {"is_hidden": False})
             settings[c].setdefault("is_hidden", False)
-        prof = column_profile(
-            model.tables[info.stored_name], settings, _ANNOTATION_TYPES, copies.get(info.stored_name)
-        )
+        prof = column_profile(model.tables[info.stored_name], settings, _ANNOTATION_TYPES)
         frames.append(prof.select(F.lit(info.model_name).alias("model_name"), "*"))
     return _union(frames).select(
         "model_name", "column_name", "data_type", "is_hidden", "sort_by_column", "format_kind",
@@ -531,23 +523,35 @@ class ModelValidationError(RuntimeError):
     """The model failed validation; nothing was published."""
 
 
-@job
-def create_model(spark: SparkSession, root: str, already_created: bool = False) -> DataFrame:
-    """Build, validate and publish the model; list its objects.
+#: The view that lists the objects of the model published in a session.
+MODEL_OBJECTS = "model_objects"
+
 
-    With ``already_created`` an existing published model is reused (its views
-    are not registered again).  Any validation problem fails the job before
-    anything is published.
+@job
+def create_model(
+    spark: SparkSession, root: str, already_created: bool = False, target: str | None = None
+) -> DataFrame:
+    """Build, validate and publish the model, then write its derived tables; list its objects.
+
+    Any validation problem fails the job before anything is published.  The
+    daily summary and the dictionaries are written under ``target`` (by default
+    a new folder) and published as views beside the model's tables.  With
+    ``already_created`` the model published in this session is reused: nothing
+    is read, built or written, and without one the job fails.
     """
+    from starmetrics.plans.derived import write_derived
+
+    if already_created:
+        if not spark.catalog.tableExists(MODEL_OBJECTS):
+            raise ModelError("no model has been published in this session")
+        return spark.table(MODEL_OBJECTS)
     model = load_model(spark, root)
-    problems = model_validation(spark, root)
-    if problems.limit(1).count() > 0:
+    if model_validation(spark, root).limit(1).count() > 0:
         raise ModelValidationError("model validation failed; see model_validation")
-    if not already_created:
-        publish(model)
-        from starmetrics.plans.derived import register_derived
-
-        register_derived(spark, model)
+    publish(model)
+    target = target or new_work_folder(spark, "model")
+    for name in write_derived(model, target):
+        spark.read.parquet(f"{target}/{name}").createOrReplaceTempView(name)
     rows = []
     for i, info in enumerate(model.infos, start=1):
         rows.append(("table", info.model_name, i))
@@ -569,7 +573,9 @@ def create_model(spark: SparkSession, root: str, already_created: bool = False)
         T.StructField("object_kind", T.StringType()), T.StructField("object_name", T.StringType()),
         T.StructField("ordinal", T.IntegerType()),
     ])
-    return spark.createDataFrame(rows, schema)
+    objects = spark.createDataFrame(rows, schema)
+    objects.createOrReplaceTempView(MODEL_OBJECTS)
+    return objects
 
 
 # ------------------------------------------------------------ SQL checks

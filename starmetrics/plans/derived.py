@@ -1,17 +1,15 @@
 """Derived tables of the model: the daily summary and the four dictionaries.
 
 A derived table is defined by an expression over the model (a function from
-the model to a DataFrame).  ``register_derived`` publishes them as temporary
-views; ``write_derived`` stores them, overwriting earlier versions, after
-re-reading every source so that nothing cached from earlier reads is used.
-A rerun after an interrupted refresh rewrites every table completely.  A
-refresh reads the landed fact once: its distinct rows and copy counts are
-written first and every derived table is computed from them.
+the model to a DataFrame).  ``write_derived`` stores them, overwriting earlier
+versions; ``refresh_derived`` does so after re-reading every source, so that
+nothing cached from earlier reads is used.  A rerun after an interrupted
+refresh rewrites every table completely.  Each table is computed from the
+stored columns it needs, and nothing but the tables is written.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 from typing import Callable
 
@@ -37,35 +35,26 @@ FROM (SELECT DISTINCT id, DateID, Sales, Costs FROM order_facts) GROUP BY 1
 """
 
 
-COPIES = "__copies"
-
-
-def fact_profile(spark: SparkSession, model: StarModel, folder: str) -> StarModel:
-    """The model over its fact's distinct stored rows, written once to ``folder``.
-
-    Each distinct row keeps its number of stored copies in ``__copies``.  The
-    written table cuts the lineage, and every derived table is then computed
-    from it without reading or de-duplicating the landed fact again.
-    """
-    fact = model.tables[model.fact]
-    fact.groupBy(*fact.columns).agg(F.count(F.lit(1)).alias(COPIES)).write.mode("overwrite").parquet(folder)
-    tables = dict(model.tables)
-    tables[model.fact] = spark.read.parquet(folder)
-    return replace(model, tables=tables, unique_facts=True)
-
-
-def dictionary_tables(model: StarModel, copies: dict[str, str] | None = None) -> dict[str, Callable[[], DataFrame]]:
+def dictionary_tables(model: StarModel) -> dict[str, Callable[[], DataFrame]]:
     """The four dictionary tables of a model, by table name."""
     from starmetrics.plans import catalog
 
     return {
-        "xTables": lambda: catalog.tables_dictionary(model, copies),
-        "xColumns": lambda: catalog.columns_dictionary(model, copies),
+        "xTables": lambda: catalog.tables_dictionary(model),
+        "xColumns": lambda: catalog.columns_dictionary(model),
         "xRelationships": lambda: catalog.relationships_dictionary(model),
         "xMeasures": lambda: catalog.measures_dictionary(model),
     }
 
 
+def write_derived(model: StarModel, target: str) -> list[str]:
+    """Write the daily summary and the dictionaries under ``target``; returns their names."""
+    tables = {"daily_summary": lambda: daily_summary(model)} | dictionary_tables(model)
+    for name, make in tables.items():
+        write_path(make(), f"{target}/{name}", mode="overwrite")
+    return list(tables)
+
+
 def register_derived(spark: SparkSession, model: StarModel) -> None:
     """Publish the daily summary as a temporary view named ``daily_summary``."""
     daily_summary(model).createOrReplaceTempView("daily_summary")
@@ -94,8 +83,7 @@ def add_dictionary_tables(
 ) -> DataFrame:
     """Store the four dictionary tables under ``target``; each is defined once."""
     target = target or new_work_folder(spark, "dictionary")
-    model = fact_profile(spark, load_model(spark, root), f"{target}/_profile")
-    defs = dictionary_tables(model, {model.fact: COPIES})
+    defs = dictionary_tables(load_model(spark, root))
     wanted = list(dict.fromkeys(names or list(defs)))
     for n in wanted:
         write_path(defs[n](), f"{target}/{n}", mode="overwrite")
@@ -110,9 +98,4 @@ def refresh_derived(
     target = target or new_work_folder(spark, "derived")
     for name in DATA_TABLES + DECLARATION_TABLES:
         spark.catalog.refreshByPath(table_path(root, name, path_template))
-    model = fact_profile(spark, load_model(spark, root, path_template), f"{target}/_profile")
-    tables: dict[str, Callable[[], DataFrame]] = {"daily_summary": lambda: daily_summary(model)}
-    tables.update(dictionary_tables(model, {model.fact: COPIES}))
-    for n, make in tables.items():
-        write_path(make(), f"{target}/{n}", mode="overwrite")
-    return _written_counts(spark, target, list(tables))
+    return _written_counts(spark, target, write_derived(load_model(spark, root, path_template), target))

@@ -21,6 +21,8 @@ Only the dimensions a query names are joined.  Keys compare by numeric value.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +41,7 @@ from starmetrics.operators.measures import (
     partial_aggregate,
     to_column,
 )
+from starmetrics.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,10 @@ class ColumnSetting:
     description: str | None = None
 
 
+#: In place of a filter's value: the filter is lifted.
+ALL = object()
+
+
 class ModelError(ValueError):
     """A name that resolves to nothing, or a query the model cannot answer."""
 
@@ -304,6 +311,7 @@ class StarModel:
         by: list = (),
         where: list[tuple[str, Column]] = (),
         rollup: bool = False,
+        cube: bool = False,
     ) -> DataFrame:
         """Measures grouped by attributes under dimension filters.
 
@@ -311,7 +319,8 @@ class StarModel:
         ``Measure`` objects.  ``by``: attribute names as for ``resolve``.
         ``where``: ``(table, predicate)`` pairs; the predicate reads that
         table's columns.  With ``rollup`` the attributes form a drill path
-        with subtotals and a ``__grouping`` column from ``grouping_id()``.
+        with subtotals and a ``__grouping`` column from ``grouping_id()``; with
+        ``cube`` there are totals over every combination of attributes.
         """
         nodes = self.measure_nodes(list(measures))
         leafs = list(dict.fromkeys(l for n in nodes.values() for l in leaves(n)))
@@ -319,18 +328,56 @@ class StarModel:
         pre = self.prepared(leafs, attrs, where)
         keys = [f"__a{i}" for i in range(len(attrs))]
         finals = [final_aggregate(leaf) for leaf in leafs]
-        if rollup:
-            grouped = pre.rollup(*keys).agg(*finals, F.grouping_id().alias("__grouping"))
+        if rollup or cube:
+            levels = pre.cube(*keys) if cube else pre.rollup(*keys)
+            grouped = levels.agg(*finals, F.grouping_id().alias("__grouping"))
         else:
             grouped = pre.groupBy(*keys).agg(*finals)
         out = [F.col(k).alias(a.alias) for k, a in zip(keys, attrs)]
-        if rollup:
+        if rollup or cube:
             out.append(F.col("__grouping"))
         out += [to_column(node).alias(name) for name, node in nodes.items()]
         return grouped.select(*out)
 
+    def evaluate_replaced(
+        self, measures: list, by: list, replaced: dict[str, dict[str, object]], where: list[tuple[str, Column]] = ()
+    ) -> DataFrame:
+        """Measures per cell, beside the same measures under replaced filters.
+
+        A cell filters the facts to one value of each attribute in ``by``.
+        ``replaced`` maps a suffix to the attributes (by output name) whose
+        filter changes: to another value, or to ``ALL`` to lift it.  Values of
+        any measure are right, as each is computed over its own set of facts.
+
+        The facts are read once, for the cells and their totals over every
+        combination of attributes; those are checkpointed and looked up.
+        """
+        checkpoint_root(self.tables[self.fact].sparkSession)
+        values = self.evaluate(measures, by, where, cube=True).checkpoint()
+        names = [self.resolve(a).alias for a in by]
+        found = list(self.measure_nodes(list(measures)))
+        cells = values.where("__grouping = 0").drop("__grouping")
+        for suffix, changes in replaced.items():
+            if unknown := set(changes) - set(names):
+                raise ModelError(f"filters to replace are not grouped by: {sorted(unknown)}")
+            lifted = [changes.get(n) is ALL for n in names]
+            level = sum(1 << i for i, all_ in enumerate(reversed(lifted)) if all_)
+            side = values.where(F.col("__grouping") == level)
+            for name, value in changes.items():
+                if value is not ALL:
+                    side = side.where(F.col(f"`{name}`").eqNullSafe(F.lit(value)))
+            kept = [n for n in names if n not in changes]
+            side = side.select(
+                *[F.col(f"`{n}`").alias(f"__key{i}") for i, n in enumerate(kept)],
+                *[F.col(f"`{m}`").alias(f"{m}{suffix}") for m in found],
+            )
+            same = [F.col(f"`{n}`").eqNullSafe(F.col(f"__key{i}")) for i, n in enumerate(kept)]
+            cells = cells.join(side, reduce(and_, same, F.lit(True)), "left").drop(*[f"__key{i}" for i in range(len(kept))])
+        return cells
+
 
 __all__ = [
+    "ALL",
     "Attribute",
     "ColumnSetting",
     "ModelError",

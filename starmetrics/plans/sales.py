@@ -13,6 +13,7 @@ Python for stars stored without declaration tables.
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,17 +136,23 @@ def model_from_declarations(
 
 def load_model(
     spark: SparkSession,
-    root: str,
+    root: str | StarModel,
     path_template: str = DEFAULT_TEMPLATE,
     restrictions: dict | None = None,
     clean_fact: str | None = None,
 ) -> StarModel:
     """Read the star under ``root`` and build its model from the declaration tables.
 
+    A loaded model in place of ``root`` is used as it is, with ``restrictions``
+    added.  Every job that evaluates the model therefore also runs over one, for
+    example over a cleaned fact.
+
     With ``clean_fact`` (a folder written by ``storage.write_clean_fact``) the
     model reads that de-duplicated, month-partitioned fact instead of the
     landed one and skips de-duplication in every query.
     """
+    if isinstance(root, StarModel):
+        return replace(root, restrictions={**root.restrictions, **(restrictions or {})})
     tables = {n: read_table(spark, root, n, path_template=path_template) for n in DATA_TABLES}
     if clean_fact is not None:
         tables["order_facts"] = spark.read.parquet(clean_fact).select(

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmetrics.session import new_work_folder
+from starmetrics.plans.sales import ORDER_MONTH_PARTITIONS, load_built_star, load_model
+from starmetrics.session import checkpoint_root, new_work_folder
 from starmetrics.sources.generate import FACT_COLUMNS, calendar_table, generate_fact as draw_facts, literal_table
 from starmetrics.sources.sinks import read_path, roundtrip_row, save_table, write_path, qualified
 from starmetrics.sources.star import DATA_TABLES, MEASURE_HOST_SCHEMA, read_table
@@ -183,38 +184,75 @@ def sink_table_roundtrip(
 
 def with_order_month(fact: DataFrame) -> DataFrame:
     """Partition columns ``order_year`` and ``order_month`` from a valid day key, else null."""
-    from starmetrics.plans.sales import ORDER_MONTH_PARTITIONS
-
     return fact.withColumns({c: f(F.col("DateID")) for c, f in ORDER_MONTH_PARTITIONS.items()})
 
 
+def write_by_month(fact: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Write a fact partitioned by order year and month.
+
+    Rows are rebalanced by month first: adaptive execution merges small months
+    into one task and splits large ones, so the number of files follows the
+    size of the data and not the number of tasks, and no month is held by one task.
+    """
+    months = list(ORDER_MONTH_PARTITIONS)
+    spread = with_order_month(fact).hint("rebalance", *months).sortWithinPartitions(*months, "DateID")
+    write_path(spread, path, fmt=fmt, mode=mode, partition_by=months)
+
+
 @job
 def sink_partitioned_fact(
-    spark: SparkSession,
-    root: str,
-    target: str | None = None,
-    fmt: str = "parquet",
-    files_per_partition: int | None = None,
+    spark: SparkSession, root: str, target: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Write the fact partitioned by order year and month; rows per partition read back.
+    """Write the fact partitioned by order year and month; rows of each partition read back.
 
-    By default every task sorts its rows by the partition columns and writes
-    each partition's file in turn, without a shuffle.  With
-    ``files_per_partition`` the rows are first spread by (year, month, a hash
-    of the id) so each month lands in about that many files, whatever the
-    number of input tasks; no month is ever sent to a single task.
+    Every partition is counted by a read filtered on both columns, which opens
+    that partition's files alone.
     """
-    target = target or new_work_folder(spark, "partitioned_fact")
-    path = f"{target}/Tables/order_facts"
-    fact = with_order_month(read_table(spark, root, "order_facts"))
-    if files_per_partition:
-        spread = F.pmod(F.xxhash64("id"), F.lit(files_per_partition))
-        fact = fact.repartition("order_year", "order_month", spread)
-    fact = fact.sortWithinPartitions("order_year", "order_month")
-    write_path(fact, path, fmt=fmt, mode="errorifexists", partition_by=["order_year", "order_month"])
+    path = f"{target or new_work_folder(spark, 'partitioned_fact')}/Tables/order_facts"
+    write_by_month(read_table(spark, root, "order_facts"), path, fmt)
     back = read_path(spark, path, fmt)
-    return back.groupBy("order_year", "order_month").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.col("order_year").cast("int"), F.col("order_month").cast("int"), "rows"
+    year, month = (F.col(c).cast("int") for c in ORDER_MONTH_PARTITIONS)
+    months = back.select(year.alias("year"), month.alias("month")).distinct().collect()
+    frames = [
+        back.where(year.eqNullSafe(F.lit(m.year)) & month.eqNullSafe(F.lit(m.month))).agg(
+            F.lit(m.year).cast("int").alias("order_year"), F.lit(m.month).cast("int").alias("order_month"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        for m in months
+    ]
+    if not frames:
+        return back.select(year.alias("order_year"), month.alias("order_month"), F.lit(0).cast("bigint").alias("rows"))
+    return _union(frames)
+
+
+def merge_landed(spark: SparkSession, path: str, landed: DataFrame) -> DataFrame:
+    """Add the new orders of a landed batch to a fact stored by ``write_by_month``.
+
+    Copies of an order share its day and so its month: the batch is compared
+    with the months it holds, and only months that gain rows get new files.
+    Nothing stored is replaced, so a merge that stopped half-way is completed
+    by running it again, and a batch merged twice adds nothing.  Returns one
+    row per month: rows before, added and after, and whether it was written.
+    """
+    months = list(ORDER_MONTH_PARTITIONS)
+    checkpoint_root(spark)
+    stored = spark.read.parquet(path)
+    batch = with_order_month(landed.distinct())
+    held = [
+        F.col("order_year").eqNullSafe(F.lit(m.order_year)) & F.col("order_month").eqNullSafe(F.lit(m.order_month))
+        for m in batch.select(*months).distinct().collect()
+    ]
+    known = stored.where(reduce(lambda x, y: x | y, held, F.lit(False))).select("id")
+    new = batch.join(known, "id", "left_anti").select(*batch.columns).checkpoint()
+    rows = F.count(F.lit(1))
+    before = stored.groupBy(*months).agg(rows.alias("rows_before")).checkpoint()
+    write_by_month(new.drop(*months), path, mode="append")
+    added = new.groupBy(*months).agg(rows.alias("rows_added"))
+    after = spark.read.parquet(path).groupBy(*months).agg(rows.alias("rows_after"))
+    counts = before.unionByName(added, allowMissingColumns=True).unionByName(after, allowMissingColumns=True)
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    return counts.groupBy(*months).agg(total("rows_before"), total("rows_added"), total("rows_after")).withColumn(
+        "rewritten", F.col("rows_added") > 0
     )
 
 
@@ -226,7 +264,6 @@ def built_star_summary(spark: SparkSession, root: str, rows: int | None = None,
     work grows with the stored star.  Returns Orders, Sales, Costs, Profit and
     Profit Margin per year, country and category of the generated star.
     """
-    from starmetrics.plans.sales import load_built_star
     from starmetrics.plans.summaries import SUMMARY_MEASURES
 
     target = new_work_folder(spark, "built_star")
@@ -235,22 +272,15 @@ def built_star_summary(spark: SparkSession, root: str, rows: int | None = None,
     return model.evaluate(SUMMARY_MEASURES, by=["Year", "Country", "ProductCategory"])
 
 
-def write_clean_fact(
-    spark: SparkSession, root: str, target: str | None = None, files_per_partition: int | None = None
-) -> str:
+def write_clean_fact(spark: SparkSession, root: str, target: str | None = None) -> str:
     """Write the landed fact once, one row per id, partitioned by order month.
 
     Re-delivered copies are identical rows, so a ``distinct`` removes them;
     this is the one de-duplication shuffle that queries over the cleaned fact
     (``load_model(..., clean_fact=path)``) no longer pay.  Returns the folder.
     """
-    target = target or new_work_folder(spark, "clean_fact")
-    path = f"{target}/Tables/order_facts"
-    fact = with_order_month(read_table(spark, root, "order_facts").distinct())
-    if files_per_partition:
-        fact = fact.repartition("order_year", "order_month", F.pmod(F.xxhash64("id"), F.lit(files_per_partition)))
-    fact = fact.sortWithinPartitions("order_year", "order_month", "DateID")
-    write_path(fact, path, mode="errorifexists", partition_by=["order_year", "order_month"])
+    path = f"{target or new_work_folder(spark, 'clean_fact')}/Tables/order_facts"
+    write_by_month(read_table(spark, root, "order_facts").distinct(), path)
     return path
 
 
@@ -264,4 +294,4 @@ def clean_fact_summary(spark: SparkSession, root: str) -> DataFrame:
     """
     from starmetrics.plans.summaries import star_summary
 
-    return star_summary(spark, root, clean_fact=write_clean_fact(spark, root))
+    return star_summary(spark, load_model(spark, root, clean_fact=write_clean_fact(spark, root)))

@@ -22,9 +22,10 @@ from starmetrics.functions.formats import (
     format_percent,
     format_scaled_currency,
 )
+from starmetrics.functions.blanks import blank_minus, safe_divide
 from starmetrics.operators.measures import Divide, DistinctCount, Measure, Ref
 from starmetrics.plans.sales import MEASURE_COLUMNS, load_model
-from starmetrics.plans.model import StarModel
+from starmetrics.plans.model import ALL, StarModel
 from starmetrics.registry import job
 
 SUMMARY_MEASURES = [
@@ -35,6 +36,9 @@ SUMMARY_MEASURES = [
     ("Profit Margin", "ProfitMargin"),
 ]
 
+# A measure that does not add up over cells.
+ACTIVE_AREAS = Measure("ActiveAreas", DistinctCount("GeoID"), description="Distinct areas ordering.")
+
 # SQL building blocks: distinct facts and the base measures over them.
 _FACTS = "f AS (SELECT DISTINCT id, ProductCategoryID, GeoID, DateID, Sales, Costs FROM order_facts)"
 _PROFIT = (
@@ -49,13 +53,9 @@ def _avg(numerator: str) -> str:
 
 
 @job
-def star_summary(spark: SparkSession, root: str, clean_fact: str | None = None) -> DataFrame:
-    """Orders, Sales, Costs, Profit and Profit Margin per year, country and category.
-
-    ``clean_fact`` optionally names a cleaned fact written by
-    ``storage.write_clean_fact``, read instead of the landed one.
-    """
-    model = load_model(spark, root, clean_fact=clean_fact)
+def star_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, Sales, Costs, Profit and Profit Margin per year, country and category."""
+    model = load_model(spark, root)
     return model.evaluate(SUMMARY_MEASURES, by=["Year", "Country", "ProductCategory"])
 
 
@@ -358,6 +358,88 @@ FROM (SELECT *, (sum(Sales) OVER (PARTITION BY "Year"))::BIGINT AS YearSales FRO
 """
 
 
+MARGIN_AND_AREAS = [("Profit Margin", "ProfitMargin"), ACTIVE_AREAS]
+
+
+@job
+def override_any_measure(spark: SparkSession, root: str, base_year: int = 2020) -> DataFrame:
+    """Profit Margin and active areas of each year and country, beside all countries, all years and a base year.
+
+    Neither measure adds up over cells, so each value is computed over its own
+    whole set of facts.
+    """
+    return load_model(spark, root).evaluate_replaced(
+        MARGIN_AND_AREAS,
+        by=["Year", "Country"],
+        replaced={"AllCountries": {"Country": ALL}, "AllYears": {"Year": ALL}, "BaseYear": {"Year": base_year}},
+    )
+
+
+OVERRIDE_ANY_MEASURE_SQL = f"""
+WITH {_FACTS},
+r AS (SELECT c."Year", g.Country, f.* FROM f LEFT JOIN calendar_days c ON f.DateID = c.DateID
+      LEFT JOIN geo_areas g ON f.GeoID = g.GeoID),
+cell AS (SELECT "Year", Country, {_MARGIN} AS m, count(DISTINCT GeoID) AS a FROM r f GROUP BY 1, 2),
+y AS (SELECT "Year", {_MARGIN} AS m, count(DISTINCT GeoID) AS a FROM r f GROUP BY 1),
+c AS (SELECT Country, {_MARGIN} AS m, count(DISTINCT GeoID) AS a FROM r f GROUP BY 1)
+SELECT cell."Year", cell.Country, cell.m AS ProfitMargin, cell.a AS ActiveAreas,
+       y.m AS ProfitMarginAllCountries, y.a AS ActiveAreasAllCountries,
+       c.m AS ProfitMarginAllYears, c.a AS ActiveAreasAllYears,
+       b.m AS ProfitMarginBaseYear, b.a AS ActiveAreasBaseYear
+FROM cell JOIN y ON cell."Year" IS NOT DISTINCT FROM y."Year"
+JOIN c ON cell.Country IS NOT DISTINCT FROM c.Country
+LEFT JOIN cell b ON b."Year" = 2020 AND b.Country IS NOT DISTINCT FROM cell.Country
+"""
+
+
+@job
+def top_areas(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """The areas with the highest Sales of each year, and one row for all other facts of the year.
+
+    Facts without a known area never take a position and belong to the other
+    facts.  The facts are first summed per year and area; only those sums are ranked.
+    """
+    cells = load_model(spark, root).evaluate(["Sales", "Costs"], by=["Year", "geo_areas.GeoID", "StateOrTerritory"])
+    known = F.col("GeoID").isNotNull()
+    by_sales = Window.partitionBy("Year", known).orderBy(F.col("Sales").desc_nulls_last(), "GeoID")
+    ranked = cells.withColumn("rank", F.when(known, F.row_number().over(by_sales)))
+    over_years = Window.partitionBy("GeoID").orderBy("Year")
+    year_before = F.lag("Year").over(over_years) == F.col("Year") - 1
+    ranked = ranked.withColumn("before", F.when(year_before, F.lag("rank").over(over_years)))
+    shown = F.col("rank") <= top
+    rows = ranked.groupBy("Year", F.when(shown, F.col("rank")).otherwise(top + 1).alias("position")).agg(
+        *(F.max(F.when(shown, F.col(c))).alias(c) for c in ("GeoID", "StateOrTerritory", "before")),
+        F.sum("Sales").alias("Sales"),
+        F.sum("Costs").alias("Costs"),
+    )
+    year_sales = F.sum("Sales").over(Window.partitionBy("Year"))
+    return rows.select(
+        "Year", "position", "GeoID", "StateOrTerritory", "Sales",
+        safe_divide(blank_minus(F.col("Sales"), F.col("Costs")), F.col("Sales")).alias("ProfitMargin"),
+        safe_divide(F.col("Sales"), year_sales).alias("Share"),
+        F.col("before").alias("PreviousPosition"),
+    )
+
+
+TOP_AREAS_SQL = f"""
+WITH {_FACTS},
+a AS (SELECT c."Year", g.GeoID, g.StateOrTerritory, sum(f.Sales) AS s, sum(f.Costs) AS k
+      FROM f LEFT JOIN calendar_days c ON f.DateID = c.DateID LEFT JOIN geo_areas g ON f.GeoID = g.GeoID GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY "Year" ORDER BY s DESC NULLS LAST, GeoID) AS n
+      FROM a WHERE GeoID IS NOT NULL),
+t AS (SELECT r."Year", r.n, r.GeoID, r.StateOrTerritory, r.s, r.k, p.n AS before
+      FROM r LEFT JOIN r p ON p.GeoID = r.GeoID AND p."Year" = r."Year" - 1 WHERE r.n <= 10
+      UNION ALL
+      SELECT a."Year", 11, NULL, NULL, sum(a.s), sum(a.k), NULL
+      FROM a LEFT JOIN r ON r.GeoID = a.GeoID AND r."Year" IS NOT DISTINCT FROM a."Year"
+      WHERE r.n IS NULL OR r.n > 10 GROUP BY 1)
+SELECT "Year", n::INT AS position, GeoID, StateOrTerritory, s::BIGINT AS Sales,
+       CASE WHEN coalesce(s, 0) = 0 THEN NULL ELSE (s - coalesce(k, 0)) / s::DOUBLE END AS ProfitMargin,
+       s / nullif(sum(s) OVER (PARTITION BY "Year"), 0)::DOUBLE AS Share, before::INT AS PreviousPosition
+FROM t
+"""
+
+
 @job
 def row_restriction(spark: SparkSession, root: str, country: str = "Varendia") -> DataFrame:
     """Sales per year and area under a fixed restriction to one country.
@@ -420,7 +502,6 @@ UNION ALL SELECT "Year", 'Profit', 4, Profit FROM y
 
 
 # ------------------------------------------------------------ user measures
-ACTIVE_AREAS = Measure("ActiveAreas", DistinctCount("GeoID"), description="Distinct areas ordering.")
 SALES_PER_AREA = Measure(
     "SalesPerArea", Divide(Ref("Sales"), Ref("ActiveAreas"), None), description="Sales per active area."
 )

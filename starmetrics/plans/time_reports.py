@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmetrics.functions.blanks import blank_minus, safe_divide
 from starmetrics.functions.formats import format_scaled_currency, format_yoy_percent
 from starmetrics.plans.sales import ALL_MEASURES, load_model
 from starmetrics.plans.summaries import month_position
@@ -204,12 +205,12 @@ FROM x
 
 
 @job
-def time_all_items(spark: SparkSession, root: str, clean_fact: str | None = None) -> DataFrame:
+def time_all_items(spark: SparkSession, root: str) -> DataFrame:
     """All eight measures under all nine time items per calendar month.
 
     ``clean_fact`` optionally names a cleaned fact to read instead of the landed one.
     """
-    model = load_model(spark, root, clean_fact=clean_fact)
+    model = load_model(spark, root)
     wide = evaluate_time(model, ALL_MEASURES, ALL_ITEMS, cells=["Monthly"], include_orphans=True)
     return to_long(wide, ["Monthly"], [alias for _, alias in ALL_MEASURES], ALL_ITEMS)
 
@@ -591,6 +592,88 @@ FIELD_PARAMETER_TIME_ITEMS_SQL = (
 )
 
 
+# Week-to-date sets: the days of the anchor's week, Sunday to Saturday, through the anchor.
+WEEK_TO_DATE = [
+    TimeItem("WTD", 10, dates=lambda s, v: s.week_to_date(v)),
+    TimeItem("PY WTD", 11, dates=lambda s, v: s.week_to_date(s.prior_year(v))),
+]
+
+
+@job
+def time_items_week_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Week-to-date Sales of every calendar day, and the same a year earlier.
+
+    A week goes on across a year start.  The prior-year set shifts the day
+    first and then takes the week of the shifted day.
+    """
+    wide = evaluate_time(load_model(spark, root), ["Sales"], WEEK_TO_DATE, cells=["Date"])
+    return _renamed(wide, ["Date"], {"Sales|WTD": "SalesWTD", "Sales|PY WTD": "SalesPYWTD"}, {})
+
+
+TIME_ITEMS_WEEK_TO_DATE_SQL = f"""
+WITH {_DAILY}, {_SHIFTED},
+w AS (SELECT a."Date" AS anchor, b."Date" AS day FROM calendar_days a
+      JOIN calendar_days b ON a.WeeklyStartMon = b.WeeklyStartMon AND b."Date" <= a."Date"),
+cur AS (SELECT w.anchor AS "Date", sum(d.s) AS s FROM w JOIN d USING (day) GROUP BY 1),
+py AS (SELECT s."Date", sum(d.s) AS s FROM s JOIN w ON w.anchor = s.p JOIN d USING (day) GROUP BY 1)
+SELECT "Date", cur.s::BIGINT AS SalesWTD, py.s::BIGINT AS SalesPYWTD FROM cur FULL JOIN py USING ("Date")
+"""
+
+
+@job
+def restated_months(spark: SparkSession, root: str, closing_days: int = 5) -> DataFrame:
+    """Each month's Sales and YOY% as known when it closed, beside today's.
+
+    A month closes ``closing_days`` days after its last day.  Facts are summed
+    per month once, with sums over those landed by the month's own close and by
+    the close a year later, where they are the prior year of another month.
+    """
+    model = load_model(spark, root)
+    calendar = model.table(model.date_table)
+    days = calendar.select("DateID", "Monthly")
+    closes = lambda months: F.date_add(F.add_months("Monthly", months), closing_days - 1).cast("timestamp_ntz")
+    late = F.col("loaded_at") >= closes(1)
+    monthly = model.facts(["DateID", "Sales", "loaded_at"]).join(days, "DateID").groupBy("Monthly").agg(
+        F.sum(F.col("Sales").cast("bigint")).alias("now"),
+        F.sum(F.when(~late, F.col("Sales").cast("bigint"))).alias("closed"),
+        F.sum(F.when(F.col("loaded_at") < closes(13), F.col("Sales").cast("bigint"))).alias("closed_later"),
+        F.count_if(late).alias("late"),
+    )
+    own = F.struct("Monthly", "now", "closed", "late", *(F.lit(None).cast("bigint").alias(c) for c in ("py", "py_closed")))
+    next_year = F.struct(
+        F.add_months("Monthly", 12).alias("Monthly"), *(F.lit(None).cast("bigint").alias(c) for c in ("now", "closed", "late")),
+        F.col("now").alias("py"), F.col("closed_later").alias("py_closed"),
+    )
+    rows = monthly.select(F.inline(F.array(own, next_year))).join(days.select("Monthly"), "Monthly", "left_semi")
+    sums = rows.groupBy("Monthly").agg(*(F.sum(c).alias(c) for c in ("now", "closed", "late", "py", "py_closed")))
+    change = lambda now, before: safe_divide(blank_minus(F.col(now), F.col(before)), F.col(before))
+    return sums.select(
+        "Monthly", F.col("now").alias("Sales"), F.col("closed").alias("SalesAtClose"),
+        blank_minus(F.col("now"), F.col("closed")).alias("SalesRestated"),
+        F.coalesce("late", F.lit(0)).alias("LateOrders"),
+        change("now", "py").alias("SalesYOYPct"), change("closed", "py_closed").alias("SalesYOYPctAtClose"),
+    )
+
+
+RESTATED_MONTHS_SQL = """
+WITH f AS (SELECT DISTINCT c.Monthly AS m, f.id, f.Sales, f.loaded_at FROM order_facts f JOIN calendar_days c USING (DateID)),
+m AS (SELECT DISTINCT Monthly, Monthly + INTERVAL 1 MONTH + INTERVAL 4 DAY AS close FROM calendar_days),
+x AS (SELECT m.Monthly, count(*) AS n,
+             sum(Sales) FILTER (WHERE f.m = m.Monthly) AS s,
+             sum(Sales) FILTER (WHERE f.m = m.Monthly AND loaded_at < close) AS sc,
+             sum(Sales) FILTER (WHERE f.m < m.Monthly) AS p,
+             sum(Sales) FILTER (WHERE f.m < m.Monthly AND loaded_at < close) AS pc,
+             count(*) FILTER (WHERE f.m = m.Monthly AND loaded_at >= close) AS late
+      FROM m JOIN f ON f.m IN (m.Monthly, (m.Monthly - INTERVAL 1 YEAR)::DATE) GROUP BY 1)
+SELECT Monthly, s::BIGINT AS Sales, sc::BIGINT AS SalesAtClose,
+       (CASE WHEN s IS NULL AND sc IS NULL THEN NULL ELSE coalesce(s, 0) - coalesce(sc, 0) END)::BIGINT AS SalesRestated,
+       late::BIGINT AS LateOrders,
+       (coalesce(s, 0) - p) / nullif(p, 0)::DOUBLE AS SalesYOYPct,
+       (coalesce(sc, 0) - pc) / nullif(pc, 0)::DOUBLE AS SalesYOYPctAtClose
+FROM x
+"""
+
+
 @job
 def hierarchy_time_items(spark: SparkSession, root: str) -> DataFrame:
     """The Calendar hierarchy (Year > Month > Date) under time items.

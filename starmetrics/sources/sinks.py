@@ -33,28 +33,29 @@ def save_table(df: DataFrame, name: str, database: str | None = None, fmt: str =
     df.write.format(fmt).mode(mode).saveAsTable(qualified(name, database))
 
 
-def same_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row, ``same_content``: equal schemas and equal rows as multisets.
+def compared(written: DataFrame, read: DataFrame) -> DataFrame:
+    """One row: ``rows_written``, ``rows_read`` and ``same_content``, which is
+    true for equal schemas and equal rows as multisets.
 
-    Rows of both sides are counted per distinct row in one aggregation
-    (+1 for the left side, -1 for the right); the sides are equal exactly
-    when every count nets to zero.
+    The rows of both sides are counted per distinct row in one aggregation, so
+    each side is read once.
     """
-    if [(f.name, f.dataType) for f in left.schema.fields] != [(f.name, f.dataType) for f in right.schema.fields]:
-        return left.sparkSession.range(1).select(F.lit(False).alias("same_content"))
-    tagged = left.withColumn("__side", F.lit(1)).unionByName(right.withColumn("__side", F.lit(-1)))
-    net = tagged.groupBy(*[F.col(f"`{c}`") for c in left.columns]).agg(F.sum("__side").alias("__net"))
-    return net.agg(F.coalesce(F.max(F.abs("__net")), F.lit(0)).alias("__worst")).select(
-        (F.col("__worst") == 0).alias("same_content")
+    rows = F.count(F.lit(1))
+    if [(f.name, f.dataType) for f in written.schema.fields] != [(f.name, f.dataType) for f in read.schema.fields]:
+        return written.agg(rows.alias("rows_written")).select(
+            "rows_written", read.agg(rows).scalar().alias("rows_read"), F.lit(False).alias("same_content")
+        )
+    sides = written.withColumn("__read", F.lit(False)).unionByName(read.withColumn("__read", F.lit(True)))
+    counted = sides.groupBy(*[F.col(f"`{c}`") for c in written.columns]).agg(
+        F.count_if(~F.col("__read")).alias("__left"), F.count_if("__read").alias("__right")
+    )
+    return counted.agg(
+        F.coalesce(F.sum("__left"), F.lit(0)).alias("rows_written"),
+        F.coalesce(F.sum("__right"), F.lit(0)).alias("rows_read"),
+        (F.count_if(F.col("__left") != F.col("__right")) == 0).alias("same_content"),
     )
 
 
 def roundtrip_row(name: str, source: DataFrame, back: DataFrame) -> DataFrame:
     """One row: table_name, rows_written, rows_read, same_content."""
-    spark = source.sparkSession
-    return spark.range(1).select(
-        F.lit(name).alias("table_name"),
-        source.agg(F.count(F.lit(1))).scalar().alias("rows_written"),
-        back.agg(F.count(F.lit(1))).scalar().alias("rows_read"),
-        same_rows(source, back).scalar().alias("same_content"),
-    )
+    return compared(source, back).select(F.lit(name).alias("table_name"), "*")

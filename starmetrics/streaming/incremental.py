@@ -1,22 +1,20 @@
 """Keep the year, country and category summary current as fact rows land.
 
-Landed fact files are read as a stream in arrival order.  Two stateful steps,
-both checkpointed under ``state``, make the result exact across batches and
-restarts:
-
-1. de-duplication by id: a re-delivered copy counts once whenever it arrives.
-   Every seen id is remembered, so neither late copies nor files that land out
-   of order change the result;
-2. a streaming aggregation to the fact's key level (day, area, category):
-   its state is bounded by the dimensions, not by the facts.  A row landing
-   late for an old order day updates that day's key.
-
-Each micro-batch appends the changed keys with their new totals under
-``state/keys/batch=<id>``; a batch that is re-run after a stop rewrites its own
-folder only.  ``compact`` folds all batches so far into one snapshot that
-later reads start from.  ``summary`` takes each key's latest totals and joins
-the small dimensions, so the final answer equals the batch summary over all
-rows.
+Landed fact files are read as a stream in arrival order.  Every micro-batch
+adds two tables under ``state``, each in a folder of its own (``batch=<id>``):
+
+1. ``orders``: the orders that were not seen before, in folders by landing month
+   and sorted by landing day.  Copies of an order share its landing time, so a
+   batch is compared with the stored orders of its own landing days alone,
+   however long the history is.  Late
+   copies and files that land out of order thus change nothing, and no state
+   store has to hold the ids.
+2. ``keys``: the sums of those new orders per day, area and category.
+
+A batch that is re-run after a stop leaves its own folders out of the comparison
+and rewrites them.  ``compact`` folds the sums of all batches so far into one
+snapshot that later reads start from.  ``summary`` adds up the sums and joins
+the small dimensions, so the final answer equals the batch summary over all rows.
 """
 
 from __future__ import annotations
@@ -30,9 +28,41 @@ from starmetrics.functions.blanks import blank_minus, safe_divide
 from starmetrics.sources.star import FACT_SCHEMA
 
 KEYS = ["DateID", "GeoID", "ProductCategoryID"]
+SUMS = ["rows", "sales", "costs"]
+ORDERS_SCHEMA = "id bigint, DateID int, GeoID int, ProductCategoryID int, Sales int, Costs int, landed_on date, batch bigint, landed_month date"
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+def _stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A table that earlier batches wrote, or none before the first one."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def add_batch(batch: DataFrame, batch_id: int, state: str) -> None:
+    """Store the orders of a batch that are new, and their sums per key."""
+    spark = batch.sparkSession
+    day = F.coalesce(F.to_date("loaded_at"), F.lit("1970-01-01").cast("date"))
+    facts = batch.select("id", *KEYS, "Sales", "Costs", day.alias("landed_on")).distinct()
+    seen = _stored(spark, f"{state}/orders", ORDERS_SCHEMA)
+    if seen is not None:
+        days = [r.landed_on for r in facts.select("landed_on").distinct().collect()]
+        months = sorted({day.replace(day=1) for day in days})
+        earlier = seen.where((F.col("batch") != batch_id) & F.col("landed_month").isin(months) & F.col("landed_on").isin(days))
+        facts = facts.join(earlier.select("landed_on", "id"), ["landed_on", "id"], "left_anti")
+    folder = f"{state}/orders/batch={batch_id}"
+    by_month = facts.withColumn("landed_month", F.trunc("landed_on", "month")).hint("rebalance", "landed_month")
+    ordered = by_month.sortWithinPartitions("landed_month", "landed_on")
+    ordered.write.mode("overwrite").partitionBy("landed_month").parquet(folder)
+    sums = spark.read.schema(ORDERS_SCHEMA).parquet(folder).groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("Sales").cast("bigint")).alias("sales"),
+        F.sum(F.col("Costs").cast("bigint")).alias("costs"),
+    )
+    sums.write.mode("overwrite").parquet(f"{state}/keys/batch={batch_id}")
 
 
 def start(
@@ -42,32 +72,13 @@ def start(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start (or resume, from ``state``) the stream over the files in ``landing``.
-
-    Unless the session names a state store, the RocksDB store is used: the id
-    state can outgrow memory, and RocksDB keeps it on local disk with
-    checkpoints in the shared folder.
-    """
-    if spark.conf.get(STATE_STORE_SETTING, None) in (None, ""):
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    """Start (or resume, from ``state``) the stream over the files in ``landing``."""
     reader = spark.readStream.schema(FACT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(landing)
-    facts = rows.dropDuplicates(["id"])
-    per_key = facts.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("Sales").cast("bigint")).alias("sales"),
-        F.sum(F.col("Costs").cast("bigint")).alias("costs"),
-    )
-    keys_path = f"{state}/keys"
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{keys_path}/batch={batch_id}")
-
     writer = (
-        per_key.writeStream.outputMode("update")
-        .foreachBatch(store)
+        reader.parquet(landing)
+        .writeStream.foreachBatch(lambda batch, batch_id: add_batch(batch, batch_id, state))
         .option("checkpointLocation", f"{state}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -84,48 +95,36 @@ def run_until_caught_up(spark: SparkSession, landing: str, state: str, compact_a
         compact(spark, state)
 
 
-def _compacted_upto(spark: SparkSession, state: str) -> int | None:
-    """Latest batch covered by a compacted snapshot, if any."""
-    try:
-        snapshots = spark.read.parquet(f"{state}/compacted")
-    except AnalysisException:
-        return None
-    return snapshots.agg(F.max("upto")).collect()[0][0]
-
+def key_sums(spark: SparkSession, state: str) -> DataFrame:
+    """Each fact key's sums over all batches.
 
-def latest_keys(spark: SparkSession, state: str) -> DataFrame:
-    """Each fact key's totals as of the latest batch that changed it.
-
-    Reads the newest compacted snapshot, if any, plus the batches after it
-    (the batch folders are partitions, so older ones are pruned).
+    Reads the newest snapshot, if any, and the batches after it (batch folders
+    are partitions, so older ones are not opened).
     """
-    upto = _compacted_upto(spark, state)
-    stored = spark.read.parquet(f"{state}/keys")
-    if upto is not None:
-        base = spark.read.parquet(f"{state}/compacted").where(F.col("upto") == upto)
-        stored = stored.where(F.col("batch") > upto).unionByName(
-            base.select(*KEYS, "rows", "sales", "costs", F.col("upto").alias("batch"))
-        )
-    latest = stored.groupBy(*KEYS).agg(
-        F.max_by(F.struct("rows", "sales", "costs"), F.col("batch")).alias("v")
-    )
-    return latest.select(*KEYS, "v.rows", "v.sales", "v.costs")
+    sums = spark.read.parquet(f"{state}/keys").select(*KEYS, *SUMS, "batch")
+    snapshots = _stored(spark, f"{state}/compacted")
+    if snapshots is not None:
+        upto = snapshots.agg(F.max("upto")).collect()[0][0]
+        base = snapshots.where(F.col("upto") == upto).select(*KEYS, *SUMS, F.col("upto").alias("batch"))
+        sums = sums.where(F.col("batch") > upto).unionByName(base)
+    return sums.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in SUMS))
 
 
 def compact(spark: SparkSession, state: str) -> int:
-    """Write every key's latest totals as one snapshot; returns the batch it covers.
+    """Write every key's sums as one snapshot; returns the last batch it covers.
 
     Later reads start from the snapshot and skip the batch folders it covers,
     so reading stays proportional to the keys, not to the number of batches.
+    A snapshot that exists already is left as it is.
     """
     upto = spark.read.parquet(f"{state}/keys").agg(F.max("batch")).collect()[0][0]
-    latest_keys(spark, state).write.mode("overwrite").parquet(f"{state}/compacted/upto={upto}")
+    key_sums(spark, state).write.mode("ignore").parquet(f"{state}/compacted/upto={upto}")
     return upto
 
 
 def summary(spark: SparkSession, state: str, calendar: DataFrame, geo: DataFrame, product: DataFrame) -> DataFrame:
     """Orders, Sales, Costs, Profit and Profit Margin per year, country and category."""
-    keys = latest_keys(spark, state)
+    keys = key_sums(spark, state)
     cal = calendar.select(F.col("DateID").alias("__d"), "Year")
     g = geo.select(F.col("GeoID").alias("__g"), "Country")
     p = product.select(F.col("ProductCategoryID").alias("__p"), "ProductCategory")

@@ -150,8 +150,11 @@ def test_load_star_fails_on_type_mismatch(spark, tmp_path, odd):
 
 
 def test_create_model_reuses_an_existing_model(spark, odd):
+    spark.catalog.dropTempView(C.MODEL_OBJECTS)
+    with pytest.raises(C.ModelError):
+        C.create_model(spark, odd, already_created=True)
+    created = C.create_model(spark, odd).collect()
+    assert spark.table("xTables").count() == 5 and spark.table("daily_summary").count() > 0
     spark.catalog.dropTempView("Geo")
-    reused = C.create_model(spark, odd, already_created=True).collect()
+    assert C.create_model(spark, "no such folder", already_created=True).collect() == created
     assert not spark.catalog.tableExists("Geo")
-    assert len(reused) == len(C.create_model(spark, odd).collect())
-    assert spark.catalog.tableExists("Geo")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.plans import storage
 from starmetrics.plans.derived import refresh_derived
-from starmetrics.sources.sinks import same_rows, write_path
+from starmetrics.sources.sinks import compared, write_path
 from starmetrics.sources.star import read_table
 
 
@@ -31,9 +31,9 @@ def test_path_roundtrip_and_save_modes(spark, odd, folder):
 
 def test_same_rows_sees_multiset_differences(spark, odd):
     fact = read_table(spark, odd, "order_facts")
-    assert same_rows(fact, fact).collect()[0].same_content
+    assert compared(fact, fact).collect()[0].same_content
     dropped_copy = fact.dropDuplicates()
-    assert not same_rows(fact, dropped_copy).collect()[0].same_content
+    assert not compared(fact, dropped_copy).collect()[0].same_content
 
 
 def test_table_roundtrip_in_fresh_database(spark, odd):
@@ -93,11 +93,30 @@ def test_refresh_sees_appended_rows(spark, odd, folder):
     assert set(second) == {"daily_summary", "xTables", "xColumns", "xRelationships", "xMeasures"}
 
 
-def test_partitioned_fact_spread_over_a_few_files_per_month(spark, odd, folder):
-    parts = storage.sink_partitioned_fact(spark, odd, target=folder, files_per_partition=2).collect()
+def test_files_of_a_month_follow_its_size(spark, odd, folder):
+    parts = storage.sink_partitioned_fact(spark, odd, target=folder).collect()
     assert sum(r.rows for r in parts) == read_table(spark, odd, "order_facts").count()
     month = os.path.join(folder, "Tables", "order_facts", "order_year=2021", "order_month=2")
-    assert 1 <= len([f for f in os.listdir(month) if f.endswith(".parquet")]) <= 2
+    assert len([f for f in os.listdir(month) if f.endswith(".parquet")]) == 1
+
+
+def test_merging_a_batch_writes_only_months_that_gain_rows(spark, odd, folder):
+    from pyspark.sql import functions as F
+
+    fact = read_table(spark, odd, "order_facts")
+    ids = fact.select("id").distinct().count()
+    storage.write_by_month(fact.where("DateID < 20230101").distinct(), f"{folder}/fact")
+    month = f"{folder}/fact/order_year=2021/order_month=2"
+    untouched = {name: os.stat(f"{month}/{name}").st_mtime_ns for name in os.listdir(month)}
+    batch = fact.where("DateID IS NULL OR DateID >= 20221201")
+    first = storage.merge_landed(spark, f"{folder}/fact", batch).collect()
+    assert sum(r.rows_after for r in first) == ids
+    assert all(r.rows_after == r.rows_before + r.rows_added and r.rewritten == (r.rows_added > 0) for r in first)
+    assert {r.order_year for r in first if r.rewritten} <= {2023, 2024, None}
+    again = storage.merge_landed(spark, f"{folder}/fact", batch).collect()
+    assert not any(r.rows_added or r.rewritten for r in again)
+    assert untouched == {name: os.stat(f"{month}/{name}").st_mtime_ns for name in os.listdir(month)}
+    assert spark.read.parquet(f"{folder}/fact").where(F.col("id").isNull()).count() == 0
 
 
 def test_model_over_a_built_star(spark, odd, folder):

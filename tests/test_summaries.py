@@ -26,6 +26,8 @@ CASES = [
     (S.custom_measure, S.CUSTOM_MEASURE_SQL),
     (S.hierarchy_rollup, S.HIERARCHY_ROLLUP_SQL),
     (S.format_dates, S.FORMAT_DATES_SQL),
+    (S.override_any_measure, S.OVERRIDE_ANY_MEASURE_SQL),
+    (S.top_areas, S.TOP_AREAS_SQL),
 ]
 
 

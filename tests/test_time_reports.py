@@ -36,6 +36,8 @@ MORE = [
     (T.time_items_weekly, T.TIME_ITEMS_WEEKLY_SQL),
     (T.field_parameter_time_items, T.FIELD_PARAMETER_TIME_ITEMS_SQL),
     (T.hierarchy_time_items, T.HIERARCHY_TIME_ITEMS_SQL),
+    (T.time_items_week_to_date, T.TIME_ITEMS_WEEK_TO_DATE_SQL),
+    (T.restated_months, T.RESTATED_MONTHS_SQL),
 ]
 
 
