@@ -91,6 +91,27 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_no_link_is_lost_in_a_large_family_of_copies(spark):
+    draw, family = random.Random(4), []
+    base = prose(draw, 200).split()
+    for _ in range(700):
+        changed = list(base)
+        for place in draw.sample(range(200), draw.randint(4, 8)):
+            changed[place] = prose(draw, 1)
+        family.append(changed)
+    numbers: dict[tuple, int] = {}
+    held = np.zeros((len(family), 40_000), np.float32)
+    for row, words in enumerate(family):
+        held[row, [numbers.setdefault(tuple(words[k : k + 5]), len(numbers)) for k in range(196)]] = 1
+    shared, sizes = held @ held.T, held.sum(1)
+    linked = 100 * shared >= 75 * (sizes[:, None] + sizes - shared)
+    group, former = np.arange(len(family)), None
+    while not np.array_equal(group, former):
+        former, group = group, np.where(linked, group, len(family)).min(1)
+    found = near_duplicates.near_duplicates(table(spark, [" ".join(words) for words in family])).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group.tolist()))
+
+
 def test_passages_equal_brute_force(spark, texts):
     raw = [(text or "").encode() for text in texts]
     counts = Counter(b[i : i + 200] for b in raw for i in range(len(b) - 199))
