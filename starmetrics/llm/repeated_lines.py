@@ -2,7 +2,7 @@
 
 Lines are compared in a normal form (lower case, single spaces) by 128-bit digests. Grouping starts
 within each task, so a line that millions of documents share reaches the shuffle once per task.
-Lines under ``LEAST_WORDS`` words stay wherever they are, as short lines repeat by chance.
+A caller may leave short lines where they are; the report of a corpus covers every line with a word.
 
 Null and empty texts have no lines. Of equal lines in one document the first counts as earliest.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.llm.batches import map_column
+from starmetrics.llm.components import saved
 
 LEAST_WORDS = 20
 LINE = re.compile(r"[^\n]+")
@@ -41,7 +42,8 @@ def repeats(texts: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """The lines to remove, each with the place of the earliest equal line, which stays."""
     found = units(texts, least)
     place = F.struct("doc_id", "start")
-    groups = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    # Saved, the groups are dealt apart from the lines, so that the join can split a line with very many copies.
+    groups = saved(found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1"))
     return found.join(groups, "digest").where(place != F.col("first")).select(
         "doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"), "copies"
     )
@@ -69,4 +71,4 @@ def without_repeats(texts: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every repeated line of the corpus that is to go, and where its earliest copy stands."""
-    return repeats(spark.read.parquet(f"{root}/documents.parquet"))
+    return repeats(spark.read.parquet(f"{root}/documents.parquet"), least=1)

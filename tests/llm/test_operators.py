@@ -151,6 +151,12 @@ def test_only_the_earliest_long_line_stays(spark, texts):
     assert {r.doc_id: r.text for r in rows} == {0: "x\n" + long, 1: "y", 2: None, 3: "y\ny"}
 
 
+def test_the_report_of_repeated_lines_holds_short_ones(spark, tmp_path):
+    table(spark, ["Read more\nx", "y\n \nread  more", " \n", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = repeated_lines.repeated_lines(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in rows] == [(1, 4, 14, 0, 0, 2)]
+
+
 def test_exact_spans_and_learnt_secrets(spark):
     token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
     line = f'mail a.b@c.example.org from 10.0.0.1, card 4539 1488 0343 6467, call +1 (614) 555-8001, token = "{token}" v2.0'
