@@ -15,6 +15,9 @@ without losing a match:
    head shares with the last suffix given out, so no byte known to be common is compared again.
 4. The common prefix lengths of neighbours, with hashes of the bytes before the anchors, tell which
    strings of a block occur in another block.
+5. Blocks of one gram cannot be dealt over several ranges. Where a gram has more distinct blocks than
+   a range takes, as at the edges of a passage that very many documents share, the strings of its
+   blocks are counted by their digests instead, which spreads over all tasks.
 
 Null and empty texts have no bytes; texts under ``LENGTH`` bytes lose nothing.
 """
@@ -208,6 +211,31 @@ def sorted_runs(texts: DataFrame, ranges: int) -> DataFrame:
     return texts.select("text", "blocks").mapInArrow(runs, declared)
 
 
+def string_digests(texts: DataFrame) -> DataFrame:
+    """A 128-bit digest of every string of the blocks listed in ``blocks``, with its block and offset."""
+
+    def digests(row: dict) -> list[dict]:
+        view = memoryview(row["text"].encode())
+        return [
+            {"gram": b["gram"], "digest": b["digest"], "strings": [xxhash.xxh3_128_digest(view[i : i + LENGTH]) for i in range(b["start"], b["start"] + b["strings"])]}
+            for b in row["blocks"]
+        ]
+
+    made = "found array<struct<gram: bigint, digest: bigint, strings: array<binary>>>"
+    run = lambda rows: [[digests(row) for row in rows.to_pylist()]]
+    found = map_column(texts.select(F.struct("text", "blocks").alias("text")), "text", made, lambda: run).select(F.inline("found"))
+    return found.select("gram", "digest", F.posexplode("strings").alias("first", "string"))
+
+
+def counted_strings(texts: DataFrame) -> DataFrame:
+    """Strings of each listed block that occur in another one, as ``merge_range`` gives them."""
+    strings = string_digests(texts)
+    # Saved, the counts are dealt apart from the strings, so that the join can split a very common string.
+    again = saved(strings.groupBy("string").count().where("count > 1").select("string"))
+    place = F.struct("first", F.col("first").alias("last"))
+    return strings.join(again, "string", "left_semi").groupBy("gram", "digest").agg(F.collect_list(place).alias("repeated"))
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``doc_id`` and byte ranges that repeated strings cover; ranges may overlap."""
     run = lambda rows: [[blocks(text) for text in rows.to_pylist()]]
@@ -221,14 +249,21 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     distinct = placed.groupBy("gram", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "strings", "anchor")).alias("at")
     )
-    several = distinct.groupBy("gram").count().where("count > 1").select("gram")
-    chosen = saved(distinct.join(several, "gram", "left_semi"))
-    listed = chosen.select("at.*", "gram", "digest").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "strings", "anchor", "gram", "digest")).alias("blocks")
-    )
-    ranges = 1 + chosen.count() // RANGE_BLOCKS
-    runs = sorted_runs(texts.select("doc_id", "text").join(listed, "doc_id"), ranges)
+    several = distinct.groupBy("gram").count().where("count > 1").select("gram", (F.col("count") > RANGE_BLOCKS).alias("crowded"))
+    chosen = saved(distinct.join(several, "gram"))
+
+    def listed(some: DataFrame) -> DataFrame:
+        place = F.struct("start", "strings", "anchor", "gram", "digest")
+        return texts.select("doc_id", "text").join(
+            some.select("at.*", "gram", "digest").groupBy("doc_id").agg(F.collect_list(place).alias("blocks")), "doc_id"
+        )
+
+    merging, crowded = chosen.where("not crowded"), chosen.where("crowded")
+    ranges = 1 + merging.count() // RANGE_BLOCKS
+    runs = sorted_runs(listed(merging), ranges)
     partly = runs.repartition(ranges, "range").groupBy("range").applyInPandas(merge_range, FOUND)
+    if not crowded.isEmpty():
+        partly = partly.union(counted_strings(listed(crowded)))
     whole = distinct.where("copies > 1").select("gram", "digest", F.lit(True).alias("whole"))
     known = placed.join(whole, ["gram", "digest"], "left").join(partly, ["gram", "digest"], "left")
     everything = F.array(F.struct(F.lit(0).alias("first"), (F.col("strings") - 1).alias("last")))

@@ -121,6 +121,18 @@ def test_passages_equal_brute_force(spark, texts):
         assert bytes(row.kept) == bytes(x for i, x in enumerate(data) if i not in gone)
 
 
+def test_blocks_of_a_crowded_gram_do_not_meet_in_one_range(spark, monkeypatch):
+    draw, runs = random.Random(3), []
+    passage = prose(draw, 60)
+    around = [f"{prose(draw, 40)} {passage} {prose(draw, 40)}" for _ in range(40)]
+    make = repeated_passages.sorted_runs
+    monkeypatch.setattr(repeated_passages, "RANGE_BLOCKS", 10)
+    monkeypatch.setattr(repeated_passages, "sorted_runs", lambda *given: runs.append(make(*given)) or runs[-1])
+    test_passages_equal_brute_force(spark, around + [around[0][:500], passage[3:240], "x" * 500])
+    sizes = Counter(s.gram for r in runs[0].collect() for s in r.suffixes)
+    assert max(sizes.values(), default=0) <= 10
+
+
 def test_loser_tree_merges_runs_with_right_prefix_lengths():
     draw = random.Random(2)
     runs = [sorted(bytes(draw.choices(b"ab", k=draw.randint(1, 9))) for _ in range(n)) for n in (0, 1, 7, 30, 12)]
