@@ -29,6 +29,8 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head script style noscript template title textarea select option svg iframe object audio video".split())
+#: Elements that may stand in a head; any other one ends it, as its end tag may be left out.
+IN_HEAD = frozenset("html head base link meta noframes noscript script style template title".split())
 #: Elements that the start of another of their kind ends.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENCLOSING = frozenset("ul ol dl table".split())
@@ -71,6 +73,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.stack[-1][0] == "head" and tag not in IN_HEAD:
+            self.handle_endtag("head")
         if tag == "br" and self.open:
             self.runs[-1][1].append(" ")
         if tag in VOID or tag == "html":
@@ -113,6 +117,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1][0] == "head" and not data.isspace():
+            self.handle_endtag("head")
         if self.hidden:
             return
         at = self.stack[-1][1]

@@ -201,6 +201,12 @@ def test_main_text_of_pages(spark):
     assert found == {1: "A & B\n\nOne two.\n\nThree", 2: "", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<a href=/>", ""])
+def test_a_head_without_end_tag_ends_where_the_body_starts(start):
+    page = page_text.Page(f"<html><head><meta charset=utf-8><title>Name</title>\n<style>p {{}}</style>{start}Some text")
+    assert [text for _, text in page.blocks()] == ["Some text"]
+
+
 def test_quality_on_held_out_labels(spark):
     root = data_dir("sf0.01")
     labels = spark.read.parquet(f"{root}/labels.parquet").where(held_out())
