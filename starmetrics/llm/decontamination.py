@@ -25,15 +25,17 @@ from pyspark.sql import functions as F
 from starmetrics.llm.components import saved
 from starmetrics.llm.shingles import WORDS, shingles, words
 
-BITS, BLOCKS, FLIPS = 64, 4, 4
-WIDTH = BITS // BLOCKS
+BITS, BLOCKS, FLIPS = 64, 7, 2
+#: First bit of each block, and the end of the last one. An item is stored under 332 values.
+EDGES = [BITS * i // BLOCKS for i in range(BLOCKS + 1)]
+WIDTHS = [end - start for start, end in zip(EDGES, EDGES[1:])]
 #: Every pair of fingerprints that differ in at most so many bits is compared.
 RADIUS = BLOCKS * (FLIPS + 1) - 1
 #: Shared weight out of 100 that makes a leak.
 SIMILARITY = 75
 #: Item shingles up to this number (some 50 MB) are sent to the scan of the documents.
 SENT_SHINGLES = 1_000_000
-MASKS = [sum(1 << bit for bit in bits) for n in range(FLIPS + 1) for bits in combinations(range(WIDTH), n)]
+MASKS = [[sum(1 << bit for bit in bits) for n in range(FLIPS + 1) for bits in combinations(range(width), n)] for width in WIDTHS]
 
 
 def fingerprint(hashes: Column) -> Column:
@@ -55,7 +57,7 @@ def weighted(hashes: Column) -> Column:
 
 def block_values(print_: str) -> Column:
     """The blocks of a fingerprint as an array of (block, value)."""
-    part = lambda i: F.shiftrightunsigned(print_, i * WIDTH).bitwiseAND(F.lit(2**WIDTH - 1)).cast("int")
+    part = lambda i: F.shiftrightunsigned(print_, EDGES[i]).bitwiseAND(F.lit(2 ** WIDTHS[i] - 1)).cast("int")
     return F.array(*(F.struct(F.lit(i).alias("block"), part(i).alias("value")) for i in range(BLOCKS)))
 
 
@@ -92,7 +94,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.col("print").alias("item_print"),
         F.col("hashes").alias("item_hashes"),
         F.inline(block_values("print")),
-    ).select("*", F.explode(F.lit(MASKS)).alias("mask"))
+    ).select("*", F.explode(F.get(F.array(*map(F.lit, MASKS)), F.col("block"))).alias("mask"))
     near = near.withColumn("value", F.col("value").bitwiseXOR(F.col("mask"))).drop("mask", "item_hashes")
     keyed = seen.select("doc_id", "start", "length", "print", "hashes", F.inline(block_values("print")))
     close = keyed.join(near, ["length", "block", "value"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
