@@ -1,8 +1,10 @@
-"""Lines that repeat across a corpus: the earliest stays, the others are removed.
+"""Lines that repeat across a corpus: the earliest stays, long ones that repeat it are removed.
 
 Lines are compared in a normal form (lower case, single spaces) by 128-bit digests. Grouping starts
 within each task, so a line that millions of documents share reaches the shuffle once per task.
-A caller may leave short lines where they are; the report of a corpus covers every line with a word.
+
+Every line with a word is compared and counted. Only lines of ``LEAST_WORDS`` words or more are
+removed: shorter ones ("Read more", "Thank you.") repeat by chance and often belong to the text around.
 
 Null and empty texts have no lines. Of equal lines in one document the first counts as earliest.
 """
@@ -15,44 +17,62 @@ from hashlib import blake2b
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmetrics.llm.batches import map_column
+from starmetrics.llm.batches import map_column, without
 from starmetrics.llm.components import saved
 
+#: Words of the shortest line that is removed.
 LEAST_WORDS = 20
 LINE = re.compile(r"[^\n]+")
 
 
-def units(texts: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """One row for each line long enough: its document, offsets in code points, and digest."""
+def units(texts: DataFrame) -> DataFrame:
+    """One row for each line with a word: its document, offsets in code points, number of words and digest."""
 
     def lines(text: str | None) -> list[dict]:
         found = ((m.span(), m.group().lower().split()) for m in LINE.finditer(text or ""))
         return [
-            {"start": a, "end": b, "digest": blake2b(" ".join(words).encode(), digest_size=16).digest()}
+            {"start": a, "end": b, "words": len(words), "digest": blake2b(" ".join(words).encode(), digest_size=16).digest()}
             for (a, b), words in found
-            if len(words) >= least
+            if words
         ]
 
-    made = "units array<struct<start: int, end: int, digest: binary>>"
+    made = "units array<struct<start: int, end: int, words: int, digest: binary>>"
     run = lambda rows: [[lines(text) for text in rows.to_pylist()]]
     return map_column(texts.select("doc_id", "text"), "text", made, lambda: run).select("doc_id", F.inline("units"))
 
 
 def repeats(texts: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """The lines to remove, each with the place of the earliest equal line, which stays."""
-    found = units(texts, least)
+    """All lines with an equal one elsewhere, the place of the earliest of them, and whether this one is ``removed``."""
+    found = units(texts)
     place = F.struct("doc_id", "start")
     # Saved, the groups are dealt apart from the lines, so that the join can split a line with very many copies.
     groups = saved(found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1"))
-    return found.join(groups, "digest").where(place != F.col("first")).select(
-        "doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"), "copies"
+    return found.join(groups, "digest").select(
+        "doc_id",
+        "start",
+        "end",
+        F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.start").alias("first_start"),
+        "copies",
+        ((place != F.col("first")) & (F.col("words") >= least)).alias("removed"),
     )
 
 
 def without_repeats(texts: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """``texts`` less their repeated lines, with the original offsets of the parts that are left."""
-    spans = repeats(texts, least).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
-    both = texts.join(spans, "doc_id", "left").withColumn("_text", F.struct("text", "_spans")).drop("_spans", "text")
+    """``texts`` less the lines to remove: what is left, its original offsets in ``kept``, and counts of lines.
+
+    ``n_repeated`` lines have an equal one somewhere, ``n_removed`` of them are gone.
+    """
+    span = F.when(F.col("removed"), F.struct("start", "end"))
+    spans = repeats(texts, least).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("_spans"), F.count("*").alias("_repeated"))
+    kept = texts.select(*without(texts.columns, ["kept", "n_repeated", "n_removed"]))
+    both = kept.join(spans, "doc_id", "left").withColumns(
+        {
+            "_text": F.struct("text", "_spans"),
+            "n_repeated": F.coalesce("_repeated", F.lit(0)),
+            "n_removed": F.coalesce(F.size("_spans"), F.lit(0)).cast("long"),
+        }
+    )
 
     def cut(row: dict) -> tuple[str | None, list[dict]]:
         text, ends = row["text"], [0]
@@ -66,9 +86,10 @@ def without_repeats(texts: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     def run(rows):
         return list(zip(*map(cut, rows.to_pylist()))) or [[], []]
 
-    return map_column(both, "_text", "text string, kept array<struct<start: int, end: int>>", lambda: run).drop("_text")
+    made = "text string, kept array<struct<start: int, end: int>>"
+    return map_column(both.drop("_spans", "_repeated", "text"), "_text", made, lambda: run).drop("_text")
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every repeated line of the corpus that is to go, and where its earliest copy stands."""
-    return repeats(spark.read.parquet(f"{root}/documents.parquet"), least=1)
+    """Every document with the text that is left, where it stood, and the numbers of repeated and removed lines."""
+    return without_repeats(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))

@@ -108,8 +108,11 @@ def test_no_link_is_lost_in_a_large_family_of_copies(spark):
     group, former = np.arange(len(family)), None
     while not np.array_equal(group, former):
         former, group = group, np.where(linked, group, len(family)).min(1)
-    found = near_duplicates.near_duplicates(table(spark, [" ".join(words) for words in family])).collect()
+    documents = table(spark, [" ".join(words) for words in family])
+    found = near_duplicates.near_duplicates(documents, exact=True).collect()
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group.tolist()))
+    quick = near_duplicates.near_duplicates(documents).collect()
+    assert np.mean([r.component_id == group[r.doc_id] for r in quick]) >= 0.95
 
 
 def test_passages_equal_brute_force(spark, texts):
@@ -163,10 +166,24 @@ def test_only_the_earliest_long_line_stays(spark, texts):
     assert {r.doc_id: r.text for r in rows} == {0: "x\n" + long, 1: "y", 2: None, 3: "y\ny"}
 
 
-def test_the_report_of_repeated_lines_holds_short_ones(spark, tmp_path):
-    table(spark, ["Read more\nx", "y\n \nread  more", " \n", None]).write.parquet(f"{tmp_path}/documents.parquet")
-    rows = repeated_lines.repeated_lines(spark, str(tmp_path)).collect()
-    assert [tuple(r) for r in rows] == [(1, 4, 14, 0, 0, 2)]
+def test_lines_left_and_their_counts_equal_brute_force(spark, texts, tmp_path):
+    shared = [prose(random.Random(i), 18 + i) for i in range(5)]
+    made = [*texts, "Read more\nx", "y\n \nread  more", "\n".join(shared), "\n".join(["new", *shared[::-1], "end"]), shared[4] + "\n"]
+    table(spark, made).write.parquet(f"{tmp_path}/documents.parquet")
+    lines = [(i, m.start(), m.end(), m.group().lower().split()) for i, text in enumerate(made) for m in re.finditer(r"[^\n]+", text or "")]
+    copies, seen = Counter(tuple(words) for *_, words in lines), set()
+    gone, repeated = {i: [] for i in range(len(made))}, Counter()
+    for i, start, end, words in lines:
+        repeated[i] += bool(words) and copies[tuple(words)] > 1
+        if tuple(words) in seen and len(words) >= repeated_lines.LEAST_WORDS:
+            gone[i].append((start, end))
+        seen.add(tuple(words))
+    for row in repeated_lines.repeated_lines(spark, str(tmp_path)).collect():
+        text = made[row.doc_id]
+        left = [k for k in range(len(text or "")) if not any(a <= k <= b for a, b in gone[row.doc_id])]
+        assert row.text == (None if text is None else "".join(text[k] for k in left))
+        assert [k for span in row.kept for k in range(span.start, span.end)] == left
+        assert (row.n_repeated, row.n_removed) == (repeated[row.doc_id], len(gone[row.doc_id]))
 
 
 def test_exact_spans_and_learnt_secrets(spark):
