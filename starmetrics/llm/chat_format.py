@@ -3,7 +3,7 @@
 Messages name the message they answer, so a thread is a tree and every path from its root to a leaf
 is a possible conversation.
 
-1. Self-joins double the distance that each message looks up its path: after ``n`` turns it knows the
+1. Self-joins double the distance that each message looks up its path: after ``n`` joins it knows the
    message ``2**n`` steps above it and the score of all in between. A path of a thousand messages
    takes ten joins.
 2. The leaves of a tree are ranked by the mean score of their path; a caller may keep the best few.
@@ -48,29 +48,31 @@ def as_replies(conversations: DataFrame) -> DataFrame:
     )
 
 
-def step_tables(messages: DataFrame) -> list[DataFrame]:
-    """Each message with the one ``2**n`` steps above it, for ``n`` = 0, 1, ... up to the longest path.
+def steps_up(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The sum ``total`` of scores and the ``length`` of every message's path, and tables of steps up.
 
-    ``total`` and ``length`` are the score and the number of the messages from it to below that one;
-    ``above`` is null where the path ends before.
+    The ``n``-th table leads from each ``node`` to the one ``2**n`` steps ``above`` it, where there is one.
     """
-    ids = messages.select("conv_id", F.col("message_id").alias("above"))
+    ids = messages.select("conv_id", F.col("message_id").alias("above"), F.lit(True).alias("known"))
     steps = messages.select("conv_id", F.col("message_id").alias("node"), F.col("parent_id").alias("above"), "score")
-    rooted = steps.join(ids.withColumn("known", F.lit(True)), ["conv_id", "above"], "left").select(
-        "conv_id",
-        "node",
-        F.when(F.col("known"), F.col("above")).alias("above"),
-        F.coalesce("score", F.lit(0.0)).cast("double").alias("total"),
-        F.lit(1).alias("length"),
+    state = saved(
+        steps.join(ids, ["conv_id", "above"], "left").select(
+            "conv_id",
+            "node",
+            F.when(F.col("known"), F.col("above")).alias("above"),
+            F.coalesce("score", F.lit(0.0)).cast("double").alias("total"),
+            F.lit(1).alias("length"),
+        )
     )
-    tables, open_ = [saved(rooted)], None
-    while (left := tables[-1].where("above is not null").count()) not in (0, open_):
-        open_ = left
-        near = tables[-1]
-        far = near.select("conv_id", F.col("node").alias("above"), *(F.col(c).alias(f"far_{c}") for c in ("above", "total", "length")))
-        sums = [(F.col(c) + F.coalesce(f"far_{c}", F.lit(0))).alias(c) for c in ("total", "length")]
-        tables.append(saved(near.join(far, ["conv_id", "above"], "left").select("conv_id", "node", F.col("far_above").alias("above"), *sums)))
-    return tables
+    tables, former = [], None
+    while (left := state.where("above is not null").count()) not in (0, former):
+        former, open_ = left, state.where("above is not null")
+        tables.append(open_.select("conv_id", "node", "above"))
+        far = state.select("conv_id", F.col("node").alias("above"), *(F.col(c).alias(f"far_{c}") for c in ("above", "total", "length")))
+        sums = [(F.col(c) + F.col(f"far_{c}")).alias(c) for c in ("total", "length")]
+        moved = open_.join(far, ["conv_id", "above"]).select("conv_id", "node", F.col("far_above").alias("above"), *sums)
+        state = saved(state.where("above is null").union(moved))
+    return state.where("above is null").drop("above"), tables
 
 
 def branches(messages: DataFrame, best: int | None = None) -> DataFrame:
@@ -81,9 +83,9 @@ def branches(messages: DataFrame, best: int | None = None) -> DataFrame:
     text = F.struct("parent_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), "score")
     known = messages.where("conv_id is not null and message_id is not null")
     messages = saved(known.groupBy("conv_id", "message_id").agg(F.min(text).alias("first")).select("conv_id", "message_id", "first.*"))
-    tables = step_tables(messages)
+    ends, tables = steps_up(messages)
     answered = messages.select("conv_id", F.col("parent_id").alias("node"))
-    leaves = tables[-1].where("above is null").join(answered, ["conv_id", "node"], "left_anti")
+    leaves = ends.join(answered, ["conv_id", "node"], "left_anti")
     chosen = leaves.select("conv_id", F.col("node").alias("branch"), (F.col("total") / F.col("length")).alias("score"))
     if best is not None:
         rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("score"), "branch"))
@@ -92,7 +94,7 @@ def branches(messages: DataFrame, best: int | None = None) -> DataFrame:
     for n, table in reversed(list(enumerate(tables))):
         higher = F.struct(F.col("above").alias("node"), (F.col("height") + 2**n).alias("height"))
         both = F.array(F.struct("node", "height"), higher)
-        paths = paths.join(table.select("conv_id", "node", "above"), ["conv_id", "node"]).select(
+        paths = paths.join(table, ["conv_id", "node"], "left").select(
             "conv_id", "branch", "score", F.inline(F.filter(both, lambda x: x.node.isNotNull()))
         )
     said = paths.join(messages.select("conv_id", F.col("message_id").alias("node"), "role", "text"), ["conv_id", "node"])

@@ -140,8 +140,8 @@ def with_proofs(leaves: DataFrame, group: str, key: str) -> DataFrame:
     met = placed.join(blocks, (F.col("tree") == F.col("_tree")) & (F.floor(F.col("rank") / CHILDREN) == F.col("_block")))
     path = F.reverse(F.concat("path", siblings(F.col("levels"), (F.col("rank") % CHILDREN).cast("int"))))
     named = met.withColumn("path", path).join(tops.select("tree", F.col("digest").alias("subroot")), "tree")
-    root = upper.tops.select(F.col("digest").alias("root"), F.lit(-1).cast("long").alias("_top"))
-    return named.join(root, F.least("tree", F.lit(-1)) == F.col("_top")).drop("_top", "_tree", "_block", "levels", "tree", "rank", "size")
+    root = upper.tops.first()
+    return named.withColumn("root", F.lit(root and root["digest"])).drop("_tree", "_block", "levels", "tree", "rank", "size")
 
 
 def folded(leaf: Column, path: Column) -> Column:
