@@ -224,7 +224,7 @@ def partial_aggregate(leaf: Leaf) -> Column:
     if isinstance(leaf, CountRows):
         return F.count(F.lit(1)).alias(leaf_name(leaf))
     if isinstance(leaf, SumOf):
-        return F.sum(F.col(leaf.column).cast("bigint")).alias(leaf_name(leaf))
+        return F.sum(leaf.column).alias(leaf_name(leaf))
     raise MeasureError("distinct counts have no partial step")
 
 
@@ -241,11 +241,13 @@ def final_aggregate(leaf: Leaf, condition: str | None = None, suffix: str = "")
     """
     if isinstance(leaf, FactAggregate):
         if condition is not None:
-            raise MeasureError(f"{leaf.sql!r} cannot be evaluated over date sets; use additive measures")
+            raise MeasureError(f"{leaf.sql!r} has no form that reads only some rows; group the rows first")
         return F.expr(leaf.sql).alias(leaf_name(leaf) + suffix)
     source = quoted(leaf.column) if isinstance(leaf, DistinctCount) else quoted(leaf_name(leaf))
     kept = source if condition is None else f"CASE WHEN {condition} THEN {source} END"
     func = "count(DISTINCT {})" if isinstance(leaf, DistinctCount) else "sum({})"
+    if isinstance(leaf, DistinctCount) and condition is not None:
+        func = f"CASE WHEN count_if({condition}) > 0 THEN {func} END"
     return F.expr(func.format(kept)).alias(leaf_name(leaf) + suffix)
 
 

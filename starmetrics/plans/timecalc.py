@@ -18,6 +18,11 @@ attributes' cardinality), so the work after step 1 does not grow with the fact
 table; adaptive execution picks the join strategy from their actual sizes.
 Facts whose day key is null or not in the calendar belong to no date set;
 with ``include_orphans`` they form a null cell whose Current value is theirs.
+
+Any measure can be evaluated.  A distinct count over whole days, months or years
+does not copy facts into every date set: a value counts on the first day it occurs
+in the set's period, so that its count up to a day is a sum over days.  Aggregates
+that cannot be put together from parts are computed from the facts of each set.
 """
 
 from __future__ import annotations
@@ -25,12 +30,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmetrics.functions.blanks import blank_minus_sql, safe_divide_sql
 from starmetrics.operators.datesets import DateSets
-from starmetrics.operators.measures import final_aggregate, leaves, quoted, to_column
+from starmetrics.operators.measures import (
+    DistinctCount,
+    FactAggregate,
+    Leaf,
+    final_aggregate,
+    is_additive,
+    leaf_name,
+    leaves,
+    quoted,
+    to_column,
+)
 from starmetrics.plans.model import StarModel
 
 ITEM = "__item"
@@ -42,7 +57,8 @@ class TimeItem:
 
     ``dates`` maps the array of a cell's visible days to the array of days the
     item reads.  ``combine`` builds SQL text from the SQL text of other items'
-    values (``get(name)``), for the same measure.
+    values (``get(name)``), for the same measure.  ``period`` names the period from
+    whose start the set runs (``cell`` for the cell itself), if there is one.
     """
 
     name: str
@@ -50,17 +66,21 @@ class TimeItem:
     dates: Callable[[DateSets, Column], Column] | None = None
     combine: Callable[[Callable[[str], str]], str] | None = None
     needs: tuple[str, ...] = ()
+    period: str | None = None
+
 
+#: Calendar columns whose cells are whole periods.
+CELL_PERIODS = {"Date": "day", "Monthly": "month", "Year": "year"}
 
 # The sales model's calculation group "Time intelligence", in ordinal order.
 TIME_ITEMS = [
-    TimeItem("Current", 1, dates=lambda s, v: v),
-    TimeItem("MTD", 2, dates=lambda s, v: s.to_date(v, "month")),
-    TimeItem("QTD", 3, dates=lambda s, v: s.to_date(v, "quarter")),
-    TimeItem("YTD", 4, dates=lambda s, v: s.to_date(v, "year")),
-    TimeItem("PY", 5, dates=lambda s, v: s.prior_year(v)),
-    TimeItem("PY MTD", 6, dates=lambda s, v: s.to_date(s.prior_year(v), "month")),
-    TimeItem("PY QTD", 7, dates=lambda s, v: s.to_date(s.prior_year(v), "quarter")),
+    TimeItem("Current", 1, dates=lambda s, v: v, period="cell"),
+    TimeItem("MTD", 2, dates=lambda s, v: s.to_date(v, "month"), period="month"),
+    TimeItem("QTD", 3, dates=lambda s, v: s.to_date(v, "quarter"), period="quarter"),
+    TimeItem("YTD", 4, dates=lambda s, v: s.to_date(v, "year"), period="year"),
+    TimeItem("PY", 5, dates=lambda s, v: s.prior_year(v), period="cell"),
+    TimeItem("PY MTD", 6, dates=lambda s, v: s.to_date(s.prior_year(v), "month"), period="month"),
+    TimeItem("PY QTD", 7, dates=lambda s, v: s.to_date(s.prior_year(v), "quarter"), period="quarter"),
     TimeItem("YOY", 8, combine=lambda get: blank_minus_sql(get("Current"), get("PY")), needs=("Current", "PY")),
     TimeItem("YOY%", 9, combine=lambda get: safe_divide_sql(get("YOY"), get("PY")), needs=("YOY", "PY")),
 ]
@@ -95,6 +115,24 @@ def _closure(items: list[TimeItem], known: dict[str, TimeItem]) -> list[TimeItem
     return list(out.values())
 
 
+def first_days(daily: DataFrame, day: str, keys: list[str], leafs: list[Leaf], periods: set[str]) -> DataFrame:
+    """``daily`` summed per day and ``keys``, with the first occurrences of each distinct count's values.
+
+    ``<name>@<period>`` is the number of values that occur on the day and not before in its period.
+    """
+    columns = [F.sum(quoted(leaf_name(leaf))).alias(leaf_name(leaf)) for leaf in leafs if is_additive(leaf)]
+    for leaf in leafs:
+        if not isinstance(leaf, DistinctCount):
+            continue
+        value, name = F.col(quoted(leaf.column)), f"__before_{leaf.column}"
+        daily = daily.withColumn(name, F.lag("Date").over(Window.partitionBy(*keys, value).orderBy("Date")))
+        for period in sorted(periods):
+            start = lambda date: F.date_trunc(period, date)
+            first = value.isNotNull() & (F.col(quoted(name)).isNull() | (start(F.col(quoted(name))) < start(F.col("Date"))))
+            columns.append(F.sum(first.cast("int")).alias(f"{leaf_name(leaf)}@{period}"))
+    return daily.groupBy(day, *keys).agg(*columns)
+
+
 def evaluate_time(
     model: StarModel,
     measures: list,
@@ -179,6 +217,14 @@ def evaluate_time(
     daily = model.prepared(leafs, attrs, where, fact_keys=[fk], key_filters=key_filters)
     attr_cols = [f"__a{i}" for i in range(len(attrs))]
     current = next((it.name for it in set_items if it.name == "Current"), None)
+    cell_period = CELL_PERIODS.get(cells[0]) if len(cells or []) == 1 and date_filter is None and not (rollup or include_orphans) else None
+    periods = {it.name: cell_period if it.period == "cell" else it.period for it in set_items}
+    by_facts = any(isinstance(leaf, FactAggregate) for leaf in leafs)
+    running = not by_facts and cell_period and all(periods.values()) and any(isinstance(leaf, DistinctCount) for leaf in leafs)
+    if running:
+        days = calendar.select(F.col(key).alias("__calendar_day"), F.col(model.date_column).alias("Date"))
+        dated = daily.join(days, daily[fk] == days["__calendar_day"]).drop("__calendar_day")
+        daily = first_days(dated, fk, attr_cols, leafs, set(periods.values()))
     if include_orphans and date_filter is None and not rollup:
         # Without date filters every calendar day is in its own cell's Current
         # set, so the day-level rows that meet no date set are exactly the
@@ -191,12 +237,20 @@ def evaluate_time(
         hit = f"{ITEM} = {text_literal(name)}"
         return f"({hit} OR {ITEM} IS NULL)" if name == current else hit
 
-    aggs = [
-        final_aggregate(leaf, condition=condition(it.name), suffix=f"|{it.name}")
-        for it in set_items
-        for leaf in leafs
-    ]
-    wide = joined.groupBy(*cell_cols, *attr_cols).agg(*aggs)
+    def aggregate(leaf: Leaf, name: str) -> Column:
+        if running and isinstance(leaf, DistinctCount):
+            first = quoted(f"{leaf_name(leaf)}@{periods[name]}")
+            return F.expr(f"sum(CASE WHEN {condition(name)} THEN {first} END)").alias(f"{leaf_name(leaf)}|{name}")
+        return final_aggregate(leaf, condition=condition(name), suffix=f"|{name}")
+
+    if by_facts:
+        joined = joined.withColumn(ITEM, F.coalesce(ITEM, F.lit(current)))
+        sets_of_facts = joined.groupBy(*cell_cols, *attr_cols, ITEM).agg(*(final_aggregate(leaf) for leaf in leafs))
+        value = lambda leaf, name: F.when(F.col(ITEM) == name, F.col(quoted(leaf_name(leaf))))
+        aggs = [F.first(value(leaf, it.name), True).alias(f"{leaf_name(leaf)}|{it.name}") for it in set_items for leaf in leafs]
+        wide = sets_of_facts.groupBy(*cell_cols, *attr_cols).agg(*aggs)
+    else:
+        wide = joined.groupBy(*cell_cols, *attr_cols).agg(*(aggregate(leaf, it.name) for it in set_items for leaf in leafs))
 
     keys = [F.col(f"__c{i}").alias(c) for i, c in enumerate(cells or [])]
     key_names = list(cells or [])
