@@ -286,7 +286,7 @@ class Measure:
 
 
 def sound_measures(measures: list[Measure]) -> list[Measure]:
-    """The measures that can be evaluated: the first of each name, readable and on no cycle."""
+    """The measures that can be evaluated: the first of each name, readable, on no cycle and built on such ones."""
     readable: dict[str, Measure] = {}
     for m in measures:
         try:
@@ -295,7 +295,11 @@ def sound_measures(measures: list[Measure]) -> list[Measure]:
             continue
         readable.setdefault(normalize(m.name), m)
     cycles = find_cycles({key: m.node() for key, m in readable.items()})
-    return [m for key, m in readable.items() if key not in cycles]
+    sound = {key: m for key, m in readable.items() if key not in cycles}
+    while broken := [key for key, m in sound.items() if any(normalize(r) not in sound for r in references(m.node()))]:
+        for key in broken:
+            del sound[key]
+    return list(sound.values())
 
 
 class MeasureSet:

@@ -26,7 +26,7 @@ from starmetrics.operators.audit import (
 )
 from starmetrics.operators.measures import CountRows, SumOf, normalize
 from starmetrics.operators.profile import column_profile, row_and_distinct_counts
-from starmetrics.plans.declarations import check_declarations
+from starmetrics.plans.declarations import check_declarations, check_tables
 from starmetrics.plans.model import ModelError, StarModel
 from starmetrics.plans.sales import load_model, read_declarations
 from starmetrics.plans.timecalc import TIME_ITEMS
@@ -193,9 +193,8 @@ def _audit_rows(model: StarModel, declarations: list[dict]) -> DataFrame:
 
 
 def _relationship_rows(model: StarModel) -> list[dict]:
-    """The model's relationship declarations as rows."""
-    rows = model.declarations.get("model_relationships")
-    return rows if rows is not None else [asdict(r) for r in model.relationships]
+    """The relationships of the model as rows; faulty declarations are not among them."""
+    return [asdict(r) for r in model.relationships]
 
 
 @job
@@ -276,7 +275,8 @@ def model_validation(spark: SparkSession, root: str) -> DataFrame:
             F.lit("duplicate_key").alias("issue"), F.lit(obj).alias("object"), F.col("duplicate_keys").alias("count")))
         frames.append(stats.where(F.col("null_dimension_keys") > 0).select(
             F.lit("null_key").alias("issue"), F.lit(obj).alias("object"), F.col("null_dimension_keys").alias("count")))
-    findings = [f for f in check_declarations(declarations, _schemas(model), model.fact) if f.issue]
+    schemas = _schemas(model)
+    findings = [f for f in [*check_tables(declarations, schemas), *check_declarations(declarations, schemas, model.fact)] if f.issue]
     schema = T.StructType([
         T.StructField("issue", T.StringType()), T.StructField("object", T.StringType()),
         T.StructField("count", T.LongType()),

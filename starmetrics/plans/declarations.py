@@ -8,6 +8,7 @@ once per kind, and measures may not reference each other in a cycle.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from starmetrics.operators.measures import (
@@ -22,7 +23,7 @@ from starmetrics.operators.measures import (
 
 @dataclass(frozen=True)
 class Finding:
-    kind: str  # column, measure or relationship
+    kind: str  # table, column, measure or relationship
     name: str
     issue: str | None  # None when the declaration is fine
     count: int = 0
@@ -37,6 +38,31 @@ def _has(schemas: dict[str, list[str]], table: str | None, column: str | None =
     return column is None or any(normalize(c) == normalize(column) for c in cols)
 
 
+def measures_in_order(declarations: dict) -> list[dict]:
+    return sorted(declarations.get("model_measures", []), key=lambda r: (r.get("ordinal") is None, r.get("ordinal") or 0))
+
+
+def check_tables(declarations: dict, schemas: dict[str, list[str]]) -> list[Finding]:
+    """One finding per declared table: it must be stored, and be declared once."""
+    out, seen = [], set()
+    for r in declarations.get("model_tables", []):
+        key = normalize(r["stored_name"] or "")
+        issue = "duplicate_name" if key in seen else None if _has(schemas, r["stored_name"]) else "unknown_name"
+        seen.add(key)
+        out.append(Finding("table", r["stored_name"], issue, {"duplicate_name": 2, "unknown_name": 1}.get(issue, 0)))
+    return out
+
+
+def sound_declarations(declarations: dict, schemas: dict[str, list[str]], fact: str) -> dict[str, list[dict]]:
+    """The rows without a fault, by kind and in order."""
+    rows = [*declarations.get("model_columns", []), *measures_in_order(declarations), *declarations.get("model_relationships", [])]
+    sound = defaultdict(list)
+    for row, finding in zip(rows, check_declarations(declarations, schemas, fact), strict=True):
+        if finding.issue is None:
+            sound[finding.kind].append(row)
+    return sound
+
+
 def check_declarations(declarations: dict, schemas: dict[str, list[str]], fact: str) -> list[Finding]:
     """One finding per declaration row, in declaration order within each kind."""
     out: list[Finding] = []
@@ -52,7 +78,7 @@ def check_declarations(declarations: dict, schemas: dict[str, list[str]], fact:
         seen.add(key)
         out.append(Finding("column", name, issue, missing or (2 if issue else 0)))
 
-    rows = sorted(declarations.get("model_measures", []), key=lambda r: (r.get("ordinal") is None, r.get("ordinal") or 0))
+    rows = measures_in_order(declarations)
     names = {normalize(r["measure_name"]) for r in rows}
     parsed = {}
     for r in rows:

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmetrics.functions.dates import date_from_key
-from starmetrics.operators.measures import Measure, MeasureSet, sound_measures
+from starmetrics.operators.measures import Measure, MeasureSet, normalize, sound_measures
+from starmetrics.plans.declarations import sound_declarations
 from starmetrics.plans.model import ColumnSetting, Relationship, StarModel, TableInfo
 from starmetrics.sources.star import DATA_TABLES, DECLARATION_TABLES, DEFAULT_TEMPLATE, STAR_SCHEMAS, read_table
 
@@ -103,30 +104,31 @@ def model_from_declarations(
     """
     known = {name.lower(): name for name in tables}
     infos = [
-        TableInfo(known.get(r["stored_name"].lower(), r["stored_name"]), r["model_name"], r["kind"], r["description"])
+        TableInfo(known[normalize(r["stored_name"])], r["model_name"], r["kind"], r["description"])
         for r in declarations["model_tables"]
+        if r["stored_name"] and normalize(r["stored_name"]) in known
     ]
     fact = next(i.stored_name for i in infos if i.kind == "fact")
+    sound = sound_declarations(declarations, {name: data.columns for name, data in tables.items()}, fact)
     rels = [
         Relationship(
             r["from_table"], r["from_column"], r["to_table"], r["to_column"],
             r["from_cardinality"], r["to_cardinality"], r["cross_filter"], r["security_filter"],
             bool(r["rely_on_integrity"]), bool(r["is_active"]),
         )
-        for r in declarations["model_relationships"]
-        if r["from_table"].lower() in known and r["to_table"].lower() in known
+        for r in sound["relationship"]
     ]
     measures = MeasureSet(
         sound_measures([
             Measure(r["measure_name"], r["expression"], r["home_table"], r["format_kind"],
                     r["display_folder"], r["description"], r["ordinal"])
-            for r in sorted(declarations["model_measures"], key=lambda r: r["ordinal"])
+            for r in sound["measure"]
         ])
     )
     settings = [
         ColumnSetting(r["table_name"], r["column_name"], bool(r["is_hidden"]), r["sort_by_column"],
                       r["format_kind"], r["description"])
-        for r in declarations["model_columns"]
+        for r in sound["column"]
     ]
     stored = {i.stored_name: tables[i.stored_name] for i in infos if i.stored_name in tables}
     return StarModel(

@@ -2,9 +2,10 @@
 
 Tables are stored one per location; ``path_template`` maps a root folder and a
 stored table name to that location (``{root}/{name}.parquet`` by default,
-``{root}/Tables/{name}`` for a star written by this library).  A read checks
-the stored schema against the declared one and fails on a missing column or a
-type mismatch instead of silently returning nulls.
+``{root}/Tables/{name}`` for a star written by this library).  The first read of
+a table in a session checks the stored schema against the declared one and fails
+on a missing column or a type mismatch instead of silently returning nulls; later
+reads open the files with the declared schema at once.
 """
 
 from __future__ import annotations
@@ -127,6 +128,10 @@ DATA_TABLES = ["calendar_days", "product_categories", "geo_areas", "measure_host
 DECLARATION_TABLES = ["model_tables", "model_columns", "model_measures", "model_relationships"]
 
 
+#: Tables whose stored schema has been compared, by session, path and declared schema.
+_COMPARED: set[tuple[str, str, str]] = set()
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
@@ -160,16 +165,17 @@ def read_table(
     """Read stored table ``name`` under ``root`` with its declared schema.
 
     ``schema`` defaults to the star's declared schema when ``name`` is one of
-    its tables (compared regardless of case).  The stored schema is compared
-    with it first, so a missing column or type mismatch fails at once.
+    its tables (compared regardless of case).
     """
     declared = schema if schema is not None else STAR_SCHEMAS.get(name.lower())
     path = table_path(root, name, path_template)
     if declared is None:
         return spark.read.format(fmt).load(path)
-    stored = spark.read.format(fmt).load(path)
-    check_schema(name, stored.schema, declared)
-    return stored.select(*[f.name for f in declared.fields])
+    key = (spark.sparkContext.applicationId, path, declared.json())
+    if key not in _COMPARED:
+        check_schema(name, spark.read.format(fmt).load(path).schema, declared)
+        _COMPARED.add(key)
+    return spark.read.format(fmt).schema(declared).load(path)
 
 
 def read_star(

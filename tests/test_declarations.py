@@ -4,7 +4,18 @@ import os
 
 import pytest
 
-from starmetrics.plans.catalog import ModelValidationError, create_model, model_validation, populate_model
+from starmetrics.plans.catalog import (
+    ModelValidationError,
+    create_model,
+    info_columns,
+    info_measures,
+    info_relationships,
+    info_tables,
+    model_validation,
+    populate_model,
+    published_view,
+    relationship_audit,
+)
 from starmetrics.plans.declarations import check_declarations
 from starmetrics.plans.summaries import star_summary
 from starmetrics.sources.star import SchemaMismatch
@@ -67,6 +78,14 @@ def copied_star(source: str, target) -> str:
     return str(target)
 
 
+DICTIONARIES = (relationship_audit, info_tables, info_columns, info_relationships, info_measures, published_view)
+
+
+@pytest.fixture(scope="module")
+def dictionaries(spark, odd):
+    return {job: rows_of(job(spark, odd)) for job in DICTIONARIES}
+
+
 @pytest.mark.parametrize(
     "table, row, issue",
     [
@@ -74,16 +93,20 @@ def copied_star(source: str, target) -> str:
         ("model_measures", {"measure_name": "Loop", "expression": "[Loop] - [Sales]"}, "cycle"),
         ("model_measures", {"measure_name": "Broken", "expression": "sum((("}, None),
         ("model_relationships", {"to_table": "no_such_table"}, "unknown_name"),
+        ("model_measures", {"measure_name": "Discount", "expression": "sum(Discount)"}, "unknown_name"),
+        ("model_tables", {"stored_name": "no_such_table", "model_name": "Ghost"}, "unknown_name"),
     ],
 )
-def test_one_faulty_declaration_is_reported_and_stops_no_query(spark, odd, tmp_path, table, row, issue):
+def test_one_faulty_declaration_is_reported_and_stops_no_query(spark, odd, dictionaries, tmp_path, table, row, issue):
     root = copied_star(odd, tmp_path)
     stored = spark.read.parquet(f"{odd}/{table}.parquet")
     extra = stored.limit(1).collect()[0].asDict() | row
     os.unlink(f"{root}/{table}.parquet")
     stored.union(spark.createDataFrame([tuple(extra[c] for c in stored.columns)], stored.schema)).coalesce(1).write.parquet(f"{root}/{table}.parquet")
     assert rows_of(star_summary(spark, root)) == rows_of(star_summary(spark, odd))
-    assert [r.status for r in populate_model(spark, root).collect()].count("error") >= 1
+    assert {job: rows_of(job(spark, root)) for job in DICTIONARIES} == dictionaries
+    # Tables are declared before the others and have no status of their own.
+    assert [r.status for r in populate_model(spark, root).collect()].count("error") >= (table != "model_tables")
     issues = {r.issue for r in model_validation(spark, root).collect()}
     assert issue in issues if issue else issues
     with pytest.raises(ModelValidationError):
