@@ -185,9 +185,15 @@ def test_distinct_count_over_date_sets_is_not_summed(model):
     assert got["2021-02-01"] == (1, 2)
 
 
-def test_expression_measures_are_refused_over_date_sets(model):
+def test_expression_measures_are_computed_from_the_facts_of_each_date_set(model):
+    """A spread is no sum of months: over a year to date it is taken from all facts since January."""
     from starmetrics.operators.measures import FactAggregate
 
     widest = Measure("Widest", FactAggregate("max(Sales) - min(Sales)", ("Sales",)))
-    with pytest.raises(MeasureError, match="date sets"):
-        evaluate_time(model, [widest], ["YTD"], cells=["Monthly"])
+    found = evaluate_time(model, [widest], ["YTD"], cells=["Monthly"]).collect()
+    facts = model.facts(["DateID", "Sales"]).where("Sales is not null").collect()
+    assert found
+    for row in found:
+        first, last = row.Monthly.year * 10_000, row.Monthly.year * 10_000 + row.Monthly.month * 100 + 31
+        sales = [f.Sales for f in facts if f.DateID is not None and first < f.DateID <= last]
+        assert row["Widest|YTD"] == (max(sales) - min(sales) if sales else None)
