@@ -45,6 +45,8 @@ SPAN = LENGTH - GRAM + 1
 #: Distinct blocks for each range of the merge, some tens of megabytes.
 RANGE_BLOCKS = 30_000
 PLACE = np.uint64(2**32 - 1)
+#: An odd factor; times it, hashes that are all small (an anchor has the smallest one nearby) spread evenly.
+SPREAD = 0x9E3779B97F4A7C15
 BLOCKS = "blocks array<struct<start: int, strings: int, anchor: int, gram: bigint, digest: bigint>>"
 SUFFIX = "struct<shared: int, rest: binary, before: binary, strings: int, gram: bigint, digest: bigint>"
 FOUND = "gram bigint, digest bigint, repeated array<struct<first: int, last: int>>"
@@ -54,7 +56,7 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``GRAM`` bytes from each place on."""
     made, width = data.astype(np.uint64) + np.uint64(1), 1
     while width < GRAM:
-        made = mixed(made[:-width] * np.uint64(0x9E3779B97F4A7C15) + made[width:])
+        made = mixed(made[:-width] * np.uint64(SPREAD) + made[width:])
         width *= 2
     return made
 
@@ -165,7 +167,7 @@ def repeated_strings(shared: np.ndarray, before: list[bytes], strings: np.ndarra
     found, hashes = np.zeros((count, SPAN), bool), np.zeros(count, np.uint64)
     for back in range(SPAN):
         if back:
-            hashes = mixed(hashes * np.uint64(0x9E3779B97F4A7C15) + padded[:, back - 1] + np.uint64(1))
+            hashes = mixed(hashes * np.uint64(SPREAD) + padded[:, back - 1] + np.uint64(1))
         rows = np.flatnonzero((lengths >= back) & (lengths - strings < back))
         alike = np.cumsum(shared < LENGTH - back)[rows].astype(np.uint64)
         _, group, sizes = np.unique(mixed(alike) ^ hashes[rows], return_inverse=True, return_counts=True)
@@ -198,9 +200,9 @@ def sorted_runs(texts: DataFrame, ranges: int) -> DataFrame:
         for batch in batches:
             suffixes: dict[int, list[tuple]] = {}
             for text, listed in zip(batch.column("text").to_pylist(), batch.column("blocks").to_pylist()):
-                raw = text.encode()
-                for b in listed:
-                    place, key = b["start"] + b["anchor"], b["gram"] % 2**64
+                raw = (text or "").encode()
+                for b in listed or ():
+                    place, key = b["start"] + b["anchor"], b["gram"] * SPREAD % 2**64
                     suffix = key.to_bytes(8) + raw[place : b["start"] + b["strings"] + LENGTH - 1]
                     suffixes.setdefault(key * ranges >> 64, []).append(
                         (suffix, raw[b["start"] : place], b["strings"], b["gram"], b["digest"])
@@ -215,10 +217,10 @@ def string_digests(texts: DataFrame) -> DataFrame:
     """A 128-bit digest of every string of the blocks listed in ``blocks``, with its block and offset."""
 
     def digests(row: dict) -> list[dict]:
-        view = memoryview(row["text"].encode())
+        view = memoryview((row["text"] or "").encode())
         return [
             {"gram": b["gram"], "digest": b["digest"], "strings": [xxhash.xxh3_128_digest(view[i : i + LENGTH]) for i in range(b["start"], b["start"] + b["strings"])]}
-            for b in row["blocks"]
+            for b in row["blocks"] or ()
         ]
 
     made = "found array<struct<gram: bigint, digest: bigint, strings: array<binary>>>"
@@ -244,19 +246,21 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     folder = new_work_folder(texts.sparkSession, "repeated_passages")
     cut.select("doc_id", F.inline("blocks")).write.parquet(f"{folder}/blocks")
     placed = texts.sparkSession.read.parquet(f"{folder}/blocks")
-    often = placed.groupBy("gram").count().where("count > 1").select("gram")
+    # Counts are saved before they are joined, so that the join can split the rows of a very common gram.
+    often = saved(placed.groupBy("gram").count().where("count > 1").select("gram"))
     placed = saved(placed.join(often, "gram", "left_semi"))
-    distinct = placed.groupBy("gram", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "strings", "anchor")).alias("at")
+    distinct = saved(
+        placed.groupBy("gram", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "strings", "anchor")).alias("at"))
     )
-    several = distinct.groupBy("gram").count().where("count > 1").select("gram", (F.col("count") > RANGE_BLOCKS).alias("crowded"))
+    several = saved(distinct.groupBy("gram").count().where("count > 1").select("gram", (F.col("count") > RANGE_BLOCKS).alias("crowded")))
     chosen = saved(distinct.join(several, "gram"))
 
     def listed(some: DataFrame) -> DataFrame:
         place = F.struct("start", "strings", "anchor", "gram", "digest")
-        return texts.select("doc_id", "text").join(
-            some.select("at.*", "gram", "digest").groupBy("doc_id").agg(F.collect_list(place).alias("blocks")), "doc_id"
-        )
+        by_document = some.select("at.*", "gram", "digest").groupBy("doc_id").agg(F.collect_list(place).alias("blocks"))
+        # All documents stay, as in the join that cuts them, so that both use one shuffle of the texts.
+        every = texts.select("doc_id", "text").join(by_document, "doc_id", "left")
+        return every.select(F.when(F.col("blocks").isNotNull(), F.col("text")).alias("text"), "blocks")
 
     merging, crowded = chosen.where("not crowded"), chosen.where("crowded")
     ranges = 1 + merging.count() // RANGE_BLOCKS
@@ -264,10 +268,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     partly = runs.repartition(ranges, "range").groupBy("range").applyInPandas(merge_range, FOUND)
     if not crowded.isEmpty():
         partly = partly.union(counted_strings(listed(crowded)))
-    whole = distinct.where("copies > 1").select("gram", "digest", F.lit(True).alias("whole"))
-    known = placed.join(whole, ["gram", "digest"], "left").join(partly, ["gram", "digest"], "left")
-    everything = F.array(F.struct(F.lit(0).alias("first"), (F.col("strings") - 1).alias("last")))
-    found = known.select("doc_id", "start", F.inline(F.when(F.col("whole"), everything).otherwise(F.col("repeated"))))
+    everything = F.array(F.struct(F.lit(0).alias("first"), (F.col("at.strings") - 1).alias("last")))
+    repeats = distinct.where("copies > 1").select("gram", "digest", everything.alias("repeated")).union(partly)
+    found = placed.join(repeats, ["gram", "digest"]).select("doc_id", "start", F.inline("repeated"))
     return found.select("doc_id", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("end"))
 
 

@@ -136,6 +136,13 @@ def test_blocks_of_a_crowded_gram_do_not_meet_in_one_range(spark, monkeypatch):
     assert max(sizes.values(), default=0) <= 10
 
 
+def test_no_range_of_the_merge_gets_over_twice_its_share(spark):
+    text, ranges = prose(random.Random(9), 20_000), 8
+    listed = spark.createDataFrame([(text, repeated_passages.blocks(text))], f"text string, {repeated_passages.BLOCKS}")
+    sizes = [len(r.suffixes) for r in repeated_passages.sorted_runs(listed, ranges).collect()]
+    assert len(sizes) == ranges and max(sizes) < 2 * sum(sizes) / ranges
+
+
 def test_loser_tree_merges_runs_with_right_prefix_lengths():
     draw = random.Random(2)
     runs = [sorted(bytes(draw.choices(b"ab", k=draw.randint(1, 9))) for _ in range(n)) for n in (0, 1, 7, 30, 12)]
