@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from starmetrics.plans import catalog, derived, orders, storage, summaries, time_reports
+from starmetrics.plans import catalog, date_roles, derived, orders, storage, summaries, time_reports
 from starmetrics.registry import JOBS
 
 # Importing the plan modules runs their @job decorators, which fill JOBS.
-JOB_MODULES = [summaries, time_reports, catalog, derived, storage, orders]
+JOB_MODULES = [summaries, time_reports, catalog, derived, storage, orders, date_roles]
 
 
 def available_jobs() -> dict:

@@ -25,7 +25,7 @@ import re
 from dataclasses import dataclass
 from typing import Union
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmetrics.functions.blanks import blank_minus_sql, safe_divide_sql
@@ -332,3 +332,16 @@ class MeasureSet:
 
     def ordered(self) -> list[Measure]:
         return sorted(self.measures.values(), key=lambda m: (m.ordinal is None, m.ordinal or 0))
+
+
+def regrouped(partials: DataFrame, keys: list[str], found: list[Leaf]) -> DataFrame:
+    """Partials of base aggregates, summed to the coarser ``keys``; they can be summed again afterwards.
+
+    Columns of distinct counts stay keys. Expressions over single facts cannot be summed, so with one
+    of them among ``found`` the rows stay as they are.
+    """
+    if any(isinstance(leaf, FactAggregate) for leaf in found):
+        return partials
+    kept = dict.fromkeys([*keys, *(leaf.column for leaf in found if isinstance(leaf, DistinctCount))])
+    sums = [final_aggregate(leaf) for leaf in dict.fromkeys(found) if is_additive(leaf)]
+    return partials.groupBy(*map(quoted, kept)).agg(*(sums or [F.count(F.lit(1)).alias("__rows_unused")]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmetrics.operators.measures import Divide, DistinctCount, Measure, MeasureSet, Ref, SumOf
@@ -149,3 +149,40 @@ SELECT date_trunc('month', day)::DATE AS Month, Region, sum(b)::BIGINT AS Orders
        sum(s)::BIGINT AS LinesShipped, sum(sv) AS ValueShipped, count(DISTINCT c) AS ActiveCustomers
 FROM f LEFT JOIN r ON c = c_custkey GROUP BY ALL
 """
+
+
+def cohorts(facts: DataFrame, member: str, day: str, amount: str) -> DataFrame:
+    """Members grouped by the month of their first fact, and their activity in each month since.
+
+    Facts without member or day are left out. They are summed by member and month first, so a member with
+    very many facts brings no more rows than months to the window that finds the first one.
+    """
+    dated = facts.where(F.col(member).isNotNull() & F.col(day).isNotNull())
+    monthly = dated.groupBy(F.col(member).alias("member"), F.trunc(F.to_date(day), "month").alias("Month")).agg(F.sum(amount).alias("Value"))
+    joined = monthly.withColumn("CohortMonth", F.min("Month").over(Window.partitionBy("member")))
+    since = F.months_between("Month", "CohortMonth").cast("int").alias("MonthsSince")
+    active = joined.groupBy("CohortMonth", since).agg(F.count("*").alias("ActiveCustomers"), F.sum("Value").alias("Value"))
+    size = F.max(F.when(F.col("MonthsSince") == 0, F.col("ActiveCustomers"))).over(Window.partitionBy("CohortMonth"))
+    sized = active.withColumn("CohortSize", size)
+    return sized.select(
+        "CohortMonth", "MonthsSince", "CohortSize", "ActiveCustomers", (F.col("ActiveCustomers") / F.col("CohortSize")).alias("Retention"), "Value"
+    )
+
+
+@job
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers order again, and for how much, each month after their first order."""
+    return cohorts(read(spark, root, "orders"), "o_custkey", "o_orderdate", "o_totalprice")
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH f AS (
+  SELECT o_custkey AS c, date_trunc('month', o_orderdate)::DATE AS m, o_totalprice AS v FROM orders
+  WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL
+),
+s AS (SELECT c, min(m) AS CohortMonth FROM f GROUP BY 1),
+n AS (SELECT CohortMonth, count(*) AS CohortSize FROM s GROUP BY 1)
+SELECT CohortMonth, datediff('month', CohortMonth, m)::INT AS MonthsSince, CohortSize, count(DISTINCT c) AS ActiveCustomers,
+       count(DISTINCT c) / any_value(CohortSize) AS Retention, sum(v) AS Value
+FROM f JOIN s USING (c) JOIN n USING (CohortMonth) GROUP BY 1, 2, 3
+"""

@@ -30,6 +30,7 @@ def by_key(rows, keys):
         (orders.customer_time_items, orders.CUSTOMER_TIME_ITEMS_SQL),
         (orders.customer_value_to_date, orders.CUSTOMER_VALUE_TO_DATE_SQL),
         (orders.booked_and_shipped, orders.BOOKED_AND_SHIPPED_SQL),
+        (orders.customer_cohorts, orders.CUSTOMER_COHORTS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
