@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from starmetrics.plans import activity, catalog, date_roles, derived, orders, storage, summaries, time_reports
+from starmetrics.plans import activity, catalog, clustered, date_roles, derived, orders, storage, summaries, time_reports, value_profile
 from starmetrics.registry import JOBS
 
 # Importing the plan modules runs their @job decorators, which fill JOBS.
-JOB_MODULES = [summaries, time_reports, catalog, derived, storage, orders, date_roles, activity]
+JOB_MODULES = [summaries, time_reports, catalog, derived, storage, orders, date_roles, activity, clustered, value_profile]
 
 
 def available_jobs() -> dict:
