@@ -5,16 +5,14 @@ smallest value of each bin makes the signature; an empty bin takes the value of
 by a fixed random sequence that is the same for all documents (optimal densification). Signatures are
 cut into bands, and documents that share a band fall into one bucket.
 
-In a bucket, every document is compared on its full set with two hubs, so that pairs grow with the
-documents and not with the square of a bucket. Linked documents form groups. Documents whose buckets
-still span several groups are dealt anew, by longer bands over another order of bins and with other
-hubs, until a turn finds no further link or ``TURNS`` are over.
+In a bucket, every document is compared with a few hubs. Linked documents form groups. Buckets that
+span several groups go on with new hubs, more in each turn, until any two of their documents are in
+one group or compared. A sketch of each set tells most pairs apart that are not similar enough, and it
+never parts two that are; the others are compared on their full sets.
 
-In large families whose members are similar to some of the others only, a few links can stay unseen.
-``exact`` goes on until any two documents of a bucket are in one group or compared. Their number can
-then grow with the square of a family. These turns deal documents by rare shingles: two sets that are
-similar enough share one of the rarest quarter of their shingles, in whatever order rarity puts them.
-So texts that have no more than a common line between them do not meet, and no link is missed.
+``exact`` deals documents by rare shingles instead: two sets that are similar enough share one of the
+rarest quarter of their shingles, in whatever order rarity puts them. So no link is left to chance,
+and texts that have no more than a common line between them do not meet.
 
 Documents with equal sets are brought together first, and one of them stands for all. A null text,
 an empty text or one of white space alone has an empty set and is linked with nothing.
@@ -35,8 +33,10 @@ from starmetrics.llm.shingles import shingles, words
 #: With 32 bands of 4 bins, a pair of similarity 0.75 shares no band once in 190,000 times.
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-#: Turns that deal unsettled documents anew, and the bins of a band in them.
-TURNS, LONG_ROWS = 8, 8
+#: Words of 64 bits in a sketch.
+SKETCH = 16
+#: Two hubs a bucket at first, and so many times as many in each further turn.
+GROWTH = 16
 #: Shared shingles out of 100 in the union that make a link.
 SIMILARITY = 75
 EMPTY = np.uint64(2**64 - 1)
@@ -66,20 +66,36 @@ def signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return made
 
 
-def signature_rows(sets: pa.ListArray) -> pa.ListArray:
-    """The signature of each set, 32 bits a bin; nothing for an empty set."""
+def signature_rows(sets: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray]:
+    """The signature of each set, 32 bits a bin (nothing for an empty set), and its sketch.
+
+    Each shingle flips one bit of the sketch, so two sketches differ in no more bits than their sets in shingles.
+    """
     counts = pc.fill_null(pc.list_value_length(sets), 0).to_numpy().astype(np.int64)
-    rows = signatures(sets.flatten().to_numpy(), counts)[counts > 0]
+    hashes = sets.flatten().to_numpy()
+    rows = signatures(hashes, counts)[counts > 0]
     ends = np.cumsum([0, *np.where(counts > 0, BINS, 0)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((rows >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel()))
+    signature = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((rows >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel()))
+    bits = mixed(hashes.astype(np.uint64)) >> np.uint64(20)
+    sketch = np.zeros(len(counts) * SKETCH, np.uint64)
+    place = np.repeat(np.arange(len(counts)), counts) * SKETCH + (bits >> np.uint64(6)).astype(np.int64) % SKETCH
+    np.bitwise_xor.at(sketch, place, np.uint64(1) << (bits & np.uint64(63)))
+    starts = np.arange(len(counts) + 1) * SKETCH
+    return signature, pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(sketch.view(np.int64)))
+
+
+def band_keys() -> Column:
+    """The buckets of a ``signature``, one for each band."""
+    bands = range(0, BINS, ROWS)
+    return F.array(*(F.xxhash64(F.lit(i), *(F.get("signature", F.lit(b)) for b in range(start, start + ROWS))) for i, start in enumerate(bands)))
+
 
+def deciding(n_shingles: Column) -> Column:
+    """Of a set's shingles in any common order, how many to take from the start so that linked sets share one.
 
-def band_keys(turn: int) -> Column:
-    """The buckets of a ``signature`` in a turn: bins in order at first, then longer bands in a new order each time."""
-    order = np.random.default_rng(turn).permutation(BINS).tolist() if turn else range(BINS)
-    rows = LONG_ROWS if turn else ROWS
-    bands = [order[i : i + rows] for i in range(0, BINS, rows)]
-    return F.array(*(F.xxhash64(F.lit(i), *(F.get("signature", F.lit(b)) for b in band)) for i, band in enumerate(bands)))
+    A link needs SIMILARITY % of a set in common, so one shingle more than the others make up is enough.
+    """
+    return (n_shingles - F.ceil(n_shingles * SIMILARITY / 100) + 1).cast("int")
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
@@ -89,18 +105,21 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
     )
 
 
-def bucket_hubs(entries: DataFrame, turn: int, growth: int = 1) -> DataFrame:
-    """Members of each bucket that meet all others in this turn: two at most, or ``growth**turn`` times as many."""
-    slot = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(2 * growth**turn))
-    member = F.struct("doc_id", "n_shingles", "n_common", "component")
-    chosen = entries.groupBy("key", slot.alias("slot")).agg(F.min_by(member, F.xxhash64(F.lit(turn), "doc_id")).alias("hub"))
+def bucket_hubs(entries: DataFrame, turn: int) -> DataFrame:
+    """Members of each bucket that meet all others in this turn."""
+    slot = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(2 * GROWTH**turn))
+    member = F.struct("doc_id", "n_shingles", "n_common", "sketch", "component")
+    # The order is the same in all buckets and turns, so two documents that share several buckets mostly meet once.
+    chosen = entries.groupBy("key", slot.alias("slot")).agg(F.min_by(member, F.xxhash64("doc_id")).alias("hub"))
     return chosen.select("key", "hub")
 
 
 def candidate_pairs(entries: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of a hub and a member of its bucket in another group, unless their counts alone rule out a link."""
+    """Pairs ``a < b`` of a hub and a member of its bucket in another group, unless counts or sketches rule out a link."""
+    both = F.col("n_shingles") + F.col("hub.n_shingles")
     most = F.least("n_common", "hub.n_common")
-    possible = 100 * most >= SIMILARITY * (F.col("n_shingles") + F.col("hub.n_shingles") - most)
+    apart = sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("hub.sketch", F.lit(i)))) for i in range(SKETCH))
+    possible = (100 * most >= SIMILARITY * (both - most)) & ((100 - SIMILARITY) * both >= (100 + SIMILARITY) * apart)
     met = entries.join(hubs, "key").where((F.col("component") != F.col("hub.component")) & possible)
     return met.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
 
@@ -134,50 +153,31 @@ def rare_shingles(documents: DataFrame) -> DataFrame:
     each = shingle_sets(documents).select("doc_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("key"))
     counts = written(each.groupBy("key").count().where("count > 1"))
     shared = each.join(counts, "key").groupBy("doc_id", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("shared"))
-    # A link needs SIMILARITY % of a set in common, so one shingle more than the others make up is enough.
-    needed = F.col("n_shingles") - F.ceil(F.col("n_shingles") * SIMILARITY / 100) + 1
     alone = F.col("n_shingles") - F.size("shared")
-    rarest = F.slice("shared", F.lit(1), F.greatest(needed - alone, F.lit(0)).cast("int"))
+    rarest = F.slice("shared", F.lit(1), F.greatest(deciding(F.col("n_shingles")) - alone, F.lit(0)))
     return shared.select("doc_id", "n_shingles", F.size("shared").alias("n_common"), F.explode(rarest.key).alias("key"))
 
 
 def unsettled(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """``entries`` of buckets that span several groups, each with its document's group in ``component``."""
-    named = entries.join(groups, entries.doc_id == groups.node, "left").select(
-        "key", "doc_id", "n_shingles", "n_common", F.coalesce("component", "doc_id").alias("component")
-    )
+    named = entries.join(groups, entries.doc_id == groups.node, "left").select(*entries.columns, F.coalesce("component", "doc_id").alias("component"))
     spans = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return written(named.join(spans.where("low < high"), "key", "left_semi"))
 
 
-def linked_groups(signed: DataFrame, documents: DataFrame, exact: bool) -> DataFrame:
-    """``node`` and ``component`` of all documents with a link to another one."""
-
-    def dealt(rows: DataFrame, turn: int) -> DataFrame:
-        return rows.select("doc_id", "n_shingles", F.col("n_shingles").alias("n_common"), F.explode(band_keys(turn)).alias("key"))
-
-    def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-        return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
-
+def linked_groups(dealt: DataFrame, signed: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all documents with a link to another one in a bucket of ``dealt``."""
     groups = signed.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).where(F.lit(False))
-    entries = unsettled(dealt(signed, 0), groups)
+    entries = unsettled(dealt, groups)
     sets = sets_of(documents, entries)
-    groups = joined(groups, confirmed(candidate_pairs(entries, bucket_hubs(entries, 0)), sets))
-    entries = unsettled(entries.drop("component"), groups)
-    open_ = written(signed.join(entries.select("doc_id").distinct(), "doc_id", "left_semi"))
-    for turn in range(1, TURNS + 1):
-        again = unsettled(dealt(open_, turn), groups)
-        links = written(confirmed(candidate_pairs(again, bucket_hubs(again, turn)), sets))
-        if links.isEmpty():
-            break
-        groups = joined(groups, links)
-    if not exact:
-        return groups
-    entries, turn = unsettled(rare_shingles(documents.join(open_.select("doc_id"), "doc_id", "left_semi")), groups), 1
+    entries, turn = written(entries.join(signed.select("doc_id", "n_shingles", "sketch"), ["doc_id", "n_shingles"])), 0
     while not entries.isEmpty():
-        hubs = bucket_hubs(entries, turn, growth=64)
-        groups = joined(groups, confirmed(candidate_pairs(entries, hubs), sets))
-        left = entries.drop("component").join(hubs.select("key", "hub.doc_id"), ["key", "doc_id"], "left_anti")
+        hubs = written(bucket_hubs(entries, turn))
+        links = written(confirmed(candidate_pairs(entries, hubs), sets))
+        if not links.isEmpty():
+            groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+        met = hubs.select("key", "hub.doc_id", "hub.n_shingles")
+        left = entries.drop("component").join(met, ["key", "doc_id", "n_shingles"], "left_anti")
         entries, turn = unsettled(left, groups), turn + 1
     return groups
 
@@ -185,22 +185,32 @@ def linked_groups(signed: DataFrame, documents: DataFrame, exact: bool) -> DataF
 def near_duplicates(documents: DataFrame, exact: bool = False) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of each document's group.
 
-    With ``exact`` no link is missed, at the price of more comparisons.
+    Two documents just similar enough share no bucket once in 190,000 times; with ``exact`` they always
+    do, at the price of moving every shingle.
     """
     documents = documents.select("doc_id", "text")
-    sets = shingle_sets(documents).select(
-        "doc_id",
-        "shingles",
-        F.size("shingles").cast("long").alias("n_shingles"),
-        F.transform(F.array(F.sort_array("shingles")), lambda s: F.struct(F.xxhash64(s).alias("one"), F.xxhash64(F.lit(1), s).alias("two")))[0].alias("digest"),
+    size = F.size("shingles").cast("long")
+    ordered = F.transform(
+        F.array(F.sort_array("shingles")),
+        lambda s: F.struct(
+            F.struct(F.xxhash64(s).alias("one"), F.xxhash64(F.lit(1), s).alias("two")).alias("digest"),
+        ),
+    )[0]
+    sets = shingle_sets(documents).select("doc_id", "shingles", size.alias("n_shingles"), ordered.alias("ordered")).select(
+        "doc_id", "shingles", "n_shingles", "ordered.*"
     )
-    keyed = written(map_column(sets, "shingles", "signature array<int>", lambda: lambda rows: [signature_rows(rows)]).drop("shingles"))
+    made = "signature array<int>, sketch array<bigint>"
+    keyed = written(map_column(sets, "shingles", made, lambda: signature_rows).drop("shingles"))
     equal = keyed.where("n_shingles > 0").groupBy("n_shingles", "digest")
-    chosen = equal.agg(F.min("doc_id").alias("first"), F.min_by("signature", "doc_id").alias("signature"))
-    signed = written(chosen.select(F.col("first").alias("doc_id"), "n_shingles", "signature", "digest"))
-    groups = linked_groups(signed, documents, exact)
+    chosen = equal.agg(F.min("doc_id").alias("doc_id"), F.min_by(F.struct("signature", "sketch"), "doc_id").alias("made"))
+    signed = written(chosen.select("doc_id", "n_shingles", "digest", "made.*"))
+    if exact:
+        dealt = rare_shingles(documents.join(signed.select("doc_id"), "doc_id", "left_semi"))
+    else:
+        dealt = signed.select("doc_id", "n_shingles", F.col("n_shingles").alias("n_common"), F.explode(band_keys()).alias("key"))
+    groups = linked_groups(dealt, signed, documents)
     chosen = signed.select(F.col("doc_id").alias("first"), "n_shingles", "digest")
-    members = keyed.drop("signature").join(chosen, ["n_shingles", "digest"], "left")
+    members = keyed.select("doc_id", "n_shingles", "digest").join(chosen, ["n_shingles", "digest"], "left")
     return members.join(groups, members["first"] == groups.node, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
     )

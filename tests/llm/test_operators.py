@@ -91,30 +91,48 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
-def test_no_link_is_lost_in_a_large_family_of_copies(spark):
-    draw, family = random.Random(4), []
+def family_of_copies(draw: random.Random, least: int, most: int) -> list[list[str]]:
+    """The words of 700 copies of one text, each with ``least`` to ``most`` of its 200 words changed."""
+    family = []
     base = prose(draw, 200).split()
     for _ in range(700):
         changed = list(base)
-        for place in draw.sample(range(200), draw.randint(4, 8)):
+        for place in draw.sample(range(200), draw.randint(least, most)):
             changed[place] = prose(draw, 1)
         family.append(changed)
+    return family
+
+
+def groups_by_brute_force(texts: list[list[str]]) -> dict[int, int]:
+    """Group of each text of five words or more, from a comparison of all pairs."""
     numbers: dict[tuple, int] = {}
-    held = np.zeros((len(family), 40_000), np.float32)
-    for row, words in enumerate(family):
-        held[row, [numbers.setdefault(tuple(words[k : k + 5]), len(numbers)) for k in range(196)]] = 1
+    held = np.zeros((len(texts), 60_000), np.float32)
+    for row, words in enumerate(texts):
+        held[row, [numbers.setdefault(tuple(words[k : k + 5]), len(numbers)) for k in range(len(words) - 4)]] = 1
     shared, sizes = held @ held.T, held.sum(1)
     linked = 100 * shared >= 75 * (sizes[:, None] + sizes - shared)
-    group, former = np.arange(len(family)), None
+    group, former = np.arange(len(texts)), None
     while not np.array_equal(group, former):
-        former, group = group, np.where(linked, group, len(family)).min(1)
+        former, group = group, np.where(linked, group, len(texts)).min(1)
+    return dict(enumerate(group.tolist()))
+
+
+def test_no_link_is_lost_in_a_large_family_of_copies(spark):
+    family = family_of_copies(random.Random(4), 4, 8)
+    group = groups_by_brute_force(family)
     documents = table(spark, [" ".join(words) for words in family])
     found = near_duplicates.near_duplicates(documents, exact=True).collect()
-    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group.tolist()))
+    assert {r.doc_id: r.component_id for r in found} == group
     quick = near_duplicates.near_duplicates(documents).collect()
     assert np.mean([r.component_id == group[r.doc_id] for r in quick]) >= 0.95
 
 
+def test_buckets_are_compared_to_the_end(spark):
+    family = family_of_copies(random.Random(6), 5, 9)
+    found = near_duplicates.near_duplicates(table(spark, [" ".join(words) for words in family])).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups_by_brute_force(family)
+
+
 def test_passages_equal_brute_force(spark, texts):
     raw = [(text or "").encode() for text in texts]
     counts = Counter(b[i : i + 200] for b in raw for i in range(len(b) - 199))
