@@ -3,7 +3,8 @@
 A document is its set of word shingles. One hash function deals the set over ``BINS`` bins and the
 smallest value of each bin makes the signature; an empty bin takes the value of another one, chosen
 by a fixed random sequence that is the same for all documents (optimal densification). Signatures are
-cut into bands, and documents that share a band fall into one bucket.
+cut into bands, and documents that share a band fall into one bucket. Short sets fill few bins, so
+they are also dealt by their first shingles, one of which any two that are similar enough share.
 
 In a bucket, every document is compared with a few hubs. Linked documents form groups. Buckets that
 span several groups go on with new hubs, more in each turn, until any two of their documents are in
@@ -33,6 +34,8 @@ from starmetrics.llm.shingles import shingles, words
 #: With 32 bands of 4 bins, a pair of similarity 0.75 shares no band once in 190,000 times.
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
+#: Shingles of the largest set that is dealt by its first shingles too.
+SHORT = 40
 #: Words of 64 bits in a sketch.
 SKETCH = 16
 #: Two hubs a bucket at first, and so many times as many in each further turn.
@@ -194,6 +197,7 @@ def near_duplicates(documents: DataFrame, exact: bool = False) -> DataFrame:
         F.array(F.sort_array("shingles")),
         lambda s: F.struct(
             F.struct(F.xxhash64(s).alias("one"), F.xxhash64(F.lit(1), s).alias("two")).alias("digest"),
+            F.when(F.size(s).between(1, SHORT), F.slice(s, F.lit(1), deciding(F.size(s)))).alias("starts"),
         ),
     )[0]
     sets = shingle_sets(documents).select("doc_id", "shingles", size.alias("n_shingles"), ordered.alias("ordered")).select(
@@ -202,12 +206,13 @@ def near_duplicates(documents: DataFrame, exact: bool = False) -> DataFrame:
     made = "signature array<int>, sketch array<bigint>"
     keyed = written(map_column(sets, "shingles", made, lambda: signature_rows).drop("shingles"))
     equal = keyed.where("n_shingles > 0").groupBy("n_shingles", "digest")
-    chosen = equal.agg(F.min("doc_id").alias("doc_id"), F.min_by(F.struct("signature", "sketch"), "doc_id").alias("made"))
+    chosen = equal.agg(F.min("doc_id").alias("doc_id"), F.min_by(F.struct("signature", "sketch", "starts"), "doc_id").alias("made"))
     signed = written(chosen.select("doc_id", "n_shingles", "digest", "made.*"))
     if exact:
         dealt = rare_shingles(documents.join(signed.select("doc_id"), "doc_id", "left_semi"))
     else:
-        dealt = signed.select("doc_id", "n_shingles", F.col("n_shingles").alias("n_common"), F.explode(band_keys()).alias("key"))
+        keys = F.concat(band_keys(), F.coalesce("starts", F.array().cast("array<bigint>")))
+        dealt = signed.select("doc_id", "n_shingles", F.col("n_shingles").alias("n_common"), F.explode(keys).alias("key"))
     groups = linked_groups(dealt, signed, documents)
     chosen = signed.select(F.col("doc_id").alias("first"), "n_shingles", "digest")
     members = keyed.select("doc_id", "n_shingles", "digest").join(chosen, ["n_shingles", "digest"], "left")

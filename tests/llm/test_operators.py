@@ -133,6 +133,14 @@ def test_buckets_are_compared_to_the_end(spark):
     assert {r.doc_id: r.component_id for r in found} == groups_by_brute_force(family)
 
 
+def test_short_texts_find_their_near_copies(spark):
+    draw = random.Random(8)
+    # Three shingles of four in common, the fewest that make a link of two different sets.
+    texts = [words[:end] for words in (prose(draw, 8).split() for _ in range(3000)) for end in (8, 7)]
+    found = near_duplicates.near_duplicates(table(spark, [" ".join(words) for words in texts])).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_passages_equal_brute_force(spark, texts):
     raw = [(text or "").encode() for text in texts]
     counts = Counter(b[i : i + 200] for b in raw for i in range(len(b) - 199))
