@@ -102,10 +102,10 @@ def customer_regions(customer: DataFrame, nation: DataFrame, region: DataFrame)
 
 
 def bookings_and_shipments(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Both facts in one table: numbers and values per month and customer, each fact in columns of its own.
+    """Both facts in one table: numbers and values per month, region and customer, each fact in columns of its own.
 
     The lines of an order are summed by month before they meet it, and one join gives them their customer
-    and keeps orders without lines and lines without order. So either table is read once.
+    and its region and keeps orders without lines and lines without order. So either table is read once.
     """
     month = lambda column: F.trunc(F.to_date(column), "month")
     shipped = lines.groupBy("l_orderkey", month("l_shipdate").alias("Month")).agg(F.count("*").alias("n"), F.sum("l_extendedprice").alias("value"))
@@ -121,19 +121,20 @@ def bookings_and_shipments(orders: DataFrame, lines: DataFrame) -> DataFrame:
     booking = F.when(F.col("o_orderkey").isNotNull(), F.array(row(month("o_orderdate"), F.lit(1).cast("long"), F.col("o_totalprice"), none, amount)))
     sent = F.transform("shipments", lambda s: row(s.Month, none, amount, s.n, s.value))
     empty = F.filter(F.array(row(F.lit(None).cast("date"), none, amount, none, amount)), lambda _: F.lit(False))
-    facts = both.select("o_custkey", F.inline(F.concat(F.coalesce(booking, empty), F.coalesce(sent, empty))))
+    facts = both.select("o_custkey", "Region", F.inline(F.concat(F.coalesce(booking, empty), F.coalesce(sent, empty))))
     sums = [F.sum(c).alias(c) for c in ("OrdersBooked", "ValueBooked", "LinesShipped", "ValueShipped")]
-    return facts.groupBy("Month", "o_custkey").agg(*sums)
+    return facts.groupBy("Month", "Region", "o_custkey").agg(*sums)
 
 
 @job
 def booked_and_shipped(spark: SparkSession, root: str) -> DataFrame:
     """Orders booked beside lines shipped per month and region, and the customers active in either."""
-    activity = bookings_and_shipments(read(spark, root, "orders"), read(spark, root, "lineitem"))
     regions = customer_regions(*(read(spark, root, name) for name in ("customer", "nation", "region")))
+    # Orders are far fewer than months of activity, so they are what meets the customers.
+    placed = read(spark, root, "orders").join(regions, "o_custkey", "left")
+    activity = bookings_and_shipments(placed, read(spark, root, "lineitem"))
     sums = [F.sum(c).alias(c) for c in ("OrdersBooked", "ValueBooked", "LinesShipped", "ValueShipped")]
-    placed = activity.join(regions, "o_custkey", "left")
-    return placed.groupBy("Month", "Region").agg(*sums, F.count_distinct("o_custkey").alias("ActiveCustomers"))
+    return activity.groupBy("Month", "Region").agg(*sums, F.count("o_custkey").alias("ActiveCustomers"))
 
 
 BOOKED_AND_SHIPPED_SQL = """

@@ -44,6 +44,31 @@ def test_jobs_equal_their_sql(spark, folder, job, sql):
     assert values == by_key(wanted, 2)
 
 
+def test_customers_meet_the_orders_and_not_all_activity(spark, tmp_path):
+    tables = {
+        "orders": (
+            [(1, 7, 5.0, date(2020, 1, 2)), (2, 8, 6.0, date(2020, 1, 3)), (3, None, 1.0, None)],
+            "o_orderkey long, o_custkey long, o_totalprice double, o_orderdate date",
+        ),
+        "lineitem": (
+            [(1, 2.0, date(2020, 1, 9)), (1, 2.0, date(2020, 1, 9)), (9, 3.0, date(2020, 2, 1))],
+            "l_orderkey long, l_extendedprice double, l_shipdate date",
+        ),
+        "customer": ([(7, 1), (8, 1)], "c_custkey long, c_nationkey long"),
+        "nation": ([(1, 1)], "n_nationkey long, n_regionkey long"),
+        "region": ([(1, "ASIA")], "r_regionkey long, r_name string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = orders.booked_and_shipped(spark, str(tmp_path))
+    january, february = date(2020, 1, 1), date(2020, 2, 1)
+    wanted = {(january, "ASIA", 2, 11.0, 2, 4.0, 2), (february, None, None, None, 1, 3.0, 0), (None, None, 1, 1.0, None, None, 0)}
+    assert {tuple(row) for row in found.collect()} == wanted
+    # The plan begins with its last step, and joining months of activity to customers there would sort all of it.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join FullOuter") < plan.index("Join LeftOuter")
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(i, i % 4 or None, float(i % 7), date(2020 + i % 3, 1 + i % 12, 1 + i % 28)) for i in range(300)]
