@@ -211,12 +211,45 @@ def test_lines_left_and_their_counts_equal_brute_force(spark, texts, tmp_path):
         if tuple(words) in seen and len(words) >= repeated_lines.LEAST_WORDS:
             gone[i].append((start, end))
         seen.add(tuple(words))
+    passages = shared_passages(made)
     for row in repeated_lines.repeated_lines(spark, str(tmp_path)).collect():
         text = made[row.doc_id]
-        left = [k for k in range(len(text or "")) if not any(a <= k <= b for a, b in gone[row.doc_id])]
+        spans = gone[row.doc_id] + [(a, b) for a, b, earlier in passages[row.doc_id] if earlier]
+        left = [k for k in range(len(text or "")) if not any(a <= k <= b for a, b in spans)]
         assert row.text == (None if text is None else "".join(text[k] for k in left))
         assert [k for span in row.kept for k in range(span.start, span.end)] == left
-        assert (row.n_repeated, row.n_removed) == (repeated[row.doc_id], len(gone[row.doc_id]))
+        assert (row.n_repeated_lines, row.n_removed) == (repeated[row.doc_id], len(gone[row.doc_id]))
+        covered = [any(a <= k < b for a, b, _ in passages[row.doc_id]) for k in range(len(text or ""))]
+        assert row.n_repeated == sum(b and not a for a, b in zip([False, *covered], covered))
+
+
+def shared_passages(texts):
+    """For each text its runs of 50 words that start elsewhere too, and whether an earlier place has them."""
+    places = {}
+    for i, text in enumerate(texts):
+        words = [(m.span(), m.group().lower()) for m in re.finditer(r"\S+", text or "")]
+        for k in range(len(words) - 49):
+            run = words[k : k + 50]
+            places.setdefault(tuple(w for _, w in run), []).append((i, run[0][0][0], run[-1][0][1]))
+    found = {i: [] for i in range(len(texts))}
+    for same in places.values():
+        for n, (i, start, end) in enumerate(same if len(same) > 1 else ()):
+            found[i].append((start, end, n > 0))
+    return found
+
+
+def test_passages_are_found_wherever_their_lines_break(spark):
+    draw = random.Random(7)
+    passage, short = prose(draw, 60).split(), prose(draw, 45)
+    before, after = prose(draw, 30), prose(draw, 30)
+    made = [
+        f"{before} {' '.join(passage)} {short}",
+        f"{after}\n{' '.join(passage[:20])}\n{' '.join(passage[20:]).upper()} {before[:40]}",
+        f"{after[:50]} {short} {after[50:]}",
+    ]
+    rows = {r.doc_id: r for r in repeated_lines.without_repeats(table(spark, made)).collect()}
+    assert [rows[i].n_repeated for i in range(3)] == [1, 1, 0]
+    assert [rows[i].text for i in range(3)] == [made[0], f"{after}\n{before[:40]}", made[2]]
 
 
 def test_exact_spans_and_learnt_secrets(spark):
