versioned_refresh: read the facts once for all summaries of a refresh

Symptom: Each summary of a refresh scanned and de-duplicated the landed facts for itself, and a restarted refresh did so again: eight scans for two versions of three tables.
Evidence: On 5.04 million facts (0.08 GB) versioned_refresh read 40.3 million rows, shuffled 834 MB and took 788 CPU seconds a GB.
Fix: StarModel.summed stores the sums of the facts by the keys that the summaries group by; daily_summary, star_summary and weekly_sales are made from these, also when the refresh starts again.
Effect: at 1 GB of input CPU 1123 -> 739 s, shuffle 7.00 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 1.22 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4978 -> 1611 s, shuffle 41.78 -> 12.77 GB, spill 0.00 -> 0.00 GB, read 24.16 -> 7.15 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 1110 -> 558 s, shuffle 7.01 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 1.24 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -20,7 +20,7 @@ Only the dimensions a query names are joined.  Keys compare by numeric value.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import and_
 
@@ -41,7 +41,8 @@ from starmetrics.operators.measures import (
     partial_aggregate,
     to_column,
 )
-from starmetrics.session import checkpoint_root
+from starmetrics.session import checkpoint_root, new_work_folder
+from starmetrics.sources.sinks import write_path
 
 
 @dataclass(frozen=True)
@@ -103,6 +104,7 @@ class StarModel:
     dimension's stored name to a row predicate that always applies (no filter
     override lifts it).  ``unique_facts`` declares that the fact holds one row
     per id (a cleaned fact), so queries skip the de-duplication shuffle.
+    ``summed_facts`` declares that the fact holds sums stored by ``summed``.
     ``fact_partitions`` maps partition columns of the stored fact to functions
     of the day-key column that compute them; a query that restricts days also
     restricts those columns, so whole partitions are pruned at the scan.
@@ -119,6 +121,7 @@ class StarModel:
     date_column: str = "Date"
     id_column: str = "id"
     unique_facts: bool = False
+    summed_facts: bool = False
     fact_partitions: dict = field(default_factory=dict)
     declarations: dict = field(default_factory=dict)
     restrictions: dict[str, Column] = field(default_factory=dict)
@@ -282,14 +285,16 @@ class StarModel:
                 day = F.col(days.columns[0])
                 parts = days.select(*[f(day).alias(c) for c, f in self.fact_partitions.items()]).distinct()
                 stored = stored.join(parts, list(self.fact_partitions), "left_semi")
-        needed = list(fact_keys) + list(fks.values()) + fact_attr_cols + amount_cols
-        facts = self._unique(stored, needed)
-
-        group_keys = list(dict.fromkeys(list(fact_keys) + list(fks.values()) + fact_attr_cols + distinct_cols))
-        partials = [partial_aggregate(leaf) for leaf in dict.fromkeys(leafs) if is_additive(leaf)]
-        if not partials:
-            partials = [F.count(F.lit(1)).alias("__rows_unused")]
-        pre = facts.groupBy(*group_keys).agg(*partials)
+        if self.summed_facts:
+            pre = stored
+        else:
+            needed = list(fact_keys) + list(fks.values()) + fact_attr_cols + amount_cols
+            facts = self._unique(stored, needed)
+            group_keys = list(dict.fromkeys(list(fact_keys) + list(fks.values()) + fact_attr_cols + distinct_cols))
+            partials = [partial_aggregate(leaf) for leaf in dict.fromkeys(leafs) if is_additive(leaf)]
+            if not partials:
+                partials = [F.count(F.lit(1)).alias("__rows_unused")]
+            pre = facts.groupBy(*group_keys).agg(*partials)
 
         for i, a in enumerate(attributes):
             if a.table == self.fact:
@@ -304,6 +309,24 @@ class StarModel:
             pre = pre.join(side, pre[fks[d]] == side[f"__key_{d}"], "left").drop(f"__key_{d}")
         return pre
 
+    def summed(self, measures: list, by: list) -> "StarModel":
+        """This model over stored sums of its facts, for several queries with ``measures`` grouped by some of ``by``.
+
+        The facts are read and de-duplicated once, here; the queries read a row
+        per combination of the fact keys that lead to ``by``.  The present row
+        restrictions are part of the sums.  Names are given as for ``evaluate``.
+        """
+        leafs = list(dict.fromkeys(l for n in self.measure_nodes(list(measures)).values() for l in leaves(n)))
+        keys = [
+            a.column if a.table == self.fact else self.column_name(self.fact, self.relationship_to(a.table).from_column)
+            for a in map(self.resolve, by)
+        ]
+        sums = self.prepared(leafs, [], fact_keys=list(dict.fromkeys(keys)))
+        path = f"{new_work_folder(sums.sparkSession, 'summed_facts')}/{self.fact}"
+        write_path(sums, path)
+        stored = sums.sparkSession.read.schema(sums.schema).parquet(path)
+        return replace(self, tables={**self.tables, self.fact: stored}, summed_facts=True, restrictions={}, fact_partitions={})
+
     # ------------------------------------------------------------ evaluation
     def evaluate(
         self,

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.plans.derived import daily_summary
 from starmetrics.plans.model import StarModel
-from starmetrics.plans.summaries import star_summary, weekly_sales
+from starmetrics.plans.summaries import SUMMARY_MEASURES, star_summary, weekly_sales
 from starmetrics.sources.sinks import read_path, write_path
 
 PUBLISHED = "version int, folder string"
@@ -63,9 +64,15 @@ def publish(spark: SparkSession, target: str, tables: dict[str, Callable[[], Dat
 
 
 def summary_tables(spark: SparkSession, model: StarModel) -> dict[str, Callable[[], DataFrame]]:
-    """The summaries of the sales model that are stored together."""
+    """The summaries of the sales model that are stored together.
+
+    All are made from one set of stored sums, so the facts are read once, when the first table is made.
+    A refresh that starts again with the same tables uses these sums too; for later facts, call this anew.
+    """
+    by = [f"{model.fact}.DateID", "WeeklyStartMon", "Year", "Country", "ProductCategory"]
+    summed = cache(lambda: model.summed(SUMMARY_MEASURES, by))
     return {
-        "daily_summary": lambda: daily_summary(model),
-        "star_summary": lambda: star_summary(spark, model),
-        "weekly_sales": lambda: weekly_sales(spark, model),
+        "daily_summary": lambda: daily_summary(summed()),
+        "star_summary": lambda: star_summary(spark, summed()),
+        "weekly_sales": lambda: weekly_sales(spark, summed()),
     }
