op10_decontamination: stop shuffling the shingles of every document

Symptom: The search for leaked benchmark items moved about twice its input across the cluster, although few documents hold a leak.
Evidence: On 0.51 GB it shuffled 1015 MB, nearly all of it shingles of documents on their way to a join with 7,065 windows, and took 673 CPU seconds a GB.
Fix: The found windows are stored as a table of known size, so Spark sends them to the documents while they are few; when they are many, texts are shuffled instead of shingles, and shingles are made only for texts with a window. The first pass makes them once instead of twice.
Effect: at 0.6 GB of input CPU 718 -> 326 s, shuffle 1.13 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 105 -> 71 MB; at 6 GB of input CPU 5639 -> 1799 s, shuffle 11.30 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 82 -> 41 s, peak JVM execution memory of a task 119 -> 85 MB; with hot keys, at 0.6 GB of input CPU 358 -> 182 s, shuffle 0.34 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 104 -> 70 MB.

@@ -22,7 +22,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmetrics.llm.components import saved
+from starmetrics.llm.components import saved, written
 from starmetrics.llm.shingles import WORDS, shingles, words
 
 BITS, BLOCKS, FLIPS = 64, 7, 2
@@ -68,20 +68,32 @@ def item_table(benchmark: DataFrame) -> DataFrame:
     return hashed.withColumn("print", fingerprint(F.col("hashes")))
 
 
+def shingled(documents: DataFrame) -> DataFrame:
+    """Documents with all their shingles; null for a text too short for one."""
+    split = documents.select("doc_id", words(F.col("text")).alias("words"))
+    return split.select("doc_id", F.when(F.size("words") >= WORDS, shingles(F.col("words"))).alias("all"))
+
+
 def windows(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Item-sized windows that share a shingle with an item: their place, length and shingles."""
+    """Item-sized windows that share a shingle with an item: their place, length and shingles.
+
+    The windows' places are stored as a table, whose size Spark knows. So while they are few they go to the
+    documents, and when they are many the documents meet them as texts, which are smaller than their shingles.
+    """
     places = items.select("length", F.posexplode("hashes").alias("offset", "hash")).distinct()
     if places.count() <= SENT_SHINGLES:
         places = F.broadcast(places)
-    texts = documents.select("doc_id", words(F.col("text")).alias("words"))
-    hashed = texts.where(F.size("words") >= WORDS).select("doc_id", shingles(F.col("words")).alias("all"))
-    met = hashed.select("doc_id", F.size("all").alias("count"), F.posexplode("all").alias("place", "hash")).join(places, "hash")
+    # The outer form keeps Spark from making all shingles twice, first to see whether there are any; the join drops its nulls.
+    placed = shingled(documents).select("doc_id", F.size("all").alias("count"), F.posexplode_outer("all").alias("place", "hash"))
+    met = placed.join(places, "hash")
     last = F.greatest(F.col("count") - (F.col("length") - WORDS + 1), F.lit(0))
     start = F.least(F.greatest(F.col("place") - F.col("offset"), F.lit(0)), last).alias("start")
-    found = saved(met.select("doc_id", "length", start).distinct())
-    named = hashed.join(found.select("doc_id").distinct(), "doc_id", "left_semi")
+    found = written(met.select("doc_id", "length", start).distinct())
+    named = documents.select("doc_id", "text").join(found.select("doc_id").distinct(), "doc_id", "left_semi")
     part = F.slice("all", F.col("start") + 1, F.col("length") - WORDS + 1)
-    return named.join(found, "doc_id").select("doc_id", "start", "length", part.alias("hashes"))
+    # A text may share its id with the one that a window was found in, and end before it.
+    cut = shingled(named).join(found, "doc_id").where(F.size("all") > F.col("start"))
+    return cut.select("doc_id", "start", "length", part.alias("hashes"))
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

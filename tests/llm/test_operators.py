@@ -193,6 +193,34 @@ def test_leaks_are_found_with_one_changed_word_and_clean_texts_are_not(spark):
     assert {(r.doc_id, r.item_id, r.start_word) for r in found} == {(0, 0, 20), (2, 1, 0)}
 
 
+def test_few_windows_go_to_the_documents_and_many_meet_their_texts(spark):
+    draw = random.Random(10)
+    items = [prose(draw, n) for n in (12, 40)]
+    both = f"{items[1]} {prose(draw, 30)} {items[0]}"
+    rows = [(1, both), (1, both), (1, "short"), (2, prose(draw, 50)), (3, f"{items[0]} {items[0]}"), (None, both), (4, None), (5, " "), (6, items[0][:-1])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+
+    def plan():
+        found = decontamination.windows(documents, decontamination.item_table(benchmark))
+        return found._jdf.queryExecution().executedPlan().toString()
+
+    def found():
+        return {(r.doc_id, r.item_id, r.start_word, r.n_words) for r in decontamination.leaks(documents, benchmark).collect()}
+
+    wanted = {(1, 1, 0, 40), (1, 0, 70, 12), (3, 0, 0, 12), (6, 0, 0, 12)}
+    assert "SortMergeJoin" not in plan() and found() == wanted
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        many = plan()
+        assert found() == wanted
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The plan begins with its last step: shingles are made after the texts without windows are gone.
+    assert many.index("transform(") < many.index("LeftSemi") and "transform(" not in many[many.index("LeftSemi") :]
+
+
 def test_only_the_earliest_long_line_stays(spark, texts):
     long = prose(random.Random(1), 25)
     rows = repeated_lines.without_repeats(table(spark, ["x\n" + long, long.upper() + "\ny", None, "y\ny"])).collect()
